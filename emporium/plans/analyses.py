@@ -137,9 +137,9 @@ def freight_average(items: DataFrame) -> DataFrame:
 
 def _freight_by_state(orders, items, customers, geolocations) -> DataFrame:
     rows = _geo_items(orders, items, customers, geolocations)
-    # Exact decimal mean, so ranking does not depend on summation order.
-    mean = F.avg(F.col("freight_value").cast("decimal(18,2)"))
-    return rows.groupBy("geolocation_state").agg(mean.cast("double").alias("average_freight_paid"))
+    # Exact cent total over one division, so the ranking does not depend on summation order.
+    mean = F.sum(cents("freight_value")).cast("double") / (F.count("freight_value") * 100).cast("double")
+    return rows.groupBy("geolocation_state").agg(mean.alias("average_freight_paid"))
 
 
 def freight_highest_states(orders, items, customers, geolocations, k: int = 5) -> DataFrame:

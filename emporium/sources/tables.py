@@ -80,6 +80,7 @@ class Warehouse:
             # table leaves its files in place.
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"REPAIR TABLE {name}")
         elif self.exists(table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(f"{self.database}.{table}")
