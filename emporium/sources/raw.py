@@ -21,8 +21,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw input ``name`` from ``{root}/{name}.parquet`` with its declared schema."""
-    return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)
+    """Read raw input ``name`` from ``{root}/{name}.parquet`` with its declared schema.
+
+    Giving the schema binds the columns by name and spares the driver the
+    footer reads of schema inference; ``timestamp_ntz`` files read as
+    ``timestamp``.
+    """
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class RawTables:
