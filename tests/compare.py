@@ -36,11 +36,11 @@ def _norm(value):
         return value.isoformat(sep=" ")
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day).isoformat(sep=" ")
-    if hasattr(value, "item") and not isinstance(value, (list, tuple)):
-        return _norm(value.item())
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
+    if isinstance(value, (list, tuple)) or getattr(value, "ndim", 0) == 1:
         items = value.tolist() if hasattr(value, "tolist") else value
         return tuple(_norm(v) for v in items)
+    if hasattr(value, "item"):
+        return _norm(value.item())
     if isinstance(value, bool):
         return value
     if isinstance(value, int):
