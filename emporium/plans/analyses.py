@@ -2,9 +2,9 @@
 
 *Geo join*: distinct orders, joined to distinct customers on ``customer_id``
 and to one point per zip prefix (the point with the greatest latitude, then
-longitude).  Reducing the points first keeps each order once; the
-``fan_out`` variant joins every point instead, as the original analyses did,
-and counts each order once per point.
+longitude).  Reducing the points first keeps each order once.  The
+``fan_out`` sales variant counts each item once per point of its zip, as the
+original analyses did, using per-(zip, state) point counts as weights.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 
 
-def geo_orders(orders: DataFrame, customers: DataFrame, geolocations: DataFrame, *, fan_out: bool = False) -> DataFrame:
-    """Orders with the state and city of their customer's zip point(s)."""
-    points = geolocations if fan_out else zip_points(geolocations)
-    points = points.select(
+def geo_orders(orders: DataFrame, customers: DataFrame, geolocations: DataFrame) -> DataFrame:
+    """Orders with the state and city of their customer's zip point."""
+    points = zip_points(geolocations).select(
         F.col(ZIP).alias("customer_zip_code_prefix"), "geolocation_state", "geolocation_city"
     )
     cust = distinct_customers(customers).select("customer_id", "customer_zip_code_prefix")
@@ -117,17 +116,43 @@ def sales_by_year(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _geo_items(orders, items, customers, geolocations, fan_out=False) -> DataFrame:
-    located = geo_orders(orders, customers, geolocations, fan_out=fan_out).select("order_id", "geolocation_state")
+def _geo_items(orders, items, customers, geolocations) -> DataFrame:
+    located = geo_orders(orders, customers, geolocations).select("order_id", "geolocation_state")
     return items.select("order_id", "price", "freight_value").join(located, on="order_id", how="inner")
 
 
+def _fanned_items(orders, items, customers, geolocations) -> DataFrame:
+    """Items with ``weight``: how many geolocation rows of each state share their zip.
+
+    Counting the points per (zip, state) first gives the same sums as joining
+    every point, without emitting one row per (item, point) pair.
+    """
+    points = geolocations.groupBy(F.col(ZIP).alias("customer_zip_code_prefix"), "geolocation_state").agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+    cust = distinct_customers(customers).select("customer_id", "customer_zip_code_prefix")
+    located = cust.join(points, on="customer_zip_code_prefix", how="inner")
+    orders_located = distinct_orders(orders).select("order_id", "customer_id").join(located, on="customer_id")
+    return items.select("order_id", "price").join(orders_located, on="order_id", how="inner")
+
+
 def sales_by_state(orders, items, customers, geolocations, *, fan_out: bool = False) -> DataFrame:
-    rows = _geo_items(orders, items, customers, geolocations, fan_out)
-    total = F.sum(cents("price"))
+    """Sum and mean item price per state of the customer's zip point.
+
+    With ``fan_out`` every geolocation row of the zip counts, so an item is
+    counted once per point (the figures of the original analysis).
+    """
+    if fan_out:
+        rows = _fanned_items(orders, items, customers, geolocations)
+        total = F.sum(cents("price") * F.col("weight"))
+        n = F.sum("weight")
+    else:
+        rows = _geo_items(orders, items, customers, geolocations)
+        total = F.sum(cents("price"))
+        n = F.count("price")
     return rows.groupBy(F.col("geolocation_state").alias("state")).agg(
         round_cents(total).alias("total_price"),
-        rounded_ratio(total, F.count("price") * 100).alias("average_price"),
+        rounded_ratio(total, n * 100).alias("average_price"),
     )
 
 
