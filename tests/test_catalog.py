@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 import math
 
 import pandas as pd
@@ -111,3 +112,31 @@ def test_approximate_cardinality_is_close(spark, postings):
     approx = {r.column_name: r.approx_distinct for r in profiling.cardinality(postings, approximate=True).collect()}
     for name, n in exact.items():
         assert abs(approx[name] - n) <= 0.1 * n, name
+
+
+def _list_key(pairs):
+    return tuple((k is not None, k or "", v is not None, v or "") for k, v in pairs)
+
+
+def test_nested_specification_rank_matches_python(spark, sf001, feed):
+    got = {r.unique_id: r.product_specification_id for r in queries.specification_rank_nested(spark, sf001).collect()}
+    parsed = {row.unique_id: _pairs(row.product_specifications, lone_object=False) for row in feed.itertuples()}
+    distinct = sorted({_list_key(p) for p in parsed.values() if p is not None})
+    offset = 1 if any(p is None for p in parsed.values()) else 0
+    rank = {k: i + 1 + offset for i, k in enumerate(distinct)}
+    for uid, p in parsed.items():
+        assert got[uid] == (1 if p is None else rank[_list_key(p)]), uid
+
+
+def test_order_lookup_returns_all_rows_of_one_order(spark, sf001):
+    from emporium.sources.raw import read_raw
+
+    items = read_raw(spark, sf001, "order_items")
+    order_id = items.groupBy("order_id").count().orderBy(F.col("count").desc(), "order_id").first().order_id
+    got = queries.order_lookup(spark, sf001, order_id).collect()
+    n_items = items.where(F.col("order_id") == order_id).count()
+    n_pay = read_raw(spark, sf001, "order_payments").where(F.col("order_id") == order_id).count()
+    n_head = read_raw(spark, sf001, "order_headers").where(F.col("order_id") == order_id).count()
+    want = Counter({"item": n_items, "payment": n_pay, "header": n_head})
+    assert Counter(r.source for r in got) == +want
+    assert queries.order_lookup(spark, sf001, order_id.upper()).count() == 0
