@@ -3,8 +3,9 @@
 *Geo join*: distinct orders, joined to distinct customers on ``customer_id``
 and to one point per zip prefix (the point with the greatest latitude, then
 longitude).  Reducing the points first keeps each order once.  The
-``fan_out`` sales variant counts each item once per point of its zip, as the
-original analyses did, using per-(zip, state) point counts as weights.
+``fan_out`` sales variant counts each item once per point of its zip (every
+geolocation row of the zip weighs in), using per-(zip, state) point counts
+as weights.
 """
 
 from __future__ import annotations
@@ -140,7 +141,7 @@ def sales_by_state(orders, items, customers, geolocations, *, fan_out: bool = Fa
     """Sum and mean item price per state of the customer's zip point.
 
     With ``fan_out`` every geolocation row of the zip counts, so an item is
-    counted once per point (the figures of the original analysis).
+    counted once per point of its zip.
     """
     if fan_out:
         rows = _fanned_items(orders, items, customers, geolocations)

@@ -296,6 +296,10 @@ def description_tokens(spark: SparkSession, source: str) -> DataFrame:
     return cat.description_tokens(_raw(spark, source).postings)
 
 
+def description_clean_tokens(spark: SparkSession, source: str) -> DataFrame:
+    return cat.description_tokens(_raw(spark, source).postings, drop_stop_words=True)
+
+
 def seeded_sample(spark: SparkSession, source: str) -> DataFrame:
     return cat.seeded_sample(_raw(spark, source).postings)
 
