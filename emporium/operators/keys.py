@@ -1,7 +1,9 @@
 """Dense ranks and row ids that scale past one task.
 
 A global ``row_number()`` or ``dense_rank()`` window without ``PARTITION BY``
-moves every row into a single task.  Here the distinct values are
+moves every row into a single task.  Here ranking works on the distinct
+values.  A probe first counts them under a limit: a set proven no larger than
+``MAX_SMALL_DOMAIN`` is numbered by one window task.  A larger set is
 range-partitioned and sorted instead, the partitions are saved with a reliable
 checkpoint (range bounds come from sampling, so they must be fixed once), and
 each row's position is its partition's running offset plus its index inside
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,6 +32,10 @@ _LOW_BITS = (1 << 33) - 1
 # Upper bound on rows of a ranked table that may be broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Value sets up to this size are ranked by one window task after a size probe;
+# larger ones take the range-partitioned path.
+MAX_SMALL_DOMAIN = 200_000
+
 
 def _broadcast_bytes(df: DataFrame) -> int:
     raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
@@ -103,10 +109,37 @@ class RankedValues:
         return self.value_bytes + 16 * self.rows <= _broadcast_bytes(self.frame)
 
 
+def _probe(distinct: DataFrame, with_kind: bool):
+    """Row count, NULL count and text bytes of a distinct value set, if it is small.
+
+    Reads at most ``MAX_SMALL_DOMAIN + 1`` rows; returns None when the set is
+    larger, so the caller takes the distributed path.
+    """
+    is_text = isinstance(distinct.schema["value"].dataType, StringType)
+    head = distinct.limit(MAX_SMALL_DOMAIN + 1)
+    keys = [F.col("kind")] if with_kind else []
+    measures = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("nulls")]
+    if is_text:
+        measures.append(F.sum(F.octet_length("value")).alias("bytes"))
+    stats = head.groupBy(*keys).agg(*measures).collect()
+    if sum(r["n"] for r in stats) > MAX_SMALL_DOMAIN:
+        return None
+    return stats, is_text
+
+
 def _ranked(df: DataFrame, kinds: Column | None, value: Column, descending: bool, partitions: int | None):
+    """Distinct values (per kind) numbered in order; returns (frame, rows, stats, is_text, small)."""
     cols = ([kinds.alias("kind")] if kinds is not None else []) + [value.alias("value")]
     distinct = df.select(*cols).distinct()
     v = F.col("value").desc_nulls_last() if descending else F.col("value").asc_nulls_first()
+    probe = _probe(distinct, kinds is not None)
+    if probe is not None:
+        stats, is_text = probe
+        # A proven-small set: one task numbers it, and the numbering is a pure
+        # function of the values, so every evaluation gives the same ranks.
+        w = Window.orderBy(v) if kinds is None else Window.partitionBy("kind").orderBy(v)
+        frame = distinct.withColumn("rank", F.row_number().over(w))
+        return frame, sum(r["n"] for r in stats), stats, is_text, True
     order = ([F.col("kind").asc_nulls_first()] if kinds is not None else []) + [v]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = distinct.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -118,7 +151,7 @@ def _ranked(df: DataFrame, kinds: Column | None, value: Column, descending: bool
         extra.append(F.sum(F.octet_length("value")).alias("bytes"))
     by = [F.col("kind")] if kinds is not None else []
     indexed, rows, stats = _index_checkpointed(saved, "rank", 1, by, extra)
-    return indexed, rows, stats, is_text
+    return indexed, rows, stats, is_text, False
 
 
 def dense_rank_values(
@@ -135,7 +168,7 @@ def dense_rank_values(
     structs field by field.
     """
     value = F.col(col) if isinstance(col, str) else col
-    indexed, rows, stats, is_text = _ranked(df, None, value, descending, partitions)
+    indexed, rows, stats, is_text, _ = _ranked(df, None, value, descending, partitions)
     null_rank = None
     if any(s["nulls"] for s in stats):
         null_rank = rows if descending else 1
@@ -156,7 +189,7 @@ def dense_rank_by_kind(df: DataFrame, kind: str | Column, col: str | Column, *,
     """
     kinds = F.col(kind) if isinstance(kind, str) else kind
     value = F.col(col) if isinstance(col, str) else col
-    indexed, _, stats, is_text = _ranked(df, kinds, value, False, partitions)
+    indexed, _, stats, is_text, small = _ranked(df, kinds, value, False, partitions)
     sizes: dict[str, int] = {}
     nulls: dict[str, int] = {}
     nbytes: dict[str, int] = {}
@@ -168,8 +201,9 @@ def dense_rank_by_kind(df: DataFrame, kind: str | Column, col: str | Column, *,
     out: dict[str, RankedValues] = {}
     start = 1
     for k in sorted(sizes, key=lambda x: (x is not None, x)):
+        shift = 0 if small else start - 1
         frame = indexed.where(F.col("kind") == F.lit(k)).select(
-            "value", (F.col("rank") - F.lit(start - 1)).cast("int").alias("rank")
+            "value", (F.col("rank") - F.lit(shift)).cast("int").alias("rank")
         )
         out[k] = RankedValues(frame, sizes[k], 1 if nulls[k] else None, nbytes[k] if is_text else None)
         start += sizes[k]

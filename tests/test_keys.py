@@ -26,8 +26,15 @@ def _brute(values, descending=False):
     return {v: i + 1 for i, v in enumerate(order)}
 
 
+@pytest.fixture(params=["small", "distributed"])
+def ranking_path(request, monkeypatch):
+    if request.param == "distributed":
+        monkeypatch.setattr(keys, "MAX_SMALL_DOMAIN", 0)
+    return request.param
+
+
 @pytest.mark.parametrize("descending", [False, True])
-def test_dense_rank_matches_brute_force(spark, descending):
+def test_dense_rank_matches_brute_force(spark, descending, ranking_path):
     values = _values()
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
     ranked = dense_rank_values(df, "v", descending=descending, partitions=5)
@@ -38,7 +45,7 @@ def test_dense_rank_matches_brute_force(spark, descending):
     assert ranked.null_rank == want[None]
 
 
-def test_attach_rank_broadcast_and_shuffle_agree(spark, monkeypatch):
+def test_attach_rank_broadcast_and_shuffle_agree(spark, monkeypatch, ranking_path):
     values = _values()
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").repartition(6)
     ranked = dense_rank_values(df, "v")
@@ -49,7 +56,7 @@ def test_attach_rank_broadcast_and_shuffle_agree(spark, monkeypatch):
     assert small == large == {i: want[v] for i, v in enumerate(values)}
 
 
-def test_rank_by_kind_ranks_each_kind_apart(spark):
+def test_rank_by_kind_ranks_each_kind_apart(spark, ranking_path):
     rows = [("b", "x"), ("a", "y"), ("a", None), ("b", "a"), ("a", "y"), ("b", None), ("a", "b")]
     ranked = dense_rank_by_kind(spark.createDataFrame(rows, "k string, v string"), "k", "v", partitions=3)
     assert {r.value: r.rank for r in ranked["a"].frame.collect()} == {None: 1, "b": 2, "y": 3}
@@ -57,7 +64,7 @@ def test_rank_by_kind_ranks_each_kind_apart(spark):
     assert ranked["a"].null_rank == 1 and ranked["b"].rows == 3
 
 
-def test_rank_of_arrays_orders_prefix_first(spark):
+def test_rank_of_arrays_orders_prefix_first(spark, ranking_path):
     rows = [([("a", "1")],), ([("a", "1"), ("b", None)],), ([(None, "z")],), (None,), ([("a", "1")],)]
     df = spark.createDataFrame(rows, "p array<struct<key:string,value:string>>")
     got = sorted((r.rank, r.value) for r in dense_rank_values(df, "p").frame.collect())
