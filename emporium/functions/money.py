@@ -31,17 +31,17 @@ def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Col
     """``numerator / denominator`` rounded half away from zero to ``scale`` places, as double.
 
     Both arguments are integers (for money: cents and a count); the division
-    is done in integer arithmetic, so the rounding is exact.  A zero or NULL
-    denominator gives NULL.
+    is exact integer floor division on longs, so the rounding is exact.  With
+    ANSI mode an intermediate above 2**63 raises instead of wrapping, which
+    bounds ``|numerator|`` to about 4.6e16 (cents, or days) per group.  A
+    zero or NULL denominator gives NULL.
     """
     unit = 10**scale
-    dec = "decimal(38,0)"
-    num = F.abs(numerator).cast(dec) * F.lit(2 * unit).cast(dec) + denominator.cast(dec)
-    den = denominator.cast(dec) * F.lit(2).cast(dec)
-    # Integer floor division: num - pmod(num, den) is an exact multiple of den.
-    q = ((num - F.pmod(num, den)) / den).cast(dec)
+    den = denominator.cast("long")
+    num = F.abs(numerator).cast("long") * F.lit(2 * unit) + den
+    q = F.call_function("div", num, den * F.lit(2))
     signed = F.when(numerator < 0, -q).otherwise(q)
-    return F.when(denominator > 0, (signed.cast("double") / F.lit(float(unit))))
+    return F.when(den > 0, signed.cast("double") / F.lit(float(unit)))
 
 
 def round_cents(total_cents: Column, scale: int = 2) -> Column:

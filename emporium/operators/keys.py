@@ -94,19 +94,32 @@ def with_row_index(df: DataFrame, name: str = "id", start: int = 0) -> tuple[Dat
 class RankedValues:
     """Distinct values of one column with their dense rank.
 
-    ``frame`` holds ``value`` (the column's type) and ``rank`` (int, from 1).
+    ``frame`` holds ``value`` (the column's type) and ``rank`` (int, from 1);
+    when several kinds were ranked together it also holds ``kind`` and covers
+    all of them, and ``kind`` names the one this object stands for.
     ``null_rank`` is the rank of NULL, or None when no NULL occurs.
+    ``lookup_rows`` and ``value_bytes`` measure the whole ``frame``.
     """
 
     frame: DataFrame
     rows: int
     null_rank: int | None
     value_bytes: int | None
+    kind: str | None = None
+    lookup_rows: int | None = None
+
+    @property
+    def values(self) -> DataFrame:
+        """``value, rank`` of this kind only."""
+        if self.kind is None:
+            return self.frame.select("value", "rank")
+        return self.frame.where(F.col("kind") == F.lit(self.kind)).select("value", "rank")
 
     def broadcastable(self) -> bool:
-        if self.rows > MAX_BROADCAST_ROWS or self.value_bytes is None:
+        rows = self.lookup_rows if self.lookup_rows is not None else self.rows
+        if rows > MAX_BROADCAST_ROWS or self.value_bytes is None:
             return False
-        return self.value_bytes + 16 * self.rows <= _broadcast_bytes(self.frame)
+        return self.value_bytes + 32 * rows <= _broadcast_bytes(self.frame)
 
 
 def _probe(distinct: DataFrame, with_kind: bool):
@@ -192,46 +205,57 @@ def dense_rank_by_kind(df: DataFrame, kind: str | Column, col: str | Column, *,
     indexed, _, stats, is_text, small = _ranked(df, kinds, value, False, partitions)
     sizes: dict[str, int] = {}
     nulls: dict[str, int] = {}
-    nbytes: dict[str, int] = {}
+    total_bytes = 0
     for s in stats:
         k = s["kind"]
         sizes[k] = sizes.get(k, 0) + s["n"]
         nulls[k] = nulls.get(k, 0) + s["nulls"]
-        nbytes[k] = nbytes.get(k, 0) + ((s["bytes"] or 0) if is_text else 0)
-    out: dict[str, RankedValues] = {}
-    start = 1
+        total_bytes += (s["bytes"] or 0) if is_text else 0
+    starts, start = {}, 1
     for k in sorted(sizes, key=lambda x: (x is not None, x)):
-        shift = 0 if small else start - 1
-        frame = indexed.where(F.col("kind") == F.lit(k)).select(
-            "value", (F.col("rank") - F.lit(shift)).cast("int").alias("rank")
-        )
-        out[k] = RankedValues(frame, sizes[k], 1 if nulls[k] else None, nbytes[k] if is_text else None)
+        starts[k] = 0 if small else start - 1
         start += sizes[k]
-    return out
+    shift = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(v))])
+    frame = indexed.select("kind", "value", (F.col("rank") - shift[F.col("kind")]).cast("int").alias("rank"))
+    total = sum(sizes.values())
+    return {
+        k: RankedValues(frame, sizes[k], 1 if nulls[k] else None, total_bytes if is_text else None, k, total)
+        for k in sizes
+    }
+
+
+_RANK = "__emporium_rank"
+_KIND = "__emporium_kind"
 
 
 def attach_rank(df: DataFrame, col: str, ranked: RankedValues, name: str) -> DataFrame:
     """Add ``name``, the rank of ``df[col]`` in ``ranked``.
 
     Non-NULL values are joined (broadcast when ``ranked`` is proven small,
-    a shuffle join otherwise); NULL takes ``ranked.null_rank`` directly.
+    a shuffle join otherwise); NULL takes ``ranked.null_rank`` directly.  The
+    lookup side is the same plan whatever ``col``, ``name`` or kind is looked
+    up, so several lookups into one ranking share a single broadcast or
+    shuffle.
     """
+    keys = [F.col("kind").alias(_KIND)] if ranked.kind is not None else []
     lookup = ranked.frame.where(F.col("value").isNotNull()).select(
-        F.col("value").alias(_KEY), F.col("rank").alias(name)
+        *keys, F.col("value").alias(_KEY), F.col("rank").alias(_RANK)
     )
     if ranked.broadcastable():
         lookup = F.broadcast(lookup)
-    joined = df.join(lookup, F.col(col) == F.col(_KEY), "left").drop(_KEY)
-    if ranked.null_rank is None:
-        return joined
-    return joined.withColumn(
-        name, F.when(F.col(col).isNull(), F.lit(ranked.null_rank)).otherwise(F.col(name))
-    )
+    cond = F.col(col) == F.col(_KEY)
+    if ranked.kind is not None:
+        cond = cond & (F.col(_KIND) == F.lit(ranked.kind))
+    joined = df.join(lookup, cond, "left").drop(_KEY, *([_KIND] if keys else []))
+    rank = F.col(_RANK)
+    if ranked.null_rank is not None:
+        rank = F.when(F.col(col).isNull(), F.lit(ranked.null_rank)).otherwise(rank)
+    return joined.withColumn(name, rank).drop(_RANK)
 
 
 def dimension_from_ranks(ranked: RankedValues, rank_name: str, value_name: str) -> DataFrame:
     """Dimension rows ``(id, <rank_name>, <value_name>)`` with ``id = rank - 1``."""
-    return ranked.frame.select(
+    return ranked.values.select(
         (F.col("rank") - 1).cast("long").alias("id"),
         F.col("rank").alias(rank_name),
         F.col("value").alias(value_name),

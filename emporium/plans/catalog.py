@@ -35,6 +35,7 @@ from emporium.operators.keys import (
 )
 
 LEVELS = ("main_category", "category", "sub_category")
+RANKED_KINDS = (*LEVELS, "brand", "specification", "crawl_date")
 
 # Flag texts read as true or false after trimming and lower-casing; others are NULL.
 TRUE_TEXTS = ("true", "t", "yes", "y", "1")
@@ -81,27 +82,32 @@ class CatalogStar:
         return with_levels(self.postings, trim=self.trim_levels)
 
     def _ranks(self, kinds: tuple[str, ...]) -> dict[str, RankedValues]:
-        frames = []
-        if any(k in LEVELS for k in kinds):
-            frames.append(level_rows(self.leveled).where(F.col("kind").isin(*[k for k in kinds if k in LEVELS])))
-        sources = {"brand": "brand", "specification": "product_specifications", "crawl_date": "crawl_timestamp"}
-        for k in kinds:
-            if k in sources:
-                frames.append(self.postings.select(F.lit(k).alias("kind"), F.col(sources[k]).alias("value")))
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        ranked = dense_rank_by_kind(rows, "kind", "value")
-        return {k: ranked.get(k, _empty(rows)) for k in kinds}
-
-    @cached_property
+        """Rank the requested kinds of text that are not ranked yet, in one pass."""
+        cache = self.__dict__.setdefault("_ranked", {})
+        missing = tuple(k for k in kinds if k not in cache)
+        if missing:
+            frames = []
+            levels = [k for k in missing if k in LEVELS]
+            if levels:
+                frames.append(level_rows(self.leveled).where(F.col("kind").isin(*levels)))
+            sources = {"brand": "brand", "specification": "product_specifications", "crawl_date": "crawl_timestamp"}
+            for k in missing:
+                if k in sources:
+                    frames.append(self.postings.select(F.lit(k).alias("kind"), F.col(sources[k]).alias("value")))
+            rows = frames[0]
+            for f in frames[1:]:
+                rows = rows.unionByName(f)
+            ranked = dense_rank_by_kind(rows, "kind", "value")
+            for k in missing:
+                cache[k] = ranked.get(k, _empty(rows))
+        return {k: cache[k] for k in kinds}
+
+    @property
     def ranks(self) -> dict[str, RankedValues]:
-        """All six rankings of the star, in one pass."""
-        return self._ranks((*LEVELS, "brand", "specification", "crawl_date"))
+        """All six rankings of the star (computed together on first use)."""
+        return self._ranks(RANKED_KINDS)
 
     def _rank(self, kind: str) -> RankedValues:
-        if "ranks" in self.__dict__:
-            return self.ranks[kind]
         return self._ranks((kind,))[kind]
 
     # -- dimensions --------------------------------------------------------
@@ -113,7 +119,7 @@ class CatalogStar:
 
     def dim_specification(self) -> DataFrame:
         ranked = self._rank("specification")
-        return ranked.frame.select(
+        return ranked.values.select(
             (F.col("rank") - 1).cast("long").alias("id"),
             F.col("rank").alias("specification_id"),
             *specification_attributes_of("value"),
@@ -122,7 +128,7 @@ class CatalogStar:
     def dim_crawl_date(self) -> DataFrame:
         ranked = self._rank("crawl_date")
         ts = T.parse_crawl_time("value")
-        return ranked.frame.withColumn("_ts", ts).select(
+        return ranked.values.withColumn("_ts", ts).select(
             F.col("rank").alias("id"),
             F.year("_ts").alias("year"),
             F.month("_ts").alias("month"),
@@ -149,6 +155,7 @@ class CatalogStar:
 
     # -- per-posting views -------------------------------------------------
     def category_levels(self) -> DataFrame:
+        self._ranks(LEVELS)
         out = self.leveled.select("unique_id", *LEVELS)
         for level in LEVELS:
             out = attach_rank(out, level, self._rank(level), f"{level}_id")
@@ -162,6 +169,7 @@ class CatalogStar:
         )
 
     def fact_product_posting(self) -> DataFrame:
+        self._ranks(RANKED_KINDS)
         out = self.leveled.select(
             "unique_id", "brand", *LEVELS, "product_id", "product_specifications", "crawl_timestamp",
             "retail_price", "discounted_price", "is_fk_advantage_product", "product_rating", "overall_rating",

@@ -126,7 +126,7 @@ def catalog_tables(postings: DataFrame, names: Iterable[str] | None = None) -> d
     }
     wanted = _requested(names, CATALOG_TABLES)
     if len(wanted) > 1:
-        star.ranks  # one ranking pass for all tables of the load
+        star.ranks.keys()  # one ranking pass for all tables of the load
     return {n: builders[n]() for n in wanted}
 
 

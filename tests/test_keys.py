@@ -59,8 +59,8 @@ def test_attach_rank_broadcast_and_shuffle_agree(spark, monkeypatch, ranking_pat
 def test_rank_by_kind_ranks_each_kind_apart(spark, ranking_path):
     rows = [("b", "x"), ("a", "y"), ("a", None), ("b", "a"), ("a", "y"), ("b", None), ("a", "b")]
     ranked = dense_rank_by_kind(spark.createDataFrame(rows, "k string, v string"), "k", "v", partitions=3)
-    assert {r.value: r.rank for r in ranked["a"].frame.collect()} == {None: 1, "b": 2, "y": 3}
-    assert {r.value: r.rank for r in ranked["b"].frame.collect()} == {None: 1, "a": 2, "x": 3}
+    assert {r.value: r.rank for r in ranked["a"].values.collect()} == {None: 1, "b": 2, "y": 3}
+    assert {r.value: r.rank for r in ranked["b"].values.collect()} == {None: 1, "a": 2, "x": 3}
     assert ranked["a"].null_rank == 1 and ranked["b"].rows == 3
 
 
