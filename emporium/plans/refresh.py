@@ -49,6 +49,15 @@ CATALOG_TABLES = (
 )
 
 
+def _stages(plans: dict[str, DataFrame]) -> list[list[str]]:
+    """Dimensions, then facts, then reports; the tables of one stage are written together."""
+    order = ("dim_", "fact_", "")
+    groups: list[list[str]] = [[] for _ in order]
+    for name in plans:
+        groups[next(i for i, prefix in enumerate(order) if name.startswith(prefix))].append(name)
+    return [g for g in groups if g]
+
+
 def _requested(names: Iterable[str] | None, known: tuple[str, ...]) -> list[str]:
     if names is None:
         return list(known)
@@ -108,7 +117,7 @@ def marketplace_refresh(
     """
     pin_utc(spark)
     plans = marketplace_tables(RawTables(spark, source), tables)
-    return Warehouse(spark, database, root).publish(plans)
+    return Warehouse(spark, database, root).publish(plans, stages=_stages(plans))
 
 
 def catalog_tables(postings: DataFrame, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
@@ -147,7 +156,8 @@ def catalog_refresh(
     pin_utc(spark)
     checkpoint_dir(spark)
     postings = RawTables(spark, source).postings.checkpoint(eager=True)
-    return Warehouse(spark, database, root).publish(catalog_tables(postings, tables))
+    plans = catalog_tables(postings, tables)
+    return Warehouse(spark, database, root).publish(plans, stages=_stages(plans))
 
 
 def land_raw_files(

@@ -14,7 +14,8 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,23 +94,36 @@ class Warehouse:
         *,
         partition_by: Mapping[str, Iterable[str]] | None = None,
         run_id: str | None = None,
+        stages: Sequence[Sequence[str]] | None = None,
+        parallelism: int = 4,
     ) -> DataFrame:
-        """Write ``tables`` (in the given order) and then switch the catalog to them.
+        """Write ``tables`` and then switch the catalog to them.
 
-        Returns ``(table_name, row_count)`` with the rows now readable from
-        each stored table.
+        ``stages`` orders the writes: the tables of one stage are written
+        concurrently (up to ``parallelism`` Spark jobs at once) and a stage
+        starts when the previous one has finished.  By default each table is
+        its own stage, in the given order.  Returns ``(table_name, row_count)``
+        with the rows now readable from each stored table.
         """
         partition_by = partition_by or {}
         run_id = run_id or new_run_id()
+        groups = [list(g) for g in stages] if stages else [[t] for t in tables]
+        unknown = {t for g in groups for t in g} ^ set(tables)
+        if unknown:
+            raise ValueError(f"stages and tables differ in: {sorted(unknown)}")
         self._ensure_database()
-        written: list[tuple[str, str]] = []
-        for table, df in tables.items():
-            path = self.location(table, run_id)
-            self._write(df, path, partition_by.get(table, ()))
-            written.append((table, path))
-        for table, path in written:
-            self._point(table, path, partition_by.get(table, ()))
-        return self.row_counts([t for t, _ in written])
+        paths = {t: self.location(t, run_id) for t in tables}
+
+        def write(table: str) -> None:
+            self._write(tables[table], paths[table], partition_by.get(table, ()))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for group in groups:
+                for future in [pool.submit(write, t) for t in group]:
+                    future.result()
+        for table in tables:
+            self._point(table, paths[table], partition_by.get(table, ()))
+        return self.row_counts(list(tables))
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
         """Replace one table with ``df``; the previous version stays readable until the switch."""
