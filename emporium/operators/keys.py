@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -143,7 +144,9 @@ def _probe(distinct: DataFrame, with_kind: bool):
 def _ranked(df: DataFrame, kinds: Column | None, value: Column, descending: bool, partitions: int | None):
     """Distinct values (per kind) numbered in order; returns (frame, rows, stats, is_text, small)."""
     cols = ([kinds.alias("kind")] if kinds is not None else []) + [value.alias("value")]
-    distinct = df.select(*cols).distinct()
+    # The distinct set is computed once for the probe and the ranking; as a
+    # set it is the same on any recomputation, so a lost cached block is safe.
+    distinct = df.select(*cols).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     v = F.col("value").desc_nulls_last() if descending else F.col("value").asc_nulls_first()
     probe = _probe(distinct, kinds is not None)
     if probe is not None:
@@ -158,6 +161,7 @@ def _ranked(df: DataFrame, kinds: Column | None, value: Column, descending: bool
     ranged = distinct.repartitionByRange(n, *order).sortWithinPartitions(*order)
     checkpoint_dir(df.sparkSession)
     saved = ranged.checkpoint(eager=True)
+    distinct.unpersist()
     is_text = isinstance(saved.schema["value"].dataType, StringType)
     extra = [F.count_if(F.col("value").isNull()).alias("nulls")]
     if is_text:
@@ -253,6 +257,24 @@ def attach_rank(df: DataFrame, col: str, ranked: RankedValues, name: str) -> Dat
     return joined.withColumn(name, rank).drop(_RANK)
 
 
+def attach_rank_by_kind(df: DataFrame, kind_col: str, col: str, ranked: RankedValues, name: str) -> DataFrame:
+    """Add ``name``, the rank of ``df[col]`` within the kind named by ``df[kind_col]``.
+
+    ``ranked`` is any kind of one ``dense_rank_by_kind`` result; all kinds are
+    looked up with one join.  A NULL value ranks 1 (NULL sorts first in every
+    kind that has one).
+    """
+    lookup = ranked.frame.where(F.col("value").isNotNull()).select(
+        F.col("kind").alias(_KIND), F.col("value").alias(_KEY), F.col("rank").alias(_RANK)
+    )
+    if ranked.broadcastable():
+        lookup = F.broadcast(lookup)
+    cond = (F.col(kind_col) == F.col(_KIND)) & (F.col(col) == F.col(_KEY))
+    joined = df.join(lookup, cond, "left").drop(_KEY, _KIND)
+    rank = F.when(F.col(col).isNull(), F.lit(1)).otherwise(F.col(_RANK))
+    return joined.withColumn(name, rank).drop(_RANK)
+
+
 def dimension_from_ranks(ranked: RankedValues, rank_name: str, value_name: str) -> DataFrame:
     """Dimension rows ``(id, <rank_name>, <value_name>)`` with ``id = rank - 1``."""
     return ranked.values.select(

@@ -28,6 +28,7 @@ from emporium.functions.nested import (
 from emporium.operators.keys import (
     RankedValues,
     attach_rank,
+    attach_rank_by_kind,
     dense_rank_by_kind,
     dense_rank_values,
     dimension_from_ranks,
@@ -212,10 +213,7 @@ def category_bridge(postings: DataFrame, levels_kept: int = 5) -> DataFrame:
     )
     rows = postings.select("unique_id", F.inline(links)).distinct()
     ranked = dense_rank_by_kind(rows, "level", "name")
-    out = None
-    for level, values in ranked.items():
-        part = attach_rank(rows.where(F.col("level") == F.lit(level)), "name", values, "level_id")
-        out = part if out is None else out.unionByName(part)
+    out = attach_rank_by_kind(rows, "level", "name", next(iter(ranked.values())), "level_id")
     return out.select("level", "level_id", "unique_id", "name")
 
 
