@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from emporium.session import checkpoint_dir
 
@@ -123,6 +123,13 @@ class RankedValues:
         return self.value_bytes + 32 * rows <= _broadcast_bytes(self.frame)
 
 
+def _fixed_width(data_type) -> int | None:
+    """Upper bound on bytes per value of a fixed-width atomic type; None for variable width."""
+    if isinstance(data_type, (ArrayType, MapType, StructType, StringType, BinaryType)):
+        return None
+    return 16
+
+
 def _probe(distinct: DataFrame, with_kind: bool):
     """Row count, NULL count and text bytes of a distinct value set, if it is small.
 
@@ -150,6 +157,9 @@ def _ranked(df: DataFrame, kinds: Column | None, value: Column, descending: bool
     v = F.col("value").desc_nulls_last() if descending else F.col("value").asc_nulls_first()
     probe = _probe(distinct, kinds is not None)
     if probe is not None:
+        # Small sets are cheap to recompute; dropping the cache keeps the
+        # lookup plans identical, so Spark reuses one broadcast for all of them.
+        distinct.unpersist()
         stats, is_text = probe
         # A proven-small set: one task numbers it, and the numbering is a pure
         # function of the values, so every evaluation gives the same ranks.
@@ -189,7 +199,11 @@ def dense_rank_values(
     null_rank = None
     if any(s["nulls"] for s in stats):
         null_rank = rows if descending else 1
-    value_bytes = sum(s["bytes"] or 0 for s in stats) if is_text else None
+    if is_text:
+        value_bytes = sum(s["bytes"] or 0 for s in stats)
+    else:
+        width = _fixed_width(indexed.schema["value"].dataType)
+        value_bytes = None if width is None else width * rows
     frame = indexed.select("value", F.col("rank").cast("int").alias("rank"))
     return RankedValues(frame, rows, null_rank, value_bytes)
 
