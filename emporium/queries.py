@@ -41,196 +41,239 @@ def _star(raw: RawTables) -> MarketplaceStar:
 
 # -- marketplace star ----------------------------------------------------------
 def dim_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Customer dimension: each distinct customer with the coordinates of its zip's chosen point."""
     return _star(_raw(spark, source)).dim_customers()
 
 
 def dim_sellers(spark: SparkSession, source: str) -> DataFrame:
+    """Seller dimension: each seller, zip text as given, with its zip's chosen point."""
     return _star(_raw(spark, source)).dim_sellers()
 
 
 def dim_product_category(spark: SparkSession, source: str) -> DataFrame:
+    """Products with their English category name; size attributes dropped."""
     return _star(_raw(spark, source)).dim_product_category()
 
 
 def dim_order_status(spark: SparkSession, source: str) -> DataFrame:
+    """Order statuses numbered 1..n in descending text order, NULL last."""
     return _star(_raw(spark, source)).dim_order_status()
 
 
 def dim_date(spark: SparkSession, source: str) -> DataFrame:
+    """Instant dimension: every distinct second of orders, items and reviews, numbered in time order, with calendar attributes."""
     return _star(_raw(spark, source)).dim_date()
 
 
 def dim_date_iso_weeks(spark: SparkSession, source: str) -> DataFrame:
+    """Instant ids with ISO week-based year_week and Monday week_start."""
     raw = _raw(spark, source)
     return iso_week_dimension(rank_instants(raw.order_headers, raw.order_items, raw.order_reviews))
 
 
 def fact_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Order-item fact with status id and six instant ids (item grain, repeated items kept)."""
     return _star(_raw(spark, source)).fact_orders()
 
 
 def fact_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Payment fact with customer, status id and five order instant ids; split payments stay separate rows."""
     return _star(_raw(spark, source)).fact_payments()
 
 
 def fact_reviews(spark: SparkSession, source: str) -> DataFrame:
+    """Review fact with customer, status id and the two review instant ids; text kept byte for byte."""
     return _star(_raw(spark, source)).fact_reviews()
 
 
 # -- gold reports ------------------------------------------------------------------
 def order_performance_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, sales, freight and delivery days by delivery period, time of day, status and customer place."""
     raw = _raw(spark, source)
     return rep.order_performance_report(raw.order_headers, raw.order_items, raw.customers)
 
 
 def order_performance_by_year_month(spark: SparkSession, source: str) -> DataFrame:
+    """The order performance report keyed by year_month instead of month and week starts."""
     raw = _raw(spark, source)
     return rep.order_performance_by_year_month(raw.order_headers, raw.order_items, raw.customers)
 
 
 def order_payment_channel_report(spark: SparkSession, source: str) -> DataFrame:
+    """Payment rows and their exact total by delivery month, status and customer place."""
     raw = _raw(spark, source)
     return rep.order_payment_channel_report(raw.order_headers, raw.order_payments, raw.customers)
 
 
 def payment_performance_by_year_month(spark: SparkSession, source: str) -> DataFrame:
+    """The payment report keyed by delivery year_month."""
     raw = _raw(spark, source)
     return rep.payment_performance_by_year_month(raw.order_headers, raw.order_payments, raw.customers)
 
 
 # -- warehouse loads -------------------------------------------------------------------
 def marketplace_warehouse_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Full marketplace load into stored tables; returns (table_name, row_count)."""
     return marketplace_refresh(spark, source)
 
 
 def catalog_warehouse_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Full catalog load from the posting feed into stored tables; returns (table_name, row_count)."""
     return catalog_refresh(spark, source)
 
 
 # -- business analyses -----------------------------------------------------------------
 def orders_by_status(spark: SparkSession, source: str) -> DataFrame:
+    """Number of orders per status, largest first."""
     return an.orders_by_status(_raw(spark, source).order_headers)
 
 
 def orders_with_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Orders with purchase year, year-month, weekday name and time of day."""
     return an.orders_with_calendar(_raw(spark, source).order_headers)
 
 
 def orders_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per purchase month (yyyyMM), oldest first."""
     return an.orders_by_month(_raw(spark, source).order_headers)
 
 
 def orders_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per purchase year, oldest first."""
     return an.orders_by_year(_raw(spark, source).order_headers)
 
 
 def orders_by_month_region(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per purchase month and Brazilian region of the customer's zip point."""
     raw = _raw(spark, source)
     return an.orders_by_month_region(raw.order_headers, raw.customers, raw.geolocations)
 
 
 def orders_by_month_state(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per purchase month and state of the customer's zip point."""
     raw = _raw(spark, source)
     return an.orders_by_month_state(raw.order_headers, raw.customers, raw.geolocations)
 
 
 def orders_by_month_city(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per purchase month and accent-folded city of the customer's zip point."""
     raw = _raw(spark, source)
     return an.orders_by_month_city(raw.order_headers, raw.customers, raw.geolocations)
 
 
 def undelivered_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders without a customer delivery time, whatever their status."""
     return an.undelivered_orders(_raw(spark, source).order_headers)
 
 
 def customer_regions(spark: SparkSession, source: str) -> DataFrame:
+    """Customers with the region of their state code and an accent-folded city."""
     return an.customer_regions(_raw(spark, source).customers)
 
 
 def sales_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Exact sum of item prices per purchase month, freight excluded."""
     raw = _raw(spark, source)
     return an.sales_by_month(raw.order_headers, raw.order_items)
 
 
 def sales_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """Exact sum of item prices per purchase year, freight excluded."""
     raw = _raw(spark, source)
     return an.sales_by_year(raw.order_headers, raw.order_items)
 
 
 def sales_by_state(spark: SparkSession, source: str) -> DataFrame:
+    """Sum and mean item price per state of the customer's zip point."""
     raw = _raw(spark, source)
     return an.sales_by_state(raw.order_headers, raw.order_items, raw.customers, raw.geolocations)
 
 
 def sales_by_state_fanout(spark: SparkSession, source: str) -> DataFrame:
+    """Sales per state with every geolocation point of the zip weighing in (an item counts once per point)."""
     raw = _raw(spark, source)
     return an.sales_by_state(raw.order_headers, raw.order_items, raw.customers, raw.geolocations, fan_out=True)
 
 
 def freight_average(spark: SparkSession, source: str) -> DataFrame:
+    """Mean freight value over all item rows."""
     return an.freight_average(_raw(spark, source).order_items)
 
 
 def freight_highest_states(spark: SparkSession, source: str) -> DataFrame:
+    """The five states with the highest mean freight per item."""
     raw = _raw(spark, source)
     return an.freight_highest_states(raw.order_headers, raw.order_items, raw.customers, raw.geolocations)
 
 
 def freight_lowest_states(spark: SparkSession, source: str) -> DataFrame:
+    """The five states with the lowest mean freight per item."""
     raw = _raw(spark, source)
     return an.freight_lowest_states(raw.order_headers, raw.order_items, raw.customers, raw.geolocations)
 
 
 def delivery_time_average(spark: SparkSession, source: str) -> DataFrame:
+    """Mean calendar days from purchase to delivery over delivered orders."""
     return an.delivery_time_average(_raw(spark, source).order_headers)
 
 
 def delivery_fastest_states(spark: SparkSession, source: str) -> DataFrame:
+    """The five states with the shortest mean delivery time (rounded to 2 places)."""
     raw = _raw(spark, source)
     return an.delivery_fastest_states(raw.order_headers, raw.customers, raw.geolocations)
 
 
 def delivery_slowest_states(spark: SparkSession, source: str) -> DataFrame:
+    """The five states with the longest mean delivery time (rounded to 2 places)."""
     raw = _raw(spark, source)
     return an.delivery_slowest_states(raw.order_headers, raw.customers, raw.geolocations)
 
 
 def delay_average(spark: SparkSession, source: str) -> DataFrame:
+    """Mean days past the estimate over late orders only."""
     return an.delay_average(_raw(spark, source).order_headers)
 
 
 def delay_highest_states(spark: SparkSession, source: str) -> DataFrame:
+    """The five states with the highest mean delay of late orders."""
     raw = _raw(spark, source)
     return an.delay_highest_states(raw.order_headers, raw.customers, raw.geolocations)
 
 
 def delay_lowest_states(spark: SparkSession, source: str) -> DataFrame:
+    """The five states with the lowest mean delay of late orders."""
     raw = _raw(spark, source)
     return an.delay_lowest_states(raw.order_headers, raw.customers, raw.geolocations)
 
 
 def payments_by_type(spark: SparkSession, source: str) -> DataFrame:
+    """Payment rows per payment type, largest first."""
     return an.payments_by_type(_raw(spark, source).order_payments)
 
 
 def payments_by_installments(spark: SparkSession, source: str) -> DataFrame:
+    """Payment rows per number of installments."""
     return an.payments_by_installments(_raw(spark, source).order_payments)
 
 
 def payments_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Exact sum of payments per purchase month, newest first."""
     raw = _raw(spark, source)
     return an.payments_by_month(raw.order_headers, raw.order_payments)
 
 
 def split_payment_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders paid with more than two payment rows."""
     return an.split_payment_orders(_raw(spark, source).order_payments)
 
 
 def items_per_order(spark: SparkSession, source: str) -> DataFrame:
+    """Item rows per order, largest first."""
     return an.items_per_order(_raw(spark, source).order_items)
 
 
 def order_lookup(spark: SparkSession, source: str, order_id: str) -> DataFrame:
+    """One order's header, item and payment rows, the id matched exactly."""
     raw = _raw(spark, source)
     return an.order_lookup(raw.order_headers, raw.order_items, raw.order_payments, order_id)
 
@@ -241,99 +284,123 @@ def _catalog(spark: SparkSession, source: str, trim: bool = True) -> cat.Catalog
 
 
 def category_levels(spark: SparkSession, source: str) -> DataFrame:
+    """Each posting's main, category and sub-category names (trimmed) with dense ids by name."""
     return _catalog(spark, source).category_levels()
 
 
 def category_levels_raw(spark: SparkSession, source: str) -> DataFrame:
+    """Category levels split on '>>' with surrounding spaces kept, with dense ids by name."""
     return _catalog(spark, source, trim=False).category_levels()
 
 
 def dim_main_category(spark: SparkSession, source: str) -> DataFrame:
+    """Level-1 category names with dense ids."""
     return _catalog(spark, source).dim_level("main_category")
 
 
 def dim_category(spark: SparkSession, source: str) -> DataFrame:
+    """Level-2 category names with dense ids."""
     return _catalog(spark, source).dim_level("category")
 
 
 def dim_sub_category(spark: SparkSession, source: str) -> DataFrame:
+    """Level-3 category names with dense ids."""
     return _catalog(spark, source).dim_level("sub_category")
 
 
 def specification_attributes(spark: SparkSession, source: str) -> DataFrame:
+    """Per posting: the dense id of its raw specification text and five looked-up attributes."""
     return _catalog(spark, source).specification_attributes()
 
 
 def dim_specification(spark: SparkSession, source: str) -> DataFrame:
+    """One row per distinct raw specification text with its five looked-up attributes."""
     return _catalog(spark, source).dim_specification()
 
 
 def dim_brand(spark: SparkSession, source: str) -> DataFrame:
+    """Brands exactly as given, NULL included, with dense ids."""
     return _catalog(spark, source).dim_brand()
 
 
 def dim_crawl_date(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct crawl time texts with dense ids and calendar parts in UTC."""
     return _catalog(spark, source).dim_crawl_date()
 
 
 def dim_product(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct product attribute tuples with the image list parsed; product_id may repeat."""
     return _catalog(spark, source).dim_product()
 
 
 def fact_product_posting(spark: SparkSession, source: str) -> DataFrame:
+    """One row per posting with dimension ids, prices, boolean flag and rating texts."""
     return _catalog(spark, source).fact_product_posting()
 
 
 def category_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Posting-to-category links per level; levels 3 and 4 both count as sub-categories."""
     return cat.category_bridge(_raw(spark, source).postings)
 
 
 def specification_rank_nested(spark: SparkSession, source: str) -> DataFrame:
+    """Per posting, dense ids of its parsed specification list and of its raw category tree."""
     return cat.specification_rank_nested(_raw(spark, source).postings)
 
 
 def description_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Lower-case ASCII word tokens of each description, in order."""
     return cat.description_tokens(_raw(spark, source).postings)
 
 
 def description_clean_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Description tokens with English stop words and catalog filler words removed."""
     return cat.description_tokens(_raw(spark, source).postings, drop_stop_words=True)
 
 
 def seeded_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Repeatable Bernoulli sample of postings at fraction 0.0025 (seed 99)."""
     return cat.seeded_sample(_raw(spark, source).postings)
 
 
 def hierarchy_depth(spark: SparkSession, source: str) -> DataFrame:
+    """Mean number of levels in the postings' category paths."""
     return cat.hierarchy_depth(_raw(spark, source).postings)
 
 
 def attribute_key_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Totals over all specification pairs: pairs, distinct keys, pairs without key."""
     return cat.attribute_key_summary(_raw(spark, source).postings)
 
 
 def attribute_key_frequency(spark: SparkSession, source: str) -> DataFrame:
+    """Occurrences of each specification key, most frequent first."""
     return cat.attribute_key_frequency(_raw(spark, source).postings)
 
 
 def attribute_columns(spark: SparkSession, source: str) -> DataFrame:
+    """Per specification pair, five attribute columns holding its value or 'Not Available'."""
     return cat.attribute_columns(_raw(spark, source).postings)
 
 
 def profile_column_agreement(spark: SparkSession, source: str) -> DataFrame:
+    """Postings whose product rating text equals the overall rating text."""
     return cat.profile_column_agreement(_raw(spark, source).postings)
 
 
 # -- profiling ------------------------------------------------------------------
 def profile_describe(spark: SparkSession, source: str) -> DataFrame:
+    """count, mean, sample stddev, min and max per posting column."""
     return prof.describe(_raw(spark, source).postings)
 
 
 def profile_cardinality(spark: SparkSession, source: str) -> DataFrame:
+    """Exact distinct non-NULL values per posting column."""
     return prof.cardinality(_raw(spark, source).postings)
 
 
 def profile_cardinality_approx(spark: SparkSession, source: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-NULL values per posting column."""
     return prof.cardinality(_raw(spark, source).postings, approximate=True)
 
 
@@ -345,16 +412,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def profile_nulls(spark: SparkSession, source: str) -> DataFrame:
+    """NULL count per column of every raw input."""
     raw = _raw(spark, source)
     return _union([prof.null_counts(raw.table(name), name) for name in RAW_SCHEMAS])
 
 
 def profile_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Per table and column of the marketplace inputs: rows, columns, NULLs, NULL share, type, distinct values."""
     raw = _raw(spark, source)
     return _union([prof.table_profile(raw.table(name), name) for name in MARKETPLACE_SCHEMAS])
 
 
 def profile_source_file(spark: SparkSession, source: str) -> DataFrame:
+    """Rows per raw input file, named by the file's base name."""
     pin_utc(spark)
     root = source.rstrip("/")
     return _union([prof.source_file_counts(spark.read.parquet(f"{root}/{name}.parquet")) for name in RAW_SCHEMAS])
