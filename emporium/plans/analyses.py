@@ -85,6 +85,23 @@ def orders_by_month_city(orders: DataFrame, customers: DataFrame, geolocations:
     return count_by(rows, keys, "total_orders")
 
 
+def orders_by_weekday_time_of_day(orders: DataFrame) -> DataFrame:
+    """Orders per purchase weekday and time-of-day bucket."""
+    keys = [
+        T.weekday_name(PURCHASE).alias("day_of_week"),
+        F.dayofweek(PURCHASE).alias("day_number"),
+        T.time_of_day(PURCHASE).alias("time_of_day"),
+    ]
+    return count_by(distinct_orders(orders), keys, "total_orders")
+
+
+def orders_with_many_sellers(items: DataFrame, min_sellers: int = 4) -> DataFrame:
+    """Orders whose item rows come from at least ``min_sellers`` distinct sellers."""
+    return items.groupBy("order_id").agg(
+        F.count_distinct("seller_id").alias("sellers"), F.count(F.lit(1)).alias("items")
+    ).where(F.col("sellers") >= min_sellers)
+
+
 def undelivered_orders(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders).where(F.col(DELIVERED).isNull())
 

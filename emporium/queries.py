@@ -161,6 +161,16 @@ def orders_by_month_city(spark: SparkSession, source: str) -> DataFrame:
     return an.orders_by_month_city(raw.order_headers, raw.customers, raw.geolocations)
 
 
+def orders_by_weekday_time_of_day(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per purchase weekday (name and Sunday-first number) and time-of-day bucket."""
+    return an.orders_by_weekday_time_of_day(_raw(spark, source).order_headers)
+
+
+def orders_with_many_sellers(spark: SparkSession, source: str) -> DataFrame:
+    """Orders whose items come from more than three distinct sellers, with seller and item counts."""
+    return an.orders_with_many_sellers(_raw(spark, source).order_items)
+
+
 def undelivered_orders(spark: SparkSession, source: str) -> DataFrame:
     """Orders without a customer delivery time, whatever their status."""
     return an.undelivered_orders(_raw(spark, source).order_headers)
