@@ -14,10 +14,11 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from urllib.parse import unquote
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -154,8 +155,14 @@ class Warehouse:
         inserted and the other rows stay.  The first load creates the table
         partitioned by ``partition_by``.  A batch that holds a key twice is
         rejected, since a merge of it would be ambiguous; replaying a batch
-        leaves the table unchanged.  Rows whose partition value changes move
-        partition, because the merged result is written as a new version.
+        leaves the table unchanged.
+
+        On a partitioned table only the touched partitions are rewritten: those
+        the batch rows fall in and those holding rows the batch replaces (so a
+        row whose partition value changes moves partition).  Their new contents
+        are written once to a new folder and the catalog partitions are pointed
+        at it one by one; a partition left empty is dropped from the catalog.
+        Other partitions are not read or written.
         """
         keys = list(key)
         parts = list(partition_by)
@@ -166,8 +173,55 @@ class Warehouse:
             self.publish({table: batch}, partition_by={table: parts})
             return self.read(table)
         target = self.read(table)
-        columns = target.columns
-        kept = target.join(batch.select(*keys), on=keys, how="left_anti")
-        merged = kept.unionByName(batch.select(*columns))
-        self.publish({table: merged}, partition_by={table: parts})
+        batch = batch.select(*target.columns)
+        batch_keys = batch.select(*keys)
+        if not parts:
+            kept = target.join(batch_keys, on=keys, how="left_anti")
+            self.publish({table: kept.unionByName(batch)})
+            return self.read(table)
+        replaced = target.join(batch_keys, on=keys, how="left_semi").select(*parts)
+        touched = [tuple(r) for r in replaced.unionByName(batch.select(*parts)).distinct().collect()]
+        if not touched:
+            return self.read(table)
+        kept = target.where(_any_partition(parts, touched)).join(batch_keys, on=keys, how="left_anti")
+        path = self.location(table, new_run_id())
+        self._write(kept.unionByName(batch), path, parts)
+        files = self.spark.read.parquet(path).select(*parts, F.col("_metadata.file_path").alias("f"))
+        folders = {}
+        for r in files.groupBy(*parts).agg(F.min("f").alias("f")).collect():
+            # File paths come URL-encoded; the folder name itself is Spark's escaped form.
+            folders[tuple(r[c] for c in parts)] = unquote(r["f"].rsplit("/", 1)[0])
+        name = self.qualified(table)
+        for values in touched:
+            spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(parts, values))
+            if values in folders:
+                where = folders[values].replace("'", "''")
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{where}'")
+                self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{where}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.read(table)
+
+
+def _any_partition(parts: list[str], values: list[tuple]) -> Column:
+    """True for rows in any of the given partitions (NULL-safe on each column)."""
+    cond = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for c, v in zip(parts, row):
+            match = match & F.col(c).eqNullSafe(F.lit(v))
+        cond = cond | match
+    return cond
+
+
+def _sql_literal(value) -> str:
+    """A partition value written as a SQL literal for a partition spec."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"

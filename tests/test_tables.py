@@ -56,3 +56,24 @@ def test_warehouse_names_are_checked(spark, scratch_dir):
     with pytest.raises(ValueError):
         Warehouse(spark, "bad name", scratch_dir)
     assert F is not None
+
+
+def test_partition_aware_upsert_touches_only_affected_partitions(spark, scratch_dir):
+    wh = Warehouse(spark, "upsert_parts", scratch_dir)
+    base = spark.createDataFrame(
+        [("k1", "it's", 1), ("k2", "a b", 2), ("k3", None, 3), ("k4", "x/y", 4), ("k5", "solo", 5)],
+        "k string, s string, v int",
+    )
+    wh.upsert("t", base, ["k"], ["s"])
+    before = {r.partition for r in spark.sql("SHOW PARTITIONS upsert_parts.t").collect()}
+    assert len(before) == 5
+    batch = spark.createDataFrame(
+        [("k1", None, 10), ("k5", "a b", 50), ("k6", "new", 6)], "k string, s string, v int"
+    )
+    once = [tuple(r) for r in wh.upsert("t", batch, ["k"], ["s"]).select("k", "s", "v").collect()]
+    twice = [tuple(r) for r in wh.upsert("t", batch, ["k"], ["s"]).select("k", "s", "v").collect()]
+    want = [("k1", None, 10), ("k2", "a b", 2), ("k3", None, 3), ("k4", "x/y", 4), ("k5", "a b", 50), ("k6", "new", 6)]
+    key = lambda t: tuple("" if x is None else str(x) for x in t)
+    assert sorted(once, key=key) == sorted(twice, key=key) == sorted(want, key=key)
+    after = {r.partition for r in spark.sql("SHOW PARTITIONS upsert_parts.t").collect()}
+    assert len(after) == 4  # "it's" and "solo" emptied and dropped, "new" added
