@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import temporal as T
 from emporium.operators.geo import locate, zip_points, zip_text_to_int
-from emporium.operators.keys import RankedValues, attach_rank, dense_rank_values
+from emporium.operators.keys import RankedValues, attach_rank, attach_ranks, dense_rank_values
 
 ORDER_ROLES = (
     "order_purchase_timestamp",
@@ -157,14 +157,30 @@ def iso_week_dimension(ranked: RankedValues) -> DataFrame:
     )
 
 
-def attach_instant_ids(df: DataFrame, roles: tuple[str, ...], instants: RankedValues) -> DataFrame:
-    """Add ``<role>_id`` for each instant column: the id of its second (NULL stays NULL)."""
-    out = df
-    for role in roles:
-        tmp = f"__emporium_{role}_s"
-        out = out.withColumn(tmp, T.to_second(role))
-        out = attach_rank(out, tmp, _non_null(instants), f"{role}_id").drop(tmp)
-    return out
+def attach_instant_ids(
+    df: DataFrame,
+    roles: tuple[str, ...],
+    instants: RankedValues,
+    key: str | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``<role>_id`` for each instant column: the id of its second (NULL stays NULL).
+
+    With a unique ``key`` the roles are looked up together (one join of
+    narrow rows, taken from ``source`` when given, if the instant ranking is
+    too large to broadcast).
+    """
+    seconds = {f"__emporium_{role}_s": f"{role}_id" for role in roles}
+    as_seconds = {tmp: T.to_second(role) for tmp, role in zip(seconds, roles)}
+    out = df.withColumns(as_seconds)
+    ranked = _non_null(instants)
+    if key is not None:
+        narrow = source.withColumns(as_seconds) if source is not None else None
+        out = attach_ranks(out, key, seconds, ranked, source=narrow)
+    else:
+        for tmp, name in seconds.items():
+            out = attach_rank(out, tmp, ranked, name)
+    return out.drop(*seconds)
 
 
 def _non_null(ranked: RankedValues) -> RankedValues:
@@ -216,16 +232,29 @@ class MarketplaceStar:
         return date_dimension(self.instant_ranks)
 
     # -- facts -------------------------------------------------------------
+    @cached_property
+    def _orders_with_status(self) -> DataFrame:
+        return self.orders.where(F.col("order_status").isNotNull())
+
     @cached_property
     def known_orders(self) -> DataFrame:
         """Distinct orders with a status, and that status's id."""
-        base = distinct_orders(self.orders).where(F.col("order_status").isNotNull())
+        base = distinct_orders(self._orders_with_status)
         return attach_rank(base, "order_status", self.status_ranks, "order_status_id")
 
     @cached_property
     def keyed_orders(self) -> DataFrame:
-        """``known_orders`` with the five order instant ids."""
-        keyed = attach_instant_ids(self.known_orders, ORDER_ROLES, self.instant_ranks)
+        """Distinct orders with a status, its id and the five order instant ids.
+
+        The instant ids are attached while the orders are still partitioned
+        by ``order_id`` (from de-duplication); the status id, a lookup into a
+        handful of values, comes last.
+        """
+        base = distinct_orders(self._orders_with_status)
+        keyed = attach_instant_ids(
+            base, ORDER_ROLES, self.instant_ranks, key="order_id", source=self._orders_with_status
+        )
+        keyed = attach_rank(keyed, "order_status", self.status_ranks, "order_status_id")
         return keyed.select(
             "order_id",
             "customer_id",

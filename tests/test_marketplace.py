@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from emporium.plans import reports
@@ -143,3 +145,15 @@ def test_report_totals_reconcile_with_fact(spark):
     assert (r.avg_days_delivery_delay, r.avg_days_to_deliver, r.time_of_day) == (2.0, 8.0, "Afternoon")
     undelivered = [r for r in report.collect() if r.year is None]
     assert undelivered[0].avg_days_to_deliver is None and undelivered[0].total_orders == 1
+
+
+@pytest.mark.parametrize("limits", [(200_000, 2_000_000), (0, 0)], ids=["broadcast", "distributed"])
+def test_fact_ids_do_not_depend_on_lookup_strategy(spark, sf001, monkeypatch, limits):
+    from emporium import queries
+    from emporium.operators import keys
+
+    baseline = sorted(tuple(r) for r in queries.fact_orders(spark, sf001).collect())
+    monkeypatch.setattr(keys, "MAX_SMALL_DOMAIN", limits[0])
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", limits[1])
+    again = sorted(tuple(r) for r in queries.fact_orders(spark, sf001).collect())
+    assert again == baseline
