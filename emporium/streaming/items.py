@@ -12,10 +12,13 @@ tagged with the batch id, to a changelog folder.  A batch replayed after a
 restart starts from the state saved for the previous batch and reads the same
 files, so it appends the same totals again; since the current totals are the
 entry of the latest batch per seller, such repeats never change the result.
+``compact_seller_totals`` folds the changelog into snapshots so that reading
+the current totals does not grow with the age of the stream.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -99,13 +102,54 @@ def seller_totals_stream(
     return writer.start()
 
 
-def current_seller_totals(spark: SparkSession, changelog: str) -> DataFrame:
-    """Latest totals per seller from the changelog written by ``seller_totals_stream``."""
-    log = spark.read.parquet(changelog)
-    latest = F.max_by(F.struct("items", "total_price", "total_freight"), F.col("batch_id")).alias("t")
+def _latest(log: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("items", "total_price", "total_freight", "batch_id"), F.col("batch_id")).alias("t")
     return log.groupBy("seller_id").agg(latest).select(
         "seller_id",
         F.col("t.items").cast("long").alias("items"),
         F.col("t.total_price").cast(MONEY).alias("total_price"),
         F.col("t.total_freight").cast(MONEY).alias("total_freight"),
+        F.col("t.batch_id").alias("batch_id"),
     )
+
+
+def _snapshot_batch(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
+    """The newest complete snapshot under ``snapshots`` and the last batch it covers."""
+    if not snapshots:
+        return None, -1
+    try:
+        marks = spark.read.parquet(f"{snapshots}/_marks")
+    except AnalysisException:
+        return None, -1
+    newest = marks.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return None, -1
+    return spark.read.parquet(f"{snapshots}/upto={newest}"), newest
+
+
+def current_seller_totals(spark: SparkSession, changelog: str, snapshots: str | None = None) -> DataFrame:
+    """Latest totals per seller: the newest snapshot plus changelog entries after it."""
+    snapshot, upto = _snapshot_batch(spark, snapshots)
+    log = spark.read.parquet(changelog).where(F.col("batch_id") > upto)
+    rows = log if snapshot is None else snapshot.unionByName(log)
+    return _latest(rows).drop("batch_id")
+
+
+def compact_seller_totals(spark: SparkSession, changelog: str, snapshots: str) -> int:
+    """Fold the changelog into a new snapshot of the latest totals per seller.
+
+    Each snapshot goes to its own folder ``upto=<last batch>``; a small mark
+    written after it makes it visible, so a reader never picks a partial
+    snapshot.  Later readers skip changelog entries up to that batch.
+    Returns the last batch covered.
+    """
+    snapshot, upto = _snapshot_batch(spark, snapshots)
+    log = spark.read.parquet(changelog).where(F.col("batch_id") > upto)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return upto
+    rows = log.where(F.col("batch_id") <= newest)
+    rows = rows if snapshot is None else snapshot.unionByName(rows)
+    _latest(rows).write.mode("errorifexists").parquet(f"{snapshots}/upto={newest}")
+    spark.createDataFrame([(int(newest),)], "upto long").write.mode("append").parquet(f"{snapshots}/_marks")
+    return newest

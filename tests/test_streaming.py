@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from emporium.sources.schemas import ORDER_ITEMS
 from emporium.streaming.items import (
+    compact_seller_totals,
     current_seller_totals,
     land_item_files,
     read_landed_items,
@@ -49,3 +50,18 @@ def test_seller_totals_stream_matches_batch_totals(spark, scratch_dir):
     batch = {r.seller_id: (r.items, r.total_price, r.total_freight) for r in seller_totals(_items(spark, ROWS)).collect()}
     assert streamed == batch
     assert streamed["s1"] == (3, Decimal("20.30"), Decimal("2.02"))
+
+
+def test_compaction_keeps_current_totals(spark, scratch_dir):
+    source, log, ckpt, snaps = (f"{scratch_dir}/{n}" for n in ("in", "log", "ckpt", "snap"))
+    _items(spark, ROWS[:3]).write.parquet(f"{source}/a")
+    seller_totals_stream(spark, f"{source}/*", log, ckpt).awaitTermination()
+    compact_seller_totals(spark, log, snaps)
+    _items(spark, ROWS[3:]).write.parquet(f"{source}/b")
+    seller_totals_stream(spark, f"{source}/*", log, ckpt).awaitTermination()
+    plain = {tuple(r) for r in current_seller_totals(spark, log).collect()}
+    with_snapshot = {tuple(r) for r in current_seller_totals(spark, log, snaps).collect()}
+    compact_seller_totals(spark, log, snaps)
+    after_second = {tuple(r) for r in current_seller_totals(spark, log, snaps).collect()}
+    assert plain == with_snapshot == after_second
+    assert len(plain) == 3
