@@ -7,7 +7,7 @@ values.  A probe first counts them under a limit: a set proven no larger than
 range-partitioned and sorted instead, the partitions are saved with a reliable
 checkpoint (range bounds come from sampling, so they must be fixed once), and
 each row's position is its partition's running offset plus its index inside
-the partition.  Only one count per partition reaches the driver.
+the partition.  Only one count per partition reaches Spark's driver.
 
 The ranked value table knows its exact row count and byte size, so joining it
 back to the data is a broadcast only when that size is proven small, and a

@@ -23,7 +23,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read raw input ``name`` from ``{root}/{name}.parquet`` with its declared schema.
 
-    Giving the schema binds the columns by name and spares the driver the
+    Giving the schema binds the columns by name and spares Spark's driver the
     footer reads of schema inference; ``timestamp_ntz`` files read as
     ``timestamp``.
     """
