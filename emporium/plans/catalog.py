@@ -25,6 +25,7 @@ from emporium.functions.nested import (
     path_level,
     specification_pairs,
 )
+from emporium.functions.text import ascii_tokens, remove_stop_words
 from emporium.operators.keys import (
     RankedValues,
     attach_rank,
@@ -279,8 +280,7 @@ def profile_column_agreement(postings: DataFrame) -> DataFrame:
 
 
 def description_tokens(postings: DataFrame, *, drop_stop_words: bool = False) -> DataFrame:
-    from emporium.functions.text import ascii_tokens, remove_stop_words
-
+    """Lower-case ASCII word tokens of each description; optionally without stop words."""
     tokens = ascii_tokens("description")
     if drop_stop_words:
         tokens = remove_stop_words(tokens)

@@ -106,6 +106,8 @@ class Warehouse:
         its own stage, in the given order.  Returns ``(table_name, row_count)``
         with the rows now readable from each stored table.
         """
+        if not tables:
+            raise ValueError("nothing to publish")
         partition_by = partition_by or {}
         run_id = run_id or new_run_id()
         groups = [list(g) for g in stages] if stages else [[t] for t in tables]
