@@ -17,9 +17,14 @@ from emporium.plans.catalog import CatalogStar, all_pairs, seeded_sample
 from emporium.sources.raw import read_raw
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root) -> str:
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def postings(spark, sf001):
-    return read_raw(spark, sf001, "postings")
+def postings(spark, folder):
+    return read_raw(spark, folder, "postings")
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +46,8 @@ def _pairs(text, lone_object):
     return [(m.get("key"), m.get("value")) for m in member]
 
 
-def test_specification_attributes_match_python(spark, sf001, feed):
-    got = {r.unique_id: r for r in queries.specification_attributes(spark, sf001).collect()}
+def test_specification_attributes_match_python(spark, folder, feed):
+    got = {r.unique_id: r for r in queries.specification_attributes(spark, folder).collect()}
     texts = sorted({t for t in feed.product_specifications if t is not None}, key=lambda s: s.encode())
     rank = {t: i + 1 + int(feed.product_specifications.isna().any()) for i, t in enumerate(texts)}
     for row in feed.itertuples():
@@ -118,8 +123,8 @@ def _list_key(pairs):
     return tuple((k is not None, k or "", v is not None, v or "") for k, v in pairs)
 
 
-def test_nested_specification_rank_matches_python(spark, sf001, feed):
-    got = {r.unique_id: r.product_specification_id for r in queries.specification_rank_nested(spark, sf001).collect()}
+def test_nested_specification_rank_matches_python(spark, folder, feed):
+    got = {r.unique_id: r.product_specification_id for r in queries.specification_rank_nested(spark, folder).collect()}
     parsed = {row.unique_id: _pairs(row.product_specifications, lone_object=False) for row in feed.itertuples()}
     distinct = sorted({_list_key(p) for p in parsed.values() if p is not None})
     offset = 1 if any(p is None for p in parsed.values()) else 0
