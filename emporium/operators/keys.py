@@ -2,7 +2,7 @@
 
 A global ``row_number()`` or ``dense_rank()`` window without ``PARTITION BY``
 moves every row into a single task.  Here ranking works on the distinct
-values.  A probe first counts them under a limit: a set proven no larger than
+values.  A probe first counts them: a set proven no larger than
 ``MAX_SMALL_DOMAIN`` is numbered by one window task.  A larger set is
 range-partitioned and sorted instead, the partitions are saved with a reliable
 checkpoint (range bounds come from sampling, so they must be fixed once), and
@@ -133,16 +133,17 @@ def _fixed_width(data_type) -> int | None:
 def _probe(distinct: DataFrame, with_kind: bool):
     """Row count, NULL count and text bytes of a distinct value set, if it is small.
 
-    Reads at most ``MAX_SMALL_DOMAIN + 1`` rows; returns None when the set is
-    larger, so the caller takes the distributed path.
+    The counts are a plain grouped aggregate (combined per partition, one row
+    per kind at the end), so no task ever gathers the values themselves.
+    Returns None when the set holds more than ``MAX_SMALL_DOMAIN`` values,
+    so the caller takes the distributed path.
     """
     is_text = isinstance(distinct.schema["value"].dataType, StringType)
-    head = distinct.limit(MAX_SMALL_DOMAIN + 1)
     keys = [F.col("kind")] if with_kind else []
     measures = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("nulls")]
     if is_text:
         measures.append(F.sum(F.octet_length("value")).alias("bytes"))
-    stats = head.groupBy(*keys).agg(*measures).collect()
+    stats = distinct.groupBy(*keys).agg(*measures).collect()
     if sum(r["n"] for r in stats) > MAX_SMALL_DOMAIN:
         return None
     return stats, is_text
