@@ -145,3 +145,9 @@ def test_order_lookup_returns_all_rows_of_one_order(spark, sf001):
     want = Counter({"item": n_items, "payment": n_pay, "header": n_head})
     assert Counter(r.source for r in got) == +want
     assert queries.order_lookup(spark, sf001, order_id.upper()).count() == 0
+
+
+def test_describe_writes_floats_as_decimal_text(spark):
+    df = spark.createDataFrame([(1.0e7,), (25479.0,), (0.5,), (None,)], "p float")
+    row = profiling.describe(df).first()
+    assert (row["min"], row["max"], row["count"]) == ("0.5", "10000000.0", 3)
