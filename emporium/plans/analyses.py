@@ -267,6 +267,17 @@ def payments_by_month(orders: DataFrame, payments: DataFrame) -> DataFrame:
     ).orderBy(F.col("year_month").desc())
 
 
+def payments_by_type_and_month(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payment rows and their exact total per payment type and purchase month."""
+    rows = distinct_orders(orders).select("order_id", PURCHASE).join(
+        payments.select("order_id", "payment_type", "payment_value"), on="order_id", how="inner"
+    )
+    return rows.groupBy(T.year_month_text(PURCHASE).alias("year_month"), "payment_type").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        round_cents(F.sum(cents("payment_value"))).alias("total_payment"),
+    )
+
+
 def split_payment_orders(payments: DataFrame, min_rows: int = 3) -> DataFrame:
     return count_by(payments, ["order_id"], "cnt").where(F.col("cnt") >= min_rows)
 

@@ -272,6 +272,12 @@ def payments_by_month(spark: SparkSession, source: str) -> DataFrame:
     return an.payments_by_month(raw.order_headers, raw.order_payments)
 
 
+def payments_by_type_and_month(spark: SparkSession, source: str) -> DataFrame:
+    """Payment rows and their exact total per purchase month and payment type."""
+    raw = _raw(spark, source)
+    return an.payments_by_type_and_month(raw.order_headers, raw.order_payments)
+
+
 def split_payment_orders(spark: SparkSession, source: str) -> DataFrame:
     """Orders paid with more than two payment rows."""
     return an.split_payment_orders(_raw(spark, source).order_payments)
