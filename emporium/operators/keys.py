@@ -224,21 +224,35 @@ def dense_rank_by_kind(df: DataFrame, kind: str | Column, col: str | Column, *,
     indexed, _, stats, is_text, small = _ranked(df, kinds, value, False, partitions)
     sizes: dict[str, int] = {}
     nulls: dict[str, int] = {}
-    total_bytes = 0
+    nbytes: dict[str, int] = {}
     for s in stats:
         k = s["kind"]
         sizes[k] = sizes.get(k, 0) + s["n"]
         nulls[k] = nulls.get(k, 0) + s["nulls"]
-        total_bytes += (s["bytes"] or 0) if is_text else 0
+        nbytes[k] = nbytes.get(k, 0) + ((s["bytes"] or 0) if is_text else 0)
     starts, start = {}, 1
     for k in sorted(sizes, key=lambda x: (x is not None, x)):
         starts[k] = 0 if small else start - 1
         start += sizes[k]
     shift = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(v))])
     frame = indexed.select("kind", "value", (F.col("rank") - shift[F.col("kind")]).cast("int").alias("rank"))
-    total = sum(sizes.values())
+    if small:
+        # One shared lookup plan for all kinds: Spark builds one broadcast for all lookups.
+        total = sum(sizes.values())
+        total_bytes = sum(nbytes.values()) if is_text else None
+        return {
+            k: RankedValues(frame, sizes[k], 1 if nulls[k] else None, total_bytes, k, total)
+            for k in sizes
+        }
+    # Saved ranks are cheap to filter, so each kind gets its own lookup, broadcast
+    # when that kind alone is proven small and shuffled otherwise.
     return {
-        k: RankedValues(frame, sizes[k], 1 if nulls[k] else None, total_bytes if is_text else None, k, total)
+        k: RankedValues(
+            frame.where(F.col("kind") == F.lit(k)).select("value", "rank"),
+            sizes[k],
+            1 if nulls[k] else None,
+            nbytes[k] if is_text else None,
+        )
         for k in sizes
     }
 
@@ -312,17 +326,30 @@ def attach_ranks(
     return out
 
 
-def attach_rank_by_kind(df: DataFrame, kind_col: str, col: str, ranked: RankedValues, name: str) -> DataFrame:
+def attach_rank_by_kind(
+    df: DataFrame, kind_col: str, col: str, ranked: dict[str, RankedValues], name: str
+) -> DataFrame:
     """Add ``name``, the rank of ``df[col]`` within the kind named by ``df[kind_col]``.
 
-    ``ranked`` is any kind of one ``dense_rank_by_kind`` result; all kinds are
-    looked up with one join.  A NULL value ranks 1 (NULL sorts first in every
-    kind that has one).
+    ``ranked`` is a ``dense_rank_by_kind`` result; all kinds are looked up
+    with one join on (kind, value).  A NULL value ranks 1 (NULL sorts first
+    in every kind that has one).
     """
-    lookup = ranked.frame.where(F.col("value").isNotNull()).select(
+    parts = list(ranked.items())
+    if parts and all(r.kind is not None for _, r in parts):
+        table = parts[0][1].frame.select("kind", "value", "rank")
+    else:
+        table = None
+        for k, r in parts:
+            part = r.values.select(F.lit(k).alias("kind"), "value", "rank")
+            table = part if table is None else table.unionByName(part)
+    rows = sum(r.rows for _, r in parts)
+    sizes = [r.value_bytes for _, r in parts]
+    total_bytes = None if any(b is None for b in sizes) else sum(sizes)
+    lookup = table.where(F.col("value").isNotNull()).select(
         F.col("kind").alias(_KIND), F.col("value").alias(_KEY), F.col("rank").alias(_RANK)
     )
-    if ranked.broadcastable():
+    if RankedValues(table, rows, None, total_bytes).broadcastable():
         lookup = F.broadcast(lookup)
     cond = (F.col(kind_col) == F.col(_KIND)) & (F.col(col) == F.col(_KEY))
     joined = df.join(lookup, cond, "left").drop(_KEY, _KIND)

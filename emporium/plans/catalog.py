@@ -214,7 +214,7 @@ def category_bridge(postings: DataFrame, levels_kept: int = 5) -> DataFrame:
     )
     rows = postings.select("unique_id", F.inline(links)).distinct()
     ranked = dense_rank_by_kind(rows, "level", "name")
-    out = attach_rank_by_kind(rows, "level", "name", next(iter(ranked.values())), "level_id")
+    out = attach_rank_by_kind(rows, "level", "name", ranked, "level_id")
     return out.select("level", "level_id", "unique_id", "name")
 
 

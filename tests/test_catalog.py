@@ -151,3 +151,18 @@ def test_describe_writes_floats_as_decimal_text(spark):
     df = spark.createDataFrame([(1.0e7,), (25479.0,), (0.5,), (None,)], "p float")
     row = profiling.describe(df).first()
     assert (row["min"], row["max"], row["count"]) == ("0.5", "10000000.0", 3)
+
+
+def test_catalog_star_same_on_both_ranking_paths(spark, folder, monkeypatch):
+    from emporium.operators import keys
+
+    def build():
+        star = CatalogStar(read_raw(spark, folder, "postings"))
+        fact = star.fact_product_posting().drop("id")
+        dims = [star.dim_brand(), star.dim_specification(), star.dim_crawl_date(), star.dim_level("category")]
+        return [sorted(map(tuple, d.collect()), key=repr) for d in [fact, *dims]]
+
+    small = build()
+    monkeypatch.setattr(keys, "MAX_SMALL_DOMAIN", 0)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 50)
+    assert build() == small
