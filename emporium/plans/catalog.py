@@ -63,9 +63,15 @@ def level_rows(leveled: DataFrame) -> DataFrame:
     return leveled.select(F.inline(pairs))
 
 
-def specification_attributes_of(text: str | Column, first_n: int = 5) -> list[Column]:
-    pairs = specification_pairs(text)
-    return [attribute_lookup(pairs, key, first_n=first_n).alias(name) for name, key in SPEC_ATTRIBUTES.items()]
+def with_specification_attributes(df: DataFrame, text: str, first_n: int = 5) -> DataFrame:
+    """Add the five looked-up attributes of a specification text column.
+
+    The text is parsed once into a column and every lookup reads that column.
+    """
+    parsed = df.withColumn("_pairs", specification_pairs(text))
+    return parsed.withColumns(
+        {name: attribute_lookup("_pairs", key, first_n=first_n) for name, key in SPEC_ATTRIBUTES.items()}
+    ).drop("_pairs")
 
 
 class CatalogStar:
@@ -121,11 +127,10 @@ class CatalogStar:
 
     def dim_specification(self) -> DataFrame:
         ranked = self._rank("specification")
-        return ranked.values.select(
-            (F.col("rank") - 1).cast("long").alias("id"),
-            F.col("rank").alias("specification_id"),
-            *specification_attributes_of("value"),
+        dim = ranked.values.select(
+            (F.col("rank") - 1).cast("long").alias("id"), F.col("rank").alias("specification_id"), "value"
         )
+        return with_specification_attributes(dim, "value").drop("value")
 
     def dim_crawl_date(self) -> DataFrame:
         ranked = self._rank("crawl_date")
@@ -166,9 +171,8 @@ class CatalogStar:
     def specification_attributes(self) -> DataFrame:
         base = self.postings.select("unique_id", "product_specifications")
         ranked = attach_rank(base, "product_specifications", self._rank("specification"), "specification_id")
-        return ranked.select(
-            "unique_id", "specification_id", *specification_attributes_of("product_specifications")
-        )
+        out = with_specification_attributes(ranked, "product_specifications")
+        return out.select("unique_id", "specification_id", *SPEC_ATTRIBUTES)
 
     def fact_product_posting(self) -> DataFrame:
         self._ranks(RANKED_KINDS)
