@@ -103,7 +103,9 @@ def orders_with_many_sellers(items: DataFrame, min_sellers: int = 4) -> DataFram
 
 
 def undelivered_orders(orders: DataFrame) -> DataFrame:
-    return distinct_orders(orders).where(F.col(DELIVERED).isNull())
+    # Repeated order rows are copies, so filtering before de-duplication is exact
+    # and keeps the de-duplication shuffle to the matching orders.
+    return distinct_orders(orders.where(F.col(DELIVERED).isNull()))
 
 
 def customer_regions(customers: DataFrame) -> DataFrame:
@@ -198,12 +200,13 @@ def freight_lowest_states(orders, items, customers, geolocations, k: int = 5) ->
 # -- delivery time and delay -------------------------------------------------
 def delivery_time_average(orders: DataFrame) -> DataFrame:
     days = T.day_difference(DELIVERED, PURCHASE)
-    return distinct_orders(orders).agg(F.avg(days).cast("double").alias("avg_time_to_deliver"))
+    delivered = distinct_orders(orders.where(F.col(DELIVERED).isNotNull()))
+    return delivered.agg(F.avg(days).cast("double").alias("avg_time_to_deliver"))
 
 
 def _delivery_by_state(orders, customers, geolocations) -> DataFrame:
     days = T.day_difference(DELIVERED, PURCHASE)
-    rows = geo_orders(orders, customers, geolocations)
+    rows = geo_orders(orders.where(F.col(DELIVERED).isNotNull()), customers, geolocations)
     return rows.groupBy("geolocation_state").agg(
         rounded_ratio(F.sum(days), F.count(days)).alias("avg_time_to_deliver")
     ).where(F.col("avg_time_to_deliver").isNotNull())
@@ -224,12 +227,12 @@ def _delay() -> F.Column:
 
 
 def delay_average(orders: DataFrame) -> DataFrame:
-    late = distinct_orders(orders).withColumn("_delay", _delay()).where(F.col("_delay") > 0)
+    late = distinct_orders(orders.where(_delay() > 0)).withColumn("_delay", _delay())
     return late.agg(F.avg("_delay").cast("double").alias("avg_days_delay"))
 
 
 def _delay_by_state(orders, customers, geolocations) -> DataFrame:
-    late = geo_orders(orders, customers, geolocations).withColumn("_delay", _delay()).where(F.col("_delay") > 0)
+    late = geo_orders(orders.where(_delay() > 0), customers, geolocations).withColumn("_delay", _delay())
     return late.groupBy("geolocation_state").agg(
         rounded_ratio(F.sum("_delay"), F.count("_delay")).alias("avg_days_delay")
     )
