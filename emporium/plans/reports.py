@@ -25,7 +25,8 @@ DELIVERED = "order_delivered_customer_date"
 
 
 def _orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    known = distinct_orders(orders).where(F.col("order_status").isNotNull())
+    # Repeated order rows are copies, so the status filter can run before de-duplication.
+    known = distinct_orders(orders.where(F.col("order_status").isNotNull()))
     located = distinct_customers(customers).select("customer_id", "customer_state", "customer_city")
     return known.join(located, on="customer_id", how="inner")
 
