@@ -436,7 +436,7 @@ def profile_nulls(spark: SparkSession, source: str) -> DataFrame:
 def profile_tables(spark: SparkSession, source: str) -> DataFrame:
     """Per table and column of the marketplace inputs: rows, columns, NULLs, NULL share, type, distinct values."""
     raw = _raw(spark, source)
-    return _union([prof.table_profile(raw.table(name), name) for name in MARKETPLACE_SCHEMAS])
+    return prof.tables_profile({name: raw.table(name) for name in MARKETPLACE_SCHEMAS})
 
 
 def profile_source_file(spark: SparkSession, source: str) -> DataFrame:
