@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from emporium.sources.csv import read_typed_csv
 from emporium.sources.schemas import ORDER_REVIEWS
@@ -55,7 +54,6 @@ def test_typed_csv_keeps_quoted_newlines_and_nulls_bad_fields(spark, scratch_dir
 def test_warehouse_names_are_checked(spark, scratch_dir):
     with pytest.raises(ValueError):
         Warehouse(spark, "bad name", scratch_dir)
-    assert F is not None
 
 
 def test_partition_aware_upsert_touches_only_affected_partitions(spark, scratch_dir):
