@@ -27,6 +27,11 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from emporium.session import checkpoint_dir
 
 _MID = "__emporium_mid"
+_PART = "__emporium_part"
+_OFFSET = "__emporium_offset"
+
+# Partition offsets up to this many are inlined as a constant; more are broadcast.
+MAX_INLINE_OFFSETS = 10_000
 _KEY = "__emporium_key"
 _LOW_BITS = (1 << 33) - 1
 
@@ -70,13 +75,24 @@ def _index_checkpointed(saved: DataFrame, name: str, start: int, stats_by: list[
         offsets.append(running)
         running += per_part.get(p, 0)
     rows = running - start
-    if offsets:
+    position = F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))
+    if not offsets:
+        indexed = tagged.withColumn(name, F.lit(start).cast("long"))
+    elif len(offsets) <= MAX_INLINE_OFFSETS:
         offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + 1).cast("int"))
-        index = offset + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))
+        indexed = tagged.withColumn(name, (offset + position).cast("long"))
     else:
-        index = F.lit(start).cast("long")
-    indexed = tagged.withColumn(name, index.cast("long")).drop(_MID)
-    return indexed, rows, stats
+        # Many partitions: ship the offsets once per executor as a broadcast
+        # table instead of inside every task; the broadcast join keeps the
+        # partitions and row order of the numbered side.
+        table = saved.sparkSession.createDataFrame(list(enumerate(offsets)), f"{_PART} long, {_OFFSET} long")
+        indexed = (
+            tagged.withColumn(_PART, part)
+            .join(F.broadcast(table), _PART, "left")
+            .withColumn(name, (F.col(_OFFSET) + position).cast("long"))
+            .drop(_PART, _OFFSET)
+        )
+    return indexed.drop(_MID), rows, stats
 
 
 def with_row_index(df: DataFrame, name: str = "id", start: int = 0) -> tuple[DataFrame, int]:

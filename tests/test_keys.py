@@ -81,3 +81,10 @@ def test_row_index_is_dense_and_unique(spark):
     assert n == 1000 and sorted(ids) == list(range(1000))
     again = sorted(r.rid for r in indexed.collect())
     assert again == list(range(1000))
+
+
+def test_row_index_with_broadcast_offsets(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_INLINE_OFFSETS", 2)
+    df = spark.range(0, 500, numPartitions=7).withColumn("x", F.col("id") % 5).drop("id")
+    indexed, n = with_row_index(df, "rid", start=10)
+    assert n == 500 and sorted(r.rid for r in indexed.collect()) == list(range(10, 510))
