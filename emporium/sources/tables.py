@@ -208,6 +208,11 @@ class Warehouse:
 
 def _any_partition(parts: list[str], values: list[tuple]) -> Column:
     """True for rows in any of the given partitions (NULL-safe on each column)."""
+    if len(parts) == 1:
+        col = F.col(parts[0])
+        present = [v[0] for v in values if v[0] is not None]
+        cond = col.isin(present) if present else F.lit(False)
+        return (cond | col.isNull()) if any(v[0] is None for v in values) else cond
     cond = F.lit(False)
     for row in values:
         match = F.lit(True)
