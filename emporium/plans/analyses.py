@@ -281,6 +281,34 @@ def payments_by_type_and_month(orders: DataFrame, payments: DataFrame) -> DataFr
     )
 
 
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: item rows, exact sales, mean delivery days and the share of late deliveries.
+
+    Items join their distinct order; days are calendar days from purchase to
+    customer delivery, and an item is late when delivery falls on a later day
+    than the estimate.  Means and shares count delivered items only, rounded
+    half up to 2 decimals (the share in percent).
+    """
+    order_side = distinct_orders(orders).select("order_id", PURCHASE, DELIVERED, ESTIMATED)
+    rows = items.select("order_id", "seller_id", "price").join(order_side, on="order_id", how="inner")
+    days = T.day_difference(DELIVERED, PURCHASE)
+    late = F.when(F.col(DELIVERED).isNotNull(), (_delay() > 0).cast("long"))
+    grouped = rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(cents("price")).alias("_cents"),
+        F.sum(days).alias("_days"),
+        F.count(days).alias("_delivered"),
+        F.sum(late).alias("_late"),
+    )
+    return grouped.select(
+        "seller_id",
+        "items",
+        round_cents(F.col("_cents")).alias("total_price"),
+        rounded_ratio(F.col("_days"), F.col("_delivered")).alias("avg_days_to_deliver"),
+        rounded_ratio(F.col("_late") * 100, F.col("_delivered")).alias("late_share_pct"),
+    )
+
+
 def split_payment_orders(payments: DataFrame, min_rows: int = 3) -> DataFrame:
     return count_by(payments, ["order_id"], "cnt").where(F.col("cnt") >= min_rows)
 

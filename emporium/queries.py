@@ -278,6 +278,12 @@ def payments_by_type_and_month(spark: SparkSession, source: str) -> DataFrame:
     return an.payments_by_type_and_month(raw.order_headers, raw.order_payments)
 
 
+def seller_delivery_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Per seller: item rows, exact sales, mean delivery days and share of late deliveries."""
+    raw = _raw(spark, source)
+    return an.seller_delivery_performance(raw.order_headers, raw.order_items)
+
+
 def split_payment_orders(spark: SparkSession, source: str) -> DataFrame:
     """Orders paid with more than two payment rows."""
     return an.split_payment_orders(_raw(spark, source).order_payments)
