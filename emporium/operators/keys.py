@@ -304,14 +304,15 @@ def attach_rank(df: DataFrame, col: str, ranked: RankedValues, name: str) -> Dat
 
 def attach_ranks(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     cols: dict[str, str],
     ranked: RankedValues,
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one rank column per entry of ``cols`` (value column -> output name).
 
-    ``key`` must be unique in ``df``.  A ranking proven small is broadcast and
+    ``key`` (one column or several) must identify the rows of ``df``; rows
+    that repeat a key whole get the same ranks.  A ranking proven small is broadcast and
     each column looked up in turn (one broadcast, reused).  Otherwise the
     values are unpivoted into narrow ``(key, column, value)`` rows, joined to
     the ranking once, and pivoted back by ``key``: two shuffles of narrow rows
@@ -325,16 +326,17 @@ def attach_ranks(
         for col, name in cols.items():
             out = attach_rank(out, col, ranked, name)
         return out
+    keys = [key] if isinstance(key, str) else list(key)
     names = list(cols.values())
     pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, c in enumerate(cols)])
-    narrow = (source if source is not None else df).select(key, F.inline(pairs)).where(F.col("v").isNotNull())
+    narrow = (source if source is not None else df).select(*keys, F.inline(pairs)).where(F.col("v").isNotNull())
     ranks = narrow.join(
         ranked.frame.select(F.col("value").alias("v"), F.col("rank").alias(_RANK)), on="v", how="inner"
     )
-    wide = ranks.groupBy(key).agg(
+    wide = ranks.groupBy(*keys).agg(
         *[F.max(F.when(F.col("i") == F.lit(i), F.col(_RANK))).alias(n) for i, n in enumerate(names)]
     )
-    out = df.join(wide, on=key, how="left")
+    out = df.join(wide, on=keys, how="left")
     if ranked.null_rank is not None:
         out = out.withColumns(
             {n: F.when(F.col(c).isNull(), F.lit(ranked.null_rank)).otherwise(F.col(n)) for c, n in cols.items()}

@@ -161,7 +161,7 @@ def attach_instant_ids(
     df: DataFrame,
     roles: tuple[str, ...],
     instants: RankedValues,
-    key: str | None = None,
+    key: str | list[str] | None = None,
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<role>_id`` for each instant column: the id of its second (NULL stays NULL).
@@ -298,7 +298,9 @@ class MarketplaceStar:
         )
         orders = self.known_orders.select("order_id", "customer_id", "order_status_id")
         joined = reviews.join(orders, on="order_id", how="inner")
-        keyed = attach_instant_ids(joined, REVIEW_ROLES, self.instant_ranks)
+        # (review_id, order_id) identifies a review row; looking both instants up
+        # together keeps the long review texts out of the lookup shuffles.
+        keyed = attach_instant_ids(joined, REVIEW_ROLES, self.instant_ranks, key=["review_id", "order_id"])
         return keyed.select(
             "review_id",
             "order_id",

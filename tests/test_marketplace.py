@@ -152,8 +152,13 @@ def test_fact_ids_do_not_depend_on_lookup_strategy(spark, sf001, monkeypatch, li
     from emporium import queries
     from emporium.operators import keys
 
-    baseline = sorted(tuple(r) for r in queries.fact_orders(spark, sf001).collect())
+    def facts():
+        return [
+            sorted((tuple(r) for r in q(spark, sf001).collect()), key=repr)
+            for q in (queries.fact_orders, queries.fact_payments, queries.fact_reviews)
+        ]
+
+    baseline = facts()
     monkeypatch.setattr(keys, "MAX_SMALL_DOMAIN", limits[0])
     monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", limits[1])
-    again = sorted(tuple(r) for r in queries.fact_orders(spark, sf001).collect())
-    assert again == baseline
+    assert facts() == baseline
