@@ -95,14 +95,20 @@ def _index_checkpointed(saved: DataFrame, name: str, start: int, stats_by: list[
     return indexed.drop(_MID), rows, stats
 
 
-def with_row_index(df: DataFrame, name: str = "id", start: int = 0) -> tuple[DataFrame, int]:
+def with_row_index(
+    df: DataFrame, name: str = "id", start: int = 0, *, saved: bool = False
+) -> tuple[DataFrame, int]:
     """Add ``name``: distinct consecutive longs ``start .. start+n-1``.
 
     The order of ids follows the partitions of ``df`` and the row order inside
-    them.  Returns the indexed frame and ``n``.
+    them.  ``saved=True`` says ``df`` is itself the result of a reliable
+    checkpoint, whose partitions are already fixed, so no second copy is
+    written.  Returns the indexed frame and ``n``.
     """
-    checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    if not saved:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    saved = df
     indexed, rows, _ = _index_checkpointed(saved, name, start, [], [])
     return indexed, rows
 

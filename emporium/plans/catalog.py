@@ -38,6 +38,7 @@ from emporium.operators.keys import (
 
 LEVELS = ("main_category", "category", "sub_category")
 RANKED_KINDS = (*LEVELS, "brand", "specification", "crawl_date")
+_POSTING_ROW = "__emporium_posting_row"
 
 # Flag texts read as true or false after trimming and lower-casing; others are NULL.
 TRUE_TEXTS = ("true", "t", "yes", "y", "1")
@@ -81,9 +82,17 @@ class CatalogStar:
     the fact, so every fact id resolves in the dimensions built with it.
     """
 
-    def __init__(self, postings: DataFrame, *, trim_levels: bool = True):
-        self.postings = postings
+    def __init__(self, postings: DataFrame, *, trim_levels: bool = True, saved: bool = False):
+        """``saved=True`` when ``postings`` comes straight from a reliable checkpoint.
+
+        The fact's row ids are then numbered on the saved feed itself instead
+        of on a second saved copy of the fact.
+        """
         self.trim_levels = trim_levels
+        self.saved = saved
+        if saved:
+            postings, _ = with_row_index(postings, _POSTING_ROW, saved=True)
+        self.postings = postings
 
     @cached_property
     def leveled(self) -> DataFrame:
@@ -176,8 +185,9 @@ class CatalogStar:
 
     def fact_product_posting(self) -> DataFrame:
         self._ranks(RANKED_KINDS)
+        row = [_POSTING_ROW] if self.saved else []
         out = self.leveled.select(
-            "unique_id", "brand", *LEVELS, "product_id", "product_specifications", "crawl_timestamp",
+            *row, "unique_id", "brand", *LEVELS, "product_id", "product_specifications", "crawl_timestamp",
             "retail_price", "discounted_price", "is_fk_advantage_product", "product_rating", "overall_rating",
         )
         for col, kind, name in (
@@ -190,13 +200,15 @@ class CatalogStar:
         ):
             out = attach_rank(out, col, self._rank(kind), name)
         fact = out.select(
-            "unique_id", "brand_id", "main_category_id", "category_id", "sub_category_id", "product_id",
+            *row, "unique_id", "brand_id", "main_category_id", "category_id", "sub_category_id", "product_id",
             "specification_id", "crawl_date_id",
             F.col("retail_price").cast("double").alias("retail_price"),
             F.col("discounted_price").cast("double").alias("discounted_price"),
             flag_to_boolean("is_fk_advantage_product").alias("is_fk_advantage_product"),
             "product_rating", "overall_rating",
         )
+        if self.saved:
+            return fact.withColumnRenamed(_POSTING_ROW, "id")
         indexed, _ = with_row_index(fact, "id")
         return indexed.select("id", *fact.columns)
 

@@ -120,9 +120,14 @@ def marketplace_refresh(
     return Warehouse(spark, database, root).publish(plans, stages=_stages(plans))
 
 
-def catalog_tables(postings: DataFrame, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Plans of the requested catalog tables, in dependency order."""
-    star = CatalogStar(postings)
+def catalog_tables(
+    postings: DataFrame, names: Iterable[str] | None = None, *, saved: bool = False
+) -> dict[str, DataFrame]:
+    """Plans of the requested catalog tables, in dependency order.
+
+    ``saved=True`` when ``postings`` comes straight from a reliable checkpoint.
+    """
+    star = CatalogStar(postings, saved=saved)
     builders: dict[str, Callable[[], DataFrame]] = {
         "dim_main_category": lambda: star.dim_level("main_category"),
         "dim_category": lambda: star.dim_level("category"),
@@ -156,7 +161,7 @@ def catalog_refresh(
     pin_utc(spark)
     checkpoint_dir(spark)
     postings = RawTables(spark, source).postings.checkpoint(eager=True)
-    plans = catalog_tables(postings, tables)
+    plans = catalog_tables(postings, tables, saved=True)
     return Warehouse(spark, database, root).publish(plans, stages=_stages(plans))
 
 

@@ -47,6 +47,8 @@ def test_catalog_refresh_keys_resolve(spark, sf001, scratch_dir):
     assert list(counts) == list(CATALOG_TABLES)
     wh = Warehouse(spark, "cat_test", scratch_dir)
     fact = wh.read("fact_product_posting")
+    ids = sorted(r.id for r in fact.select("id").collect())
+    assert ids == list(range(counts["fact_product_posting"]))
     for key, dim, dim_key in (
         ("brand_id", "dim_brand", "brand_id"),
         ("main_category_id", "dim_main_category", "main_category_id"),
