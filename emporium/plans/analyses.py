@@ -309,6 +309,32 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
     )
 
 
+def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Review rows and mean score per delivery-delay bucket of the reviewed order.
+
+    Delay is calendar days from the estimated to the delivered date; buckets
+    are early (< 0), on time (0), 1-3, 4-7 and 8+ days late.  Undelivered
+    orders are left out.  The mean covers non-NULL scores, rounded half up to
+    2 decimals.
+    """
+    delivered = distinct_orders(orders.where(F.col(DELIVERED).isNotNull())).select(
+        "order_id", _delay().alias("_delay")
+    )
+    rows = reviews.select("order_id", "review_score").join(delivered, on="order_id", how="inner")
+    d = F.col("_delay")
+    bucket = (
+        F.when(d < 0, F.lit("early"))
+        .when(d == 0, F.lit("on time"))
+        .when(d <= 3, F.lit("1-3 days late"))
+        .when(d <= 7, F.lit("4-7 days late"))
+        .otherwise(F.lit("8+ days late"))
+    )
+    return rows.groupBy(bucket.alias("delay_bucket")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        rounded_ratio(F.sum(cents("review_score")), F.count("review_score") * 100).alias("avg_review_score"),
+    )
+
+
 def split_payment_orders(payments: DataFrame, min_rows: int = 3) -> DataFrame:
     return count_by(payments, ["order_id"], "cnt").where(F.col("cnt") >= min_rows)
 

@@ -284,6 +284,12 @@ def seller_delivery_performance(spark: SparkSession, source: str) -> DataFrame:
     return an.seller_delivery_performance(raw.order_headers, raw.order_items)
 
 
+def review_score_by_delay(spark: SparkSession, source: str) -> DataFrame:
+    """Review rows and mean review score per delivery-delay bucket."""
+    raw = _raw(spark, source)
+    return an.review_score_by_delay(raw.order_headers, raw.order_reviews)
+
+
 def split_payment_orders(spark: SparkSession, source: str) -> DataFrame:
     """Orders paid with more than two payment rows."""
     return an.split_payment_orders(_raw(spark, source).order_payments)
