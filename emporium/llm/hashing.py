@@ -47,21 +47,24 @@ def slices(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, run
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the white-space-separated words of all texts, A-Z lower-cased.
+def find_words(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """White-space-separated words of all texts, A-Z lower-cased.
 
-    The second array holds each text's first word number, and the total at last.
+    Returns the bytes of all texts, a line feed after each, the words' starts and
+    ends there, and each text's first word number, with the total at last.
     """
     ends = np.cumsum([len(t) + 1 for t in texts])
     data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
-    white = WHITE[data]
-    edges = np.flatnonzero(np.diff(white, prepend=True))
+    edges = np.flatnonzero(np.diff(WHITE[data], prepend=True))
     start, end = edges[::2], edges[1::2]
+    return data, start, end, np.concatenate([[0], np.searchsorted(start, ends)])
+
+
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
     back = powers(INVERSE, len(data))
-    hashes = mix((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
-    return hashes, np.concatenate([[0], np.searchsorted(start, ends)])
+    return mix((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
 
 
 def join_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -78,7 +81,8 @@ def shingle_sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
 
     A text with fewer words is one shingle by itself; one without words has none.
     """
-    words, first = word_hashes(texts)
+    data, start, end, first = find_words(texts)
+    words = hash_words(data, start, end)
     shingles = join_hashes(words, n)
     for a, b in zip(first[:-1], first[1:], strict=True):
         if b - a >= n:

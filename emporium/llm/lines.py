@@ -20,8 +20,23 @@ def line_key(line: Column) -> Column:
     return ascii_lower(strip_white(line))
 
 
+def two_least(hashes: Column) -> Column:
+    """The two smallest distinct hashes of a document's lines."""
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, 2)
+
+
+def company(least: Column, line: Column) -> Column:
+    """The smallest hash among the other lines of a document.
+
+    Copies, also edited ones, mostly share it; unrelated documents do not.  So
+    counting its values tells a line that many documents add to their own text
+    from one that was copied together with the rest.
+    """
+    return F.when(F.get(least, F.lit(0)) == line, F.get(least, F.lit(1))).otherwise(F.get(least, F.lit(0)))
+
+
 def dropped_line_bitmaps(
-    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
+    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, spare_copies: bool = False
 ) -> DataFrame:
     """Which lines of each document are repeated ones, as a compressed bitmap.
 
@@ -32,35 +47,30 @@ def dropped_line_bitmaps(
 
     Returns (doc_id, text_hash, dropped): ``dropped`` maps a word number to the
     64 bits of its lines, 1 for a line to drop; words without a dropped line,
-    and documents without one, are left out.  With ``keep_first`` the line stays
-    in the document with the smallest id, at its first position.
+    and documents without one, are left out.
     """
-    lines = (
-        documents.select(
-            F.col("doc_id"),
-            text_key("text").alias("text_hash"),
-            F.posexplode(split_lines(F.col("text"))).alias("position", "line"),
-        )
-        .select("doc_id", "text_hash", "position", line_key(F.col("line")).alias("key"))
-        .where(F.length("key") >= min_chars)
-        .select(F.xxhash64("key").alias("line_hash"), "doc_id", "text_hash", "position")
+    keyed = F.transform(split_lines(F.col("text")), lambda line: F.struct(
+        F.xxhash64(line_key(line)).alias("hash"), (F.length(line_key(line)) >= min_chars).alias("counts")))
+    hashed = documents.select(F.col("doc_id"), text_key("text").alias("text_hash"), keyed.alias("lines"))
+    lines = hashed.select(
+        "doc_id", "text_hash",
+        *([two_least(F.filter("lines", lambda x: x["counts"])["hash"]).alias("least")] if spare_copies else []),
+        F.posexplode("lines").alias("position", "line"),
+    ).where("line.counts").select(
+        F.col("line.hash").alias("line_hash"), "doc_id", "text_hash", "position",
+        *([company(F.col("least"), F.col("line.hash")).alias("company")] if spare_copies else []),
     )
     order = ["line_hash", "doc_id", "text_hash", "position"]
     sorted_lines = save(lines.repartitionByRange(*order[:3]).sortWithinPartitions(*order), "lines")
-    first = sorted_lines.groupBy(*order[:3]).agg(F.min("position").alias("position"))
-    common = save(
-        first.groupBy("line_hash")
-        .agg(
-            F.count(F.lit(1)).alias("n_documents"),
-            F.min(F.struct("doc_id", "text_hash", "position")).alias("first"),
-        )
-        .where(F.col("n_documents") >= min_documents)
-        .select("line_hash", "first"),
-        "common-lines",
-    )
-    repeated = sorted_lines.join(common, "line_hash")
-    if keep_first:
-        repeated = repeated.where(~F.col("first").eqNullSafe(F.struct("doc_id", "text_hash", "position")))
+    if spare_copies:
+        first = sorted_lines.groupBy(*order[:3]).agg(F.first("company").alias("company"))
+        kinds = first.groupBy("line_hash", "company").agg(F.count(F.lit(1)).alias("n"))
+        counts = kinds.groupBy("line_hash").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
+        counts = counts.where((F.col("kinds") >= min_documents) & (2 * F.col("kinds") >= F.col("n")))
+    else:
+        first = sorted_lines.groupBy(*order[:3]).agg(F.min("position").alias("position"))
+        counts = first.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
+    repeated = sorted_lines.join(save(counts.select("line_hash"), "common-lines"), "line_hash")
     return line_bitmaps(repeated)
 
 
@@ -75,7 +85,7 @@ def line_bitmaps(dropped: DataFrame) -> DataFrame:
 
 
 def remove_shared_lines(
-    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
+    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, spare_copies: bool = False
 ) -> DataFrame:
     """Drop every line whose key at least ``min_documents`` documents hold.
 
@@ -85,8 +95,11 @@ def remove_shared_lines(
     dropped.  Keys shorter than ``min_chars`` code points never count.  Exact
     repeats of a row count as one document; rows without an id are told apart
     by their text.  An empty table gives an empty table.
+
+    With ``spare_copies`` a line only counts where unrelated documents hold it:
+    groups of near-copies keep their text, for a later step that keeps one of them.
     """
-    return drop_lines(documents, dropped_line_bitmaps(documents, min_documents, min_chars, keep_first))
+    return drop_lines(documents, dropped_line_bitmaps(documents, min_documents, min_chars, spare_copies))
 
 
 def drop_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.lines import drop_lines, line_bitmaps, line_key, split_lines
+from emporium.llm.lines import company, drop_lines, line_bitmaps, line_key, split_lines, two_least
 from emporium.llm.native import let, save, split_words, strip_white, text_key
 
 SYMBOLS = "[#*$%&|<>]"
@@ -60,10 +60,8 @@ def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFram
 
     A normalised line is above the limit when more than ``max_documents``
     different documents of the host hold it and these are no copies of one
-    another.  Each document is known by the smallest hash among its other lines:
-    copies, also edited ones, mostly share it, unrelated documents do not.  The
-    line counts as boilerplate only if at least half of the distinct texts with
-    it differ in this way, so a large group of copies never condemns itself.
+    another: at least half of the distinct texts with it differ in the company
+    they put it in, so a large group of copies never condemns itself.
 
     Returns (doc_id, text_hash, position, n_words), one row per such line.
     Documents without a source form one host.
@@ -76,15 +74,14 @@ def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFram
         F.transform(split_lines(F.col("text")), lambda line: F.struct(
             F.xxhash64(line_key(line)).alias("line"), F.size(split_words(line)).alias("n_words"))).alias("lines"),
     ).select(
-        "*", F.slice(F.sort_array(F.array_distinct(F.filter("lines", lambda x: x["n_words"] > 0)["line"])), 1, 2).alias("low")
+        "*", two_least(F.filter("lines", lambda x: x["n_words"] > 0)["line"]).alias("least")
     )
     rows = save(
-        keyed.select("doc_id", "text_hash", "host", "low", F.posexplode("lines").alias("position", "at"))
+        keyed.select("doc_id", "text_hash", "host", "least", F.posexplode("lines").alias("position", "at"))
         .where("at.n_words > 0")
         .select(
             "doc_id", "text_hash", "position", "at.n_words", F.xxhash64("host", "at.line").alias("line"),
-            F.when(F.get("low", F.lit(0)) == F.col("at.line"), F.get("low", F.lit(1)))
-            .otherwise(F.get("low", F.lit(0))).alias("company"),
+            company(F.col("least"), F.col("at.line")).alias("company"),
         ),
         "host-lines",
     )

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, lines, near_duplicates, packing, quality, repeats, sharding, warc
+from emporium.llm import decontamination, language_model, lines, near_duplicates, packing, quality, repeats, sharding, toxicity, warc
 from emporium.session import checkpoint_dir
 
 
@@ -102,3 +102,19 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: its log10 probability; a tenth of the documents is held out of the training."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return language_model.score_documents(read(spark, source, "documents"), learn).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def toxic_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: how toxic it is; a quarter of the documents is held out of the training."""
+    documents = read(spark, source, "documents")
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    model = toxicity.fit_toxicity(*toxicity.labelled_sample(documents, read(spark, source, "labels").where(part != 2)))
+    return toxicity.score_toxicity(documents, model).select("doc_id", (part == 2).alias("held_out"), "score", "predicted")
