@@ -101,15 +101,14 @@ def _windows(documents: DataFrame, length: int) -> DataFrame:
                 columns = {
                     "doc_id": pa.array([doc_id] * len(start), pa.int64()),
                     "text_hash": pa.array(np.full(len(start), text_hash)),
-                    "digit": pa.array(np.repeat([run["digit"] for run in runs], sizes)),
-                    "rest": pa.array(text.of(start, start + length).view(np.int64)),
+                    "whole": pa.array(text.of(start, start + length).view(np.int64)),
                     "start": pa.array(start),
                     "alone": pa.array(np.repeat([run["alone"] for run in runs], sizes)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
     return documents.mapInArrow(
-        windows, "doc_id bigint, text_hash bigint, digit bigint, rest bigint, start bigint, alone boolean"
+        windows, "doc_id bigint, text_hash bigint, whole bigint, start bigint, alone boolean"
     )
 
 
@@ -165,7 +164,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     listed = save(
         kinds.join(differing, "digit")
         .groupBy(F.col("one.doc_id").alias("_id"), F.col("one.text_hash").alias("_hash"))
-        .agg(F.collect_list(F.struct("digit", "one.first", "one.last", (F.col("n") == 1).alias("alone"))).alias("runs")),
+        .agg(F.collect_list(F.struct("one.first", "one.last", (F.col("n") == 1).alias("alone"))).alias("runs")),
         "differing-runs",
     )
     windows = save(
@@ -177,8 +176,8 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         ),
         "windows",
     )
-    twice = windows.groupBy("digit", "rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit", "rest")
-    single = windows.where("alone").join(twice, ["digit", "rest"]).select(
+    twice = windows.groupBy("whole").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("whole")
+    single = windows.where("alone").join(twice, "whole").select(
         "doc_id", "text_hash", "start", (F.col("start") + length).alias("end")
     )
     return _merged(whole.union(single))
