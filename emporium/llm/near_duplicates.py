@@ -95,16 +95,14 @@ def _shingles(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sets, "id bigint, shingles array<bigint>")
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets are similar enough."""
+def _distances(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """Jaccard distance of the full shingle sets of each pair (a, b)."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = save(_shingles(documents.join(needed, "doc_id", "left_semi"), words), "shingles")
     one, other = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    return save(
-        pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b"), "similar"
-    )
+    return save(pairs.join(one, "a").join(other, "b").select("a", "b", (1 - common / union).alias("distance")), "distances")
 
 
 def near_duplicates(
@@ -115,10 +113,11 @@ def near_duplicates(
     Documents with equal sets are one node.  Nodes that share a band's key are
     candidates; with 40 bands of 6 coordinates a pair at 80 % is missed with a
     chance of 5 in a million.  A bucket is never expanded into all its pairs.
-    Each member is first compared with the bucket's smallest node; members that
-    end up in another component than most of their bucket are then compared with
-    all members outside their own component.  So every candidate pair is either
-    confirmed on full sets or already known to be connected.
+    Each node is first compared with the smallest node of all its buckets, its
+    home.  Members that end up in another component than most of a bucket are then
+    compared with the homes of its other members.  Jaccard distance is a metric,
+    so the two distances to a home tell which pairs can't be alike; the rest are
+    compared directly.  So every candidate pair is connected, ruled out or checked.
 
     Returns (doc_id, n_shingles, component_id, kept): the smallest id that can be
     reached, and whether it is the document's own.  NULL, empty and blank texts
@@ -135,38 +134,45 @@ def near_duplicates(
     members = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
     members = save(members.join(buckets.where("size > 1"), "bucket"), "buckets")
-    leaders = nodes.select(F.col("node").alias("leader"), F.col("n").alias("leader_n"))
-    close = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
-    stars = members.where("node <> leader").select("node", "n", "leader").distinct().join(leaders, "leader")
-    first = _confirm(
-        save(stars.withColumnRenamed("leader_n", "other_n").where(close)
-             .select(F.col("leader").alias("a"), F.col("node").alias("b")), "pairs"),
-        documents, words, percent,
-    )
+    reach = 1 - percent / 100 + 1e-9
+    homes = members.groupBy("node").agg(F.min("leader").alias("home"))
+    first = _distances(save(homes.where("node <> home").toDF("a", "b"), "pairs"), documents, words)
+    links = first.where(F.col("distance") <= reach).select("a", "b")
 
     # What is left: pairs of a bucket whose nodes are not connected yet.
-    labels = connected_components(first)
-    labelled = members.join(labels, "node", "left").select(
-        "bucket", "node", "n", F.coalesce("component", "node").alias("component")
+    labelled = (
+        members.select("bucket", "node", "n")
+        .join(connected_components(links), "node", "left")
+        .join(first.toDF("node", "home", "gap"), "node", "left")
+        .select("bucket", "node", "n", F.coalesce("component", "node").alias("component"),
+                F.coalesce("home", "node").alias("home"), F.coalesce("gap", F.lit(0.0)).alias("gap"))
     )
     parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed = parts.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("size", "component")).alias("main")
     ).where("parts > 1")
     labelled = save(labelled.join(mixed, "bucket"), "mixed-buckets")
-    outside = labelled.where("component <> main").select("bucket", "node", "n", "component")
-    inside = labelled.select(
-        "bucket", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component")
+    outside = labelled.where("component <> main").select(
+        "bucket", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component")
+    )
+    around = labelled.groupBy("bucket", "component", "home").agg(F.max("gap").alias("widest"))
+    probes = (
+        outside.join(around, "bucket").where("a_component <> component AND a <> home")
+        .groupBy("a", F.col("home").alias("b")).agg(F.max("widest").alias("widest"))
     )
-    rest = outside.join(inside, "bucket").where((F.col("component") != F.col("other_component")) & close)
-    tried = stars.select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    rest = save(
-        rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti"),
-        "pairs",
+    probes = save(probes, "probes")
+    to_home = probes.join(_distances(probes.select("a", "b"), documents, words), ["a", "b"])
+    to_home = to_home.where(F.col("distance") <= F.col("widest") + reach).select("a", F.col("b").alias("home"), "distance")
+    to_home = save(to_home.union(outside.select("a", "a", F.lit(0.0)).distinct()), "near-homes")
+    inside = labelled.select("bucket", "home", "gap", F.col("node").alias("b"), F.col("n").alias("b_n"), "component")
+    rest = outside.join(to_home, "a").join(inside, ["bucket", "home"]).where(
+        (F.col("a_component") != F.col("component"))
+        & (F.abs(F.col("distance") - F.col("gap")) <= reach)
+        & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
     )
-    second = _confirm(rest, documents, words, percent)
-    components = connected_components(first.union(second))
+    rest = save(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    second = _distances(rest, documents, words).where(F.col("distance") <= reach).select("a", "b")
+    components = connected_components(links.union(second))
 
     grouped = nodes.join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")
