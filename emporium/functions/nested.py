@@ -41,7 +41,7 @@ def category_path(tree: str | Column, *, separator: str = ">>", trim: bool = Tru
     pattern = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in separator)
     levels = F.split(first, pattern)
     if trim:
-        levels = F.transform(levels, lambda x: F.trim(x))
+        levels = F.transform(levels, lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")))
     return levels
 
 

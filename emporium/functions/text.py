@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -31,11 +32,15 @@ def ascii_tokens(col: str | Column) -> Column:
 
 @lru_cache(maxsize=1)
 def english_stop_words() -> tuple[str, ...]:
-    """Spark ML's bundled English stop-word list plus the extra catalog words."""
+    """Spark ML's bundled English stop-word list plus the extra catalog words.
+
+    Split like the tokens they are compared with: ``doesn't`` gives ``doesn`` and ``t``.
+    """
     from pyspark.ml.feature import StopWordsRemover
 
     words = StopWordsRemover.loadDefaultStopWords("english")
-    return tuple(dict.fromkeys([*words, *EXTRA_STOP_WORDS]))
+    pieces = [piece for word in words for piece in re.findall("[a-z0-9]+", word.lower())]
+    return tuple(dict.fromkeys([*pieces, *EXTRA_STOP_WORDS]))
 
 
 def remove_stop_words(tokens: str | Column, words: tuple[str, ...] | None = None) -> Column:

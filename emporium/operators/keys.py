@@ -2,9 +2,7 @@
 
 A global ``row_number()`` or ``dense_rank()`` window without ``PARTITION BY``
 moves every row into a single task.  Here ranking works on the distinct
-values.  A probe first counts them: a set proven no larger than
-``MAX_SMALL_DOMAIN`` is numbered by one window task.  A larger set is
-range-partitioned and sorted instead, the partitions are saved with a reliable
+values: they are range-partitioned and sorted, the partitions are saved with a reliable
 checkpoint (range bounds come from sampling, so they must be fixed once), and
 each row's position is its partition's running offset plus its index inside
 the partition.  Only one count per partition reaches Spark's driver.
@@ -19,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -38,10 +35,6 @@ _LOW_BITS = (1 << 33) - 1
 # Upper bound on rows of a ranked table that may be broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
-# Value sets up to this size are ranked by one window task after a size probe;
-# larger ones take the range-partitioned path.
-MAX_SMALL_DOMAIN = 200_000
-
 
 def _broadcast_bytes(df: DataFrame) -> int:
     raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
@@ -152,56 +145,23 @@ def _fixed_width(data_type) -> int | None:
     return 16
 
 
-def _probe(distinct: DataFrame, with_kind: bool):
-    """Row count, NULL count and text bytes of a distinct value set, if it is small.
-
-    The counts are a plain grouped aggregate (combined per partition, one row
-    per kind at the end), so no task ever gathers the values themselves.
-    Returns None when the set holds more than ``MAX_SMALL_DOMAIN`` values,
-    so the caller takes the distributed path.
-    """
-    is_text = isinstance(distinct.schema["value"].dataType, StringType)
-    keys = [F.col("kind")] if with_kind else []
-    measures = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("nulls")]
-    if is_text:
-        measures.append(F.sum(F.octet_length("value")).alias("bytes"))
-    stats = distinct.groupBy(*keys).agg(*measures).collect()
-    if sum(r["n"] for r in stats) > MAX_SMALL_DOMAIN:
-        return None
-    return stats, is_text
-
-
 def _ranked(df: DataFrame, kinds: Column | None, value: Column, descending: bool, partitions: int | None):
-    """Distinct values (per kind) numbered in order; returns (frame, rows, stats, is_text, small)."""
+    """Distinct values (per kind) numbered in order; returns (frame, rows, stats, is_text)."""
     cols = ([kinds.alias("kind")] if kinds is not None else []) + [value.alias("value")]
-    # The distinct set is computed once for the probe and the ranking; as a
-    # set it is the same on any recomputation, so a lost cached block is safe.
-    distinct = df.select(*cols).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = df.select(*cols).distinct()
     v = F.col("value").desc_nulls_last() if descending else F.col("value").asc_nulls_first()
-    probe = _probe(distinct, kinds is not None)
-    if probe is not None:
-        # Small sets are cheap to recompute; dropping the cache keeps the
-        # lookup plans identical, so Spark reuses one broadcast for all of them.
-        distinct.unpersist()
-        stats, is_text = probe
-        # A proven-small set: one task numbers it, and the numbering is a pure
-        # function of the values, so every evaluation gives the same ranks.
-        w = Window.orderBy(v) if kinds is None else Window.partitionBy("kind").orderBy(v)
-        frame = distinct.withColumn("rank", F.row_number().over(w))
-        return frame, sum(r["n"] for r in stats), stats, is_text, True
     order = ([F.col("kind").asc_nulls_first()] if kinds is not None else []) + [v]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = distinct.repartitionByRange(n, *order).sortWithinPartitions(*order)
     checkpoint_dir(df.sparkSession)
     saved = ranged.checkpoint(eager=True)
-    distinct.unpersist()
     is_text = isinstance(saved.schema["value"].dataType, StringType)
     extra = [F.count_if(F.col("value").isNull()).alias("nulls")]
     if is_text:
         extra.append(F.sum(F.octet_length("value")).alias("bytes"))
     by = [F.col("kind")] if kinds is not None else []
     indexed, rows, stats = _index_checkpointed(saved, "rank", 1, by, extra)
-    return indexed, rows, stats, is_text, False
+    return indexed, rows, stats, is_text
 
 
 def dense_rank_values(
@@ -218,7 +178,7 @@ def dense_rank_values(
     structs field by field.
     """
     value = F.col(col) if isinstance(col, str) else col
-    indexed, rows, stats, is_text, _ = _ranked(df, None, value, descending, partitions)
+    indexed, rows, stats, is_text = _ranked(df, None, value, descending, partitions)
     null_rank = None
     if any(s["nulls"] for s in stats):
         null_rank = rows if descending else 1
@@ -243,7 +203,7 @@ def dense_rank_by_kind(df: DataFrame, kind: str | Column, col: str | Column, *,
     """
     kinds = F.col(kind) if isinstance(kind, str) else kind
     value = F.col(col) if isinstance(col, str) else col
-    indexed, _, stats, is_text, small = _ranked(df, kinds, value, False, partitions)
+    indexed, _, stats, is_text = _ranked(df, kinds, value, False, partitions)
     sizes: dict[str, int] = {}
     nulls: dict[str, int] = {}
     nbytes: dict[str, int] = {}
@@ -252,20 +212,14 @@ def dense_rank_by_kind(df: DataFrame, kind: str | Column, col: str | Column, *,
         sizes[k] = sizes.get(k, 0) + s["n"]
         nulls[k] = nulls.get(k, 0) + s["nulls"]
         nbytes[k] = nbytes.get(k, 0) + ((s["bytes"] or 0) if is_text else 0)
+    if not sizes:
+        return {}
     starts, start = {}, 1
     for k in sorted(sizes, key=lambda x: (x is not None, x)):
-        starts[k] = 0 if small else start - 1
+        starts[k] = start - 1
         start += sizes[k]
     shift = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(v))])
     frame = indexed.select("kind", "value", (F.col("rank") - shift[F.col("kind")]).cast("int").alias("rank"))
-    if small:
-        # One shared lookup plan for all kinds: Spark builds one broadcast for all lookups.
-        total = sum(sizes.values())
-        total_bytes = sum(nbytes.values()) if is_text else None
-        return {
-            k: RankedValues(frame, sizes[k], 1 if nulls[k] else None, total_bytes, k, total)
-            for k in sizes
-        }
     # Saved ranks are cheap to filter, so each kind gets its own lookup, broadcast
     # when that kind alone is proven small and shuffled otherwise.
     return {

@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -74,20 +75,35 @@ class Warehouse:
             writer = writer.partitionBy(*cols)
         writer.save(path)
 
-    def _point(self, table: str, path: str, partition_by: Iterable[str] = ()) -> None:
-        name = self.qualified(table)
-        if list(partition_by):
-            # Catalog partitions carry their own locations, so a partitioned
-            # table is re-registered over the new folder; dropping an external
-            # table leaves its files in place.
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-            self.spark.sql(f"REPAIR TABLE {name}")
-        elif self.exists(table):
+    def _point(self, table: str, path: str, schema: StructType, partition_by: Iterable[str] = ()) -> None:
+        """Switch the catalog to a new folder, with the declared columns.
+
+        Partition values are text in folder names; the declared types keep
+        ``01`` from being read as a number.
+        """
+        name, parts = self.qualified(table), list(partition_by)
+        if self.exists(table) and not parts and _columns(self.read(table).schema) == _columns(schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            return
+        # Catalog partitions carry their own locations and columns can't be
+        # swapped in place, so the table is registered anew; dropping an
+        # external table leaves its files in place.
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        by = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
+        self.spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet{by} LOCATION '{path}'")
+        if parts:
+            self.spark.sql(f"REPAIR TABLE {name}")
+
+    def _remove(self, path: str) -> None:
+        """Delete a folder that this run has made."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def _is_there(self, path: str) -> bool:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder)
 
     def publish(
         self,
@@ -104,7 +120,9 @@ class Warehouse:
         concurrently (up to ``parallelism`` Spark jobs at once) and a stage
         starts when the previous one has finished.  By default each table is
         its own stage, in the given order.  Returns ``(table_name, row_count)``
-        with the rows now readable from each stored table.
+        with the rows now readable from each stored table.  If a write fails,
+        the folders that this call has made are removed and the stored tables
+        stay as they were.
         """
         if not tables:
             raise ValueError("nothing to publish")
@@ -120,12 +138,18 @@ class Warehouse:
         def write(table: str) -> None:
             self._write(tables[table], paths[table], partition_by.get(table, ()))
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for group in groups:
-                for future in [pool.submit(write, t) for t in group]:
-                    future.result()
-        for table in tables:
-            self._point(table, paths[table], partition_by.get(table, ()))
+        new = [path for path in paths.values() if not self._is_there(path)]
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                for group in groups:
+                    for future in [pool.submit(write, t) for t in group]:
+                        future.result()
+        except BaseException:
+            for path in new:  # the pool has ended, so no write is under way
+                self._remove(path)
+            raise
+        for table, df in tables.items():
+            self._point(table, paths[table], df.schema, partition_by.get(table, ()))
         return self.row_counts(list(tables))
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
@@ -188,7 +212,7 @@ class Warehouse:
         kept = target.where(_any_partition(parts, touched)).join(batch_keys, on=keys, how="left_anti")
         path = self.location(table, new_run_id())
         self._write(kept.unionByName(batch), path, parts)
-        files = self.spark.read.parquet(path).select(*parts, F.col("_metadata.file_path").alias("f"))
+        files = self.spark.read.schema(target.schema).parquet(path).select(*parts, F.col("_metadata.file_path").alias("f"))
         folders = {}
         for r in files.groupBy(*parts).agg(F.min("f").alias("f")).collect():
             # File paths come URL-encoded; the folder name itself is Spark's escaped form.
@@ -206,6 +230,10 @@ class Warehouse:
         return self.read(table)
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+
+
 def _any_partition(parts: list[str], values: list[tuple]) -> Column:
     """True for rows in any of the given partitions (NULL-safe on each column)."""
     if len(parts) == 1:

@@ -153,7 +153,7 @@ def test_describe_writes_floats_as_decimal_text(spark):
     assert (row["min"], row["max"], row["count"]) == ("0.5", "10000000.0", 3)
 
 
-def test_catalog_star_same_on_both_ranking_paths(spark, folder, monkeypatch):
+def test_catalog_star_same_with_and_without_broadcast(spark, folder, monkeypatch):
     from emporium.operators import keys
 
     def build():
@@ -163,6 +163,11 @@ def test_catalog_star_same_on_both_ranking_paths(spark, folder, monkeypatch):
         return [sorted(map(tuple, d.collect()), key=repr) for d in [fact, *dims]]
 
     small = build()
-    monkeypatch.setattr(keys, "MAX_SMALL_DOMAIN", 0)
     monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 50)
     assert build() == small
+
+
+def test_empty_feed_gives_empty_tables(spark, folder):
+    star = CatalogStar(read_raw(spark, folder, "postings").limit(0))
+    for frame in (star.dim_brand(), star.dim_specification(), star.dim_level("category"), star.fact_product_posting()):
+        assert frame.count() == 0

@@ -138,3 +138,10 @@ def test_flag_texts(spark):
     df = spark.createDataFrame([(v,) for v in ["True", "FALSE", " yes", "1", "0", "", "maybe", None]], "f string")
     got = [r.b for r in df.select(flag_to_boolean("f").alias("b")).collect()]
     assert got == [True, False, True, True, False, None, None, None]
+
+
+def test_stop_words_with_apostrophes_leave_no_pieces(spark):
+    from emporium.functions.text import ascii_tokens, remove_stop_words
+
+    df = spark.createDataFrame([("It doesn't fit, isn't blue; we'll see",)], "t string")
+    assert df.select(remove_stop_words(ascii_tokens("t"))).first()[0] == ["fit", "blue", "see"]

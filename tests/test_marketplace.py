@@ -147,8 +147,7 @@ def test_report_totals_reconcile_with_fact(spark):
     assert undelivered[0].avg_days_to_deliver is None and undelivered[0].total_orders == 1
 
 
-@pytest.mark.parametrize("limits", [(200_000, 2_000_000), (0, 0)], ids=["broadcast", "distributed"])
-def test_fact_ids_do_not_depend_on_lookup_strategy(spark, sf001, monkeypatch, limits):
+def test_fact_ids_do_not_depend_on_lookup_strategy(spark, sf001, monkeypatch):
     from emporium import queries
     from emporium.operators import keys
 
@@ -159,6 +158,5 @@ def test_fact_ids_do_not_depend_on_lookup_strategy(spark, sf001, monkeypatch, li
         ]
 
     baseline = facts()
-    monkeypatch.setattr(keys, "MAX_SMALL_DOMAIN", limits[0])
-    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", limits[1])
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
     assert facts() == baseline

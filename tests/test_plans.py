@@ -23,16 +23,12 @@ def test_no_query_evaluates_python(spark, sf001):
             assert node not in plan, (name, node)
 
 
-@pytest.mark.parametrize("small_limit", [200_000, 0], ids=["small", "distributed"])
 @pytest.mark.parametrize(
     "name",
     ["dim_date", "fact_orders", "category_levels", "specification_attributes", "dim_brand", "category_bridge"],
 )
-def test_ids_do_not_depend_on_partitioning(spark, sf001, name, small_limit, monkeypatch):
-    from emporium.operators import keys
-
+def test_ids_do_not_depend_on_partitioning(spark, sf001, name):
     baseline = sorted(map(tuple, getattr(queries, name)(spark, sf001).collect()), key=repr)
-    monkeypatch.setattr(keys, "MAX_SMALL_DOMAIN", small_limit)
     old = (spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")

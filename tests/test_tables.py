@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
-from emporium.sources.csv import read_typed_csv
+from emporium.sources.csv import read_string_csv, read_typed_csv, write_csv
 from emporium.sources.schemas import ORDER_REVIEWS
 from emporium.sources.tables import Warehouse
 
@@ -75,3 +76,37 @@ def test_partition_aware_upsert_touches_only_affected_partitions(spark, scratch_
     assert sorted(once, key=key) == sorted(twice, key=key) == sorted(want, key=key)
     after = {r.partition for r in spark.sql("SHOW PARTITIONS upsert_parts.t").collect()}
     assert len(after) == 4  # "it's" and "solo" emptied and dropped, "new" added
+
+
+def test_partition_texts_that_look_like_numbers_stay_text(spark, scratch_dir):
+    wh = Warehouse(spark, "digits_test", scratch_dir)
+    kind = "k string, p string, v int"
+    base = spark.createDataFrame([("a", "01", 1), ("b", "10", 2), ("c", "201801", 3)], kind)
+    wh.upsert("t", base, ["k"], ["p"])
+    got = wh.upsert("t", spark.createDataFrame([("b", "10", 20), ("d", "01", 4)], kind), ["k"], ["p"])
+    want = [("a", "01", 1), ("b", "10", 20), ("c", "201801", 3), ("d", "01", 4)]
+    assert sorted(tuple(r) for r in got.select("k", "p", "v").collect()) == want
+
+
+def test_overwrite_takes_new_columns(spark, scratch_dir):
+    wh = Warehouse(spark, "columns_test", scratch_dir)
+    wh.overwrite("t", spark.createDataFrame([(1, "x")], "a int, b string"))
+    wh.overwrite("t", spark.createDataFrame([(2.5, 7)], "c double, d int"))
+    assert [r.asDict() for r in wh.read("t").collect()] == [{"c": 2.5, "d": 7}]
+
+
+def test_failed_load_removes_its_own_folders_only(spark, scratch_dir):
+    wh = Warehouse(spark, "failed_test", scratch_dir)
+    wh.publish({"good": spark.range(2)}, run_id="run-first")
+    broken = spark.range(1).selectExpr("raise_error('stop') AS x")
+    with pytest.raises(Exception, match="stop"):
+        wh.publish({"good": spark.range(5), "bad": broken}, run_id="run-second")
+    assert wh.read("good").count() == 2
+    assert not list(Path(scratch_dir).rglob("run-second")) and list(Path(scratch_dir).rglob("run-first"))
+
+
+def test_written_csv_keeps_spaces_at_the_ends(spark, scratch_dir):
+    rows = [(" a ", "b"), ("\tc", " ")]
+    write_csv(spark.createDataFrame(rows, "x string, y string"), f"{scratch_dir}/spaces")
+    back = read_string_csv(spark, f"{scratch_dir}/spaces")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
