@@ -34,8 +34,9 @@ def benchmark_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of at most 4,096 token ids with their place in a sequence."""
-    return packing.pack_pieces(packing.token_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"))
+    """Pieces of at most 4,096 token ids, two bytes each, with their place in a sequence."""
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return packing.pack_pieces(packing.token_pieces(docs, vocabulary, id_bytes=2))
 
 
 STAGES = [

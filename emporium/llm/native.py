@@ -56,4 +56,12 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    saved = spark.read.schema(frame.schema).parquet(path)
+    saved.saved_path = path
+    return saved
+
+
+def release(saved: DataFrame) -> None:
+    """Delete a table that ``save`` has written and that nothing reads any more."""
+    path = saved.sparkSession._jvm.org.apache.hadoop.fs.Path(saved.saved_path)
+    path.getFileSystem(saved.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

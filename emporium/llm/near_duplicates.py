@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
 from emporium.llm.hashing import mix, shingle_sets, slices
-from emporium.llm.native import save
+from emporium.llm.native import release, save
 
 EMPTY = np.uint64(2**64 - 1)
 
@@ -102,7 +102,10 @@ def _distances(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
     one, other = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    return save(pairs.join(one, "a").join(other, "b").select("a", "b", (1 - common / union).alias("distance")), "distances")
+    distances = pairs.join(one, "a").join(other, "b").select("a", "b", (1 - common / union).alias("distance"))
+    distances = save(distances, "distances")
+    release(sets)
+    return distances
 
 
 def near_duplicates(

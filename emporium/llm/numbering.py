@@ -14,11 +14,12 @@ def number_within(frame: DataFrame, key: str, order: str, name: str) -> DataFram
     ``order`` holds well-spread 64-bit values (a hash).  Each group is cut by it
     into blocks of about BLOCK_ROWS rows; only the block sizes are added up, and
     each block is sorted by itself, so no task gets a whole large group.
+    There must be few groups, some ten thousand at most: their sizes are broadcast.
     ``frame`` is read twice and must give the same rows both times.
     """
     sizes = frame.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
     sizes = sizes.select(key, F.ceil(F.col("__rows") / BLOCK_ROWS).alias("__blocks"))
-    blocked = frame.join(sizes, key).withColumn("__block", F.pmod(order, "__blocks"))
+    blocked = frame.join(F.broadcast(sizes), key).withColumn("__block", F.pmod(order, "__blocks"))
     counts = blocked.groupBy(key, "__block").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(key, "__block", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))

@@ -19,17 +19,18 @@ CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
-    """Token ids of whole texts, as little-endian 32-bit bytes.
+    """Token ids of whole texts, as little-endian bytes.
 
     The tokenizer never joins what white space separates, so each word is
     encoded once and remembered; the memory is emptied when it is full.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, id_type: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.id_type = id_type
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -41,21 +42,21 @@ class WordTokenizer:
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+                self.known[word] = np.array(found.ids, self.id_type).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2, id_bytes: int = 4) -> DataFrame:
     """Tokenise each document and cut it into pieces of at most ``capacity`` ids.
 
     Every document, also a NULL or empty one, ends with ``end_id``.  Returns
-    (doc_id, start, length, doc_tokens, ids), ids as little-endian 32-bit bytes.
-    The tokenizer's file must lie at the same path on every machine.
+    (doc_id, start, length, doc_tokens, ids), ids as little-endian
+    numbers of ``id_bytes`` bytes; 2 are enough for vocabularies of up to 65,536.  The tokenizer's file must lie at the same path on every machine.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = WordTokenizer(tokenizer_path, f"<u{id_bytes}"), np.array([end_id], f"<u{id_bytes}").tobytes()
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.slice(first, 200)
@@ -63,10 +64,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
                 rows: list[tuple] = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts), strict=True):
                     ids += end
-                    total = len(ids) // 4
+                    total = len(ids) // id_bytes
                     for start in range(0, total, capacity):
-                        piece = ids[4 * start : 4 * (start + capacity)]
-                        rows.append((doc_id, start, len(piece) // 4, total, piece))
+                        piece = ids[id_bytes * start : id_bytes * (start + capacity)]
+                        rows.append((doc_id, start, len(piece) // id_bytes, total, piece))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(
                         zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
