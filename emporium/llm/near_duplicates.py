@@ -15,6 +15,9 @@ from emporium.llm.hashing import mix, shingle_sets, slices
 from emporium.llm.native import release, save
 
 EMPTY = np.uint64(2**64 - 1)
+BLOCK_NODES = 400
+BLOCK_SHINGLES = 1_000_000
+COLUMNS = 4096
 
 
 def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
@@ -95,17 +98,87 @@ def _shingles(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sets, "id bigint, shingles array<bigint>")
 
 
-def _distances(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """Jaccard distance of the full shingle sets of each pair (a, b)."""
+def _alike(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are ``percent`` % alike."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = save(_shingles(documents.join(needed, "doc_id", "left_semi"), words), "shingles")
     one, other = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    distances = pairs.join(one, "a").join(other, "b").select("a", "b", (1 - common / union).alias("distance"))
-    distances = save(distances, "distances")
+    links = save(pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b"), "alike")
     release(sets)
-    return distances
+    return links
+
+
+def alike_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that it reaches over pairs that are ``percent`` % alike.
+
+    Counts the common elements of all pairs as products of 0/1 matrices, some
+    thousand elements at a time.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, item, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sets)), sizes), uses[item] > 1
+    item, owner = (np.cumsum(uses > 1) - 1)[item[shared]], owner[shared]
+    order = np.argsort(item, kind="stable")
+    item, owner = item[order], owner[order]
+    common = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(item[-1]) + 1 if len(item) else 0, COLUMNS):
+        here = slice(*np.searchsorted(item, [first, first + COLUMNS]))
+        held = np.zeros((len(sets), min(COLUMNS, int(item[-1]) + 1 - first)), np.float32)
+        held[owner[here], item[here] - first] = 1
+        common += held @ held.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    label = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        edge = np.array([i]) if label[i] < 0 else np.empty(0, int)
+        while len(edge):
+            label[edge] = i
+            edge = np.flatnonzero(linked[edge].any(axis=0) & (label < 0))
+    return label
+
+
+def _links_between_blocks(labelled: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between nodes that share a bucket but are in different components.
+
+    ``labelled`` has (bucket, node, n, home, component, main), ``main`` being the
+    bucket's largest component.  Nodes with the same home are dealt into blocks of
+    at most about BLOCK_NODES nodes and BLOCK_SHINGLES shingles; those in the main
+    component of all their buckets get blocks of their own, which need not meet
+    each other.  A task compares what two blocks have in common buckets and returns
+    no more links than it has nodes.
+    """
+    nodes = labelled.groupBy("node", "home").agg(F.first("n").alias("n"), F.max(F.col("component") != F.col("main")).alias("apart"))
+    groups = nodes.groupBy("home", "apart").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    dealt = nodes.join(groups, ["home", "apart"]).select(
+        "node", F.xxhash64("home", "apart", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    )
+    placed = save(labelled.select("bucket", "node", "component").join(dealt, "node"), "blocks")
+    around = placed.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    meetings = (
+        placed.join(around, "bucket")
+        .where("component <> low OR component <> high")
+        .select("node", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+        .distinct()
+    )
+    meetings = save(meetings, "meetings")
+    needed = meetings.select(F.col("node").alias("doc_id")).distinct()
+    sets = _shingles(documents.join(needed, "doc_id", "left_semi"), words).withColumnRenamed("id", "node")
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.select(["node", "shingles"]).combine_chunks()
+        sets = [s.values.to_numpy() for s in group["shingles"]]
+        node = group["node"].to_numpy()
+        first = alike_groups(sets, percent)
+        linked = first != np.arange(len(sets))
+        return pa.table({"a": node[linked], "b": node[first[linked]]})
+
+    return save(meetings.join(sets, "node").groupBy("one", "two").applyInArrow(compare, "a bigint, b bigint"), "alike")
 
 
 def near_duplicates(
@@ -116,11 +189,10 @@ def near_duplicates(
     Documents with equal sets are one node.  Nodes that share a band's key are
     candidates; with 40 bands of 6 coordinates a pair at 80 % is missed with a
     chance of 5 in a million.  A bucket is never expanded into all its pairs.
-    Each node is first compared with the smallest node of all its buckets, its
-    home.  Members that end up in another component than most of a bucket are then
-    compared with the homes of its other members.  Jaccard distance is a metric,
-    so the two distances to a home tell which pairs can't be alike; the rest are
-    compared directly.  So every candidate pair is connected, ruled out or checked.
+    Each node is first compared with the smallest node of its largest bucket, its
+    home.  Buckets whose members are connected by then are done.  In the others,
+    blocks of nodes are compared with each other, a pair of blocks per task.  So
+    every candidate pair is connected or checked.
 
     Returns (doc_id, n_shingles, component_id, kept): the smallest id that can be
     reached, and whether it is the document's own.  NULL, empty and blank texts
@@ -137,44 +209,19 @@ def near_duplicates(
     members = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
     members = save(members.join(buckets.where("size > 1"), "bucket"), "buckets")
-    reach = 1 - percent / 100 + 1e-9
-    homes = members.groupBy("node").agg(F.min("leader").alias("home"))
-    first = _distances(save(homes.where("node <> home").toDF("a", "b"), "pairs"), documents, words)
-    links = first.where(F.col("distance") <= reach).select("a", "b")
+    homes = save(members.groupBy("node").agg(F.max_by("leader", F.struct("size", -F.col("leader"))).alias("home")), "homes")
+    members = members.join(homes, "node")
+    links = _alike(homes.where("node <> home").toDF("a", "b"), documents, words, percent)
 
     # What is left: pairs of a bucket whose nodes are not connected yet.
-    labelled = (
-        members.select("bucket", "node", "n")
-        .join(connected_components(links), "node", "left")
-        .join(first.toDF("node", "home", "gap"), "node", "left")
-        .select("bucket", "node", "n", F.coalesce("component", "node").alias("component"),
-                F.coalesce("home", "node").alias("home"), F.coalesce("gap", F.lit(0.0)).alias("gap"))
-    )
+    labelled = members.select("bucket", "node", "n", "home").join(connected_components(links), "node", "left")
+    labelled = labelled.select("bucket", "node", "n", "home", F.coalesce("component", "node").alias("component"))
     parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed = parts.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("size", "component")).alias("main")
     ).where("parts > 1")
     labelled = save(labelled.join(mixed, "bucket"), "mixed-buckets")
-    outside = labelled.where("component <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component")
-    )
-    around = labelled.groupBy("bucket", "component", "home").agg(F.max("gap").alias("widest"))
-    probes = (
-        outside.join(around, "bucket").where("a_component <> component AND a <> home")
-        .groupBy("a", F.col("home").alias("b")).agg(F.max("widest").alias("widest"))
-    )
-    probes = save(probes, "probes")
-    to_home = probes.join(_distances(probes.select("a", "b"), documents, words), ["a", "b"])
-    to_home = to_home.where(F.col("distance") <= F.col("widest") + reach).select("a", F.col("b").alias("home"), "distance")
-    to_home = save(to_home.union(outside.select("a", "a", F.lit(0.0)).distinct()), "near-homes")
-    inside = labelled.select("bucket", "home", "gap", F.col("node").alias("b"), F.col("n").alias("b_n"), "component")
-    rest = outside.join(to_home, "a").join(inside, ["bucket", "home"]).where(
-        (F.col("a_component") != F.col("component"))
-        & (F.abs(F.col("distance") - F.col("gap")) <= reach)
-        & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    )
-    rest = save(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    second = _distances(rest, documents, words).where(F.col("distance") <= reach).select("a", "b")
+    second = _links_between_blocks(labelled, documents, words, percent)
     components = connected_components(links.union(second))
 
     grouped = nodes.join(components, "node", "left").select(

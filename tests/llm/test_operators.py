@@ -54,6 +54,38 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_alike_groups_match_all_pairs():
+    draw = np.random.default_rng(4)
+    base = np.arange(200, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[draw.random(200) < 0.89], draw.integers(300, 9000, 4, np.uint64)])) for _ in range(60)]
+    label = list(range(60))
+    for _ in range(60):
+        for a in range(60):
+            for b in range(a):
+                both = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                    label[a] = label[b] = min(label[a], label[b])
+    assert near_duplicates.alike_groups(sets, 80).tolist() == label and 1 < len(set(label)) < 60
+
+
+def test_blocks_meet_where_a_group_is_hardly_alike(spark, monkeypatch):
+    """Edited copies of one text, each pair close to the threshold, dealt into many small blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 7)
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = [[w if draw.random() < 0.965 else f"x{draw.random()}" for w in base] for _ in range(80)]
+    sets, label = [set(zip(t, t[1:])) for t in texts], list(range(80))
+    for _ in range(80):
+        for a in range(80):
+            for b in range(a):
+                both = len(sets[a] & sets[b])
+                if 100 * both >= 80 * len(sets[a] | sets[b]):
+                    label[a] = label[b] = min(label[a], label[b])
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame, words=2).collect()}
+    assert got == dict(enumerate(label)) and 1 < len(set(label)) < 80
+
+
 def test_sketches_estimate_similarity():
     a, b = np.arange(900, dtype=np.uint64), np.arange(100, 1000, dtype=np.uint64)
     one, other, none = near_duplicates.similarity_sketches([a, b, a[:0]], 400)
