@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from emporium.llm.native import save
 from emporium.llm.numbering import number_within
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -46,6 +47,13 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@cache
+def word_tokenizer(path: str, id_type: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which remembers its words from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return WordTokenizer(path, id_type)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2, id_bytes: int = 4) -> DataFrame:
     """Tokenise each document and cut it into pieces of at most ``capacity`` ids.
 
@@ -55,8 +63,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, end = WordTokenizer(tokenizer_path, f"<u{id_bytes}"), np.array([end_id], f"<u{id_bytes}").tobytes()
+        tokenizer, end = word_tokenizer(tokenizer_path, f"<u{id_bytes}"), np.array([end_id], f"<u{id_bytes}").tobytes()
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.slice(first, 200)
