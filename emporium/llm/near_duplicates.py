@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
@@ -100,7 +100,7 @@ def _shingles(documents: DataFrame, words: int) -> DataFrame:
 
 def _alike(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are ``percent`` % alike."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
     sets = save(_shingles(documents.join(needed, "doc_id", "left_semi"), words), "shingles")
     one, other = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -139,35 +139,45 @@ def alike_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def _links_between_blocks(labelled: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _links_between_blocks(labelled: DataFrame, homes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between nodes that share a bucket but are in different components.
 
-    ``labelled`` has (bucket, node, n, home, component, main), ``main`` being the
-    bucket's largest component.  Nodes with the same home are dealt into blocks of
+    ``labelled`` has (bucket, node, n, component, main), ``main`` being the bucket's
+    largest component.  Nodes whose homes have the same home are dealt into blocks of
     at most about BLOCK_NODES nodes and BLOCK_SHINGLES shingles; those in the main
     component of all their buckets get blocks of their own, which need not meet
-    each other.  A task compares what two blocks have in common buckets and returns
-    no more links than it has nodes.
+    each other.  All blocks of one such area meet, so its many common buckets are not
+    joined one by one; nodes of different areas meet where they share a bucket.  A
+    task compares the nodes of two blocks and returns no more links than it has nodes.
     """
-    nodes = labelled.groupBy("node", "home").agg(F.first("n").alias("n"), F.max(F.col("component") != F.col("main")).alias("apart"))
-    groups = nodes.groupBy("home", "apart").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    dealt = nodes.join(groups, ["home", "apart"]).select(
-        "node", F.xxhash64("home", "apart", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    nodes = labelled.groupBy("node").agg(
+        F.first("n").alias("n"), F.first("component").alias("component"),
+        F.max(F.col("component") != F.col("main")).alias("apart"),
     )
-    placed = save(labelled.select("bucket", "node", "component").join(dealt, "node"), "blocks")
-    around = placed.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+    nodes = nodes.join(homes, "node").join(homes.toDF("home", "area"), "home")
+    groups = nodes.groupBy("area", "apart").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
     )
-    meetings = (
-        placed.join(around, "bucket")
-        .where("component <> low OR component <> high")
-        .select("node", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-        .distinct()
+    dealt = nodes.join(groups, ["area", "apart"]).select(
+        "node", "component", "area", F.xxhash64("area", "apart", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
     )
+    dealt = save(dealt, "blocks")
+
+    def meet(placed: DataFrame, place: Column) -> DataFrame:
+        """Each node with the blocks that hold another component at the same place."""
+        placed = placed.withColumn("place", place)
+        others = placed.groupBy("place", F.col("block").alias("other"), F.col("area").alias("other_area")).agg(
+            F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        return placed.join(others, "place").where("component <> low OR component <> high")
+
+    inside = meet(dealt, F.col("area"))
+    across = meet(labelled.select("bucket", "node").join(dealt, "node"), F.col("bucket")).where("area <> other_area")
+    meetings = inside.union(across.select(inside.columns)).select(
+        "node", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    ).distinct()
     meetings = save(meetings, "meetings")
-    needed = meetings.select(F.col("node").alias("doc_id")).distinct()
+    needed = save(meetings.select(F.col("node").alias("doc_id")).distinct(), "needed")
     sets = _shingles(documents.join(needed, "doc_id", "left_semi"), words).withColumnRenamed("id", "node")
 
     def compare(group: pa.Table) -> pa.Table:
@@ -210,18 +220,17 @@ def near_duplicates(
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
     members = save(members.join(buckets.where("size > 1"), "bucket"), "buckets")
     homes = save(members.groupBy("node").agg(F.max_by("leader", F.struct("size", -F.col("leader"))).alias("home")), "homes")
-    members = members.join(homes, "node")
     links = _alike(homes.where("node <> home").toDF("a", "b"), documents, words, percent)
 
     # What is left: pairs of a bucket whose nodes are not connected yet.
-    labelled = members.select("bucket", "node", "n", "home").join(connected_components(links), "node", "left")
-    labelled = labelled.select("bucket", "node", "n", "home", F.coalesce("component", "node").alias("component"))
+    labelled = members.select("bucket", "node", "n").join(connected_components(links), "node", "left")
+    labelled = labelled.select("bucket", "node", "n", F.coalesce("component", "node").alias("component"))
     parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed = parts.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("size", "component")).alias("main")
     ).where("parts > 1")
     labelled = save(labelled.join(mixed, "bucket"), "mixed-buckets")
-    second = _links_between_blocks(labelled, documents, words, percent)
+    second = _links_between_blocks(labelled, homes, documents, words, percent)
     components = connected_components(links.union(second))
 
     grouped = nodes.join(components, "node", "left").select(
