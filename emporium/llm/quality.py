@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.lines import company, drop_lines, line_bitmaps, line_key, split_lines, two_least
+from emporium.llm.lines import drop_lines, line_bitmaps, line_key, split_lines
 from emporium.llm.native import let, save, split_words, strip_white, text_key
 
 SYMBOLS = "[#*$%&|<>]"
@@ -56,40 +56,33 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFrame:
-    """Lines that too many unrelated documents of one host (``source``) hold.
+    """Lines that too many documents of one host (``source``) hold.
 
     A normalised line is above the limit when more than ``max_documents``
-    different documents of the host hold it and these are no copies of one
-    another: at least half of the distinct texts with it differ in the company
-    they put it in, so a large group of copies never condemns itself.
+    different texts of the host hold it, whatever else these have in common:
+    a site's template counts in full however much of a document it is.  Exact
+    copies of one text count once.
 
     Returns (doc_id, text_hash, position, n_words), one row per such line.
     Documents without a source form one host.
     """
     host = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    keyed = documents.select(
-        "doc_id",
-        text_key("text").alias("text_hash"),
-        host.alias("host"),
-        F.transform(split_lines(F.col("text")), lambda line: F.struct(
-            F.xxhash64(line_key(line)).alias("line"), F.size(split_words(line)).alias("n_words"))).alias("lines"),
-    ).select(
-        "*", two_least(F.filter("lines", lambda x: x["n_words"] > 0)["line"]).alias("least")
-    )
     rows = save(
-        keyed.select("doc_id", "text_hash", "host", "least", F.posexplode("lines").alias("position", "at"))
+        documents.select(
+            "doc_id",
+            text_key("text").alias("text_hash"),
+            host.alias("host"),
+            F.posexplode(F.transform(split_lines(F.col("text")), lambda line: F.struct(
+                F.xxhash64(line_key(line)).alias("line"), F.size(split_words(line)).alias("n_words")))).alias("position", "at"),
+        )
         .where("at.n_words > 0")
-        .select(
-            "doc_id", "text_hash", "position", "at.n_words", F.xxhash64("host", "at.line").alias("line"),
-            company(F.col("least"), F.col("at.line")).alias("company"),
-        ),
+        .select("doc_id", "text_hash", "position", "at.n_words", F.xxhash64("host", "at.line").alias("line")),
         "host-lines",
     )
     above = save(
-        rows.select("line", "company", "text_hash").distinct()
-        .groupBy("line", "company").agg(F.count(F.lit(1)).alias("texts"))
-        .groupBy("line").agg(F.count(F.lit(1)).alias("kinds"), F.sum("texts").alias("texts"))
-        .where((F.col("kinds") > max_documents) & (2 * F.col("kinds") >= F.col("texts")))
+        rows.select("line", "text_hash").distinct()
+        .groupBy("line").agg(F.count(F.lit(1)).alias("texts"))
+        .where(F.col("texts") > max_documents)
         .select("line"),
         "boilerplate",
     )

@@ -169,6 +169,23 @@ def test_quality_measures(documents):
     assert quality.apply_quality_rules(documents).columns == documents.columns
 
 
+@pytest.mark.parametrize("template_lines", [5, 20, 60])
+def test_template_of_a_host_is_boilerplate(spark, template_lines):
+    """However long the template is; copies of one text and another host's few pages are none."""
+    draw = random.Random(6)
+
+    def text(n):
+        return "\n".join(" ".join(f"w{draw.randrange(10**6)}" for _ in range(12)) for _ in range(n))
+
+    template, copied = text(template_lines), text(8)
+    texts = [(f"{template}\n{text(1)}", "site") for _ in range(30)] + [(copied, "site")] * 30
+    texts += [(f"{template}\n{text(1)}", "other") for _ in range(20)]
+    frame = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in quality.judge_documents(frame, quality.boilerplate_lines(frame)).collect()}
+    assert [got[i].n_removed_words for i in range(80)] == [12 * template_lines] * 30 + [0] * 50
+    assert [got[i].kept for i in range(80)] == [False] * 30 + [True] * 50
+
+
 def test_benchmark_words(spark, documents, rows):
     benchmark = spark.createDataFrame([(1, " ".join(rows[5][1].split()[40:55])), (2, "ONE"), (3, None)], "item_id int, text string")
     got = {r.doc_id: r for r in decontamination.find_benchmark_words(documents, benchmark).collect()}
