@@ -17,12 +17,13 @@ from emporium.session import checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality.apply_quality_rules(docs)
+    """Near-copies count as one document here and in the next stage; the third keeps one of each group."""
+    return quality.apply_quality_rules(docs, copies=near_duplicates.near_duplicates(docs, words=5, percent=80))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Copies keep their lines here; the next stage keeps one of each group."""
-    return lines.remove_shared_lines(docs, min_documents=10, spare_copies=True).select(*docs.columns)
+    copies = near_duplicates.near_duplicates(docs, words=5, percent=80)
+    return lines.remove_shared_lines(docs, min_documents=10, copies=copies).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,23 +20,24 @@ def line_key(line: Column) -> Column:
     return ascii_lower(strip_white(line))
 
 
-def two_least(hashes: Column) -> Column:
-    """The two smallest distinct hashes of a document's lines."""
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, 2)
+def held_by_groups(holders: DataFrame, copies: DataFrame, least: int) -> DataFrame:
+    """Lines that documents of at least ``least`` groups of near-copies hold.
 
-
-def company(least: Column, line: Column) -> Column:
-    """The smallest hash among the other lines of a document.
-
-    Copies, also edited ones, mostly share it; unrelated documents do not.  So
-    counting its values tells a line that many documents add to their own text
-    from one that was copied together with the rest.
+    ``holders`` has (line, doc_id, text_hash), ``copies`` (doc_id, component_id).
+    A document that is in no group counts by its text.  Returns (line).
     """
-    return F.when(F.get(least, F.lit(0)) == line, F.get(least, F.lit(1))).otherwise(F.get(least, F.lit(0)))
+    groups = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("group"))
+    return (
+        holders.join(groups, F.col("doc_id") == F.col("_id"), "left")
+        .select("line", F.coalesce("group", "text_hash").alias("group")).distinct()
+        .groupBy("line").agg(F.count(F.lit(1)).alias("groups"))
+        .where(F.col("groups") >= least)
+        .select("line")
+    )
 
 
 def dropped_line_bitmaps(
-    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, spare_copies: bool = False
+    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, copies: DataFrame | None = None
 ) -> DataFrame:
     """Which lines of each document are repeated ones, as a compressed bitmap.
 
@@ -52,26 +53,18 @@ def dropped_line_bitmaps(
     keyed = F.transform(split_lines(F.col("text")), lambda line: F.struct(
         F.xxhash64(line_key(line)).alias("hash"), (F.length(line_key(line)) >= min_chars).alias("counts")))
     hashed = documents.select(F.col("doc_id"), text_key("text").alias("text_hash"), keyed.alias("lines"))
-    lines = hashed.select(
-        "doc_id", "text_hash",
-        *([two_least(F.filter("lines", lambda x: x["counts"])["hash"]).alias("least")] if spare_copies else []),
-        F.posexplode("lines").alias("position", "line"),
-    ).where("line.counts").select(
-        F.col("line.hash").alias("line_hash"), "doc_id", "text_hash", "position",
-        *([company(F.col("least"), F.col("line.hash")).alias("company")] if spare_copies else []),
-    )
+    lines = hashed.select("doc_id", "text_hash", F.posexplode("lines").alias("position", "line")).where(
+        "line.counts"
+    ).select(F.col("line.hash").alias("line_hash"), "doc_id", "text_hash", "position")
     order = ["line_hash", "doc_id", "text_hash", "position"]
     sorted_lines = save(lines.repartitionByRange(*order[:3]).sortWithinPartitions(*order), "lines")
-    if spare_copies:
-        first = sorted_lines.groupBy(*order[:3]).agg(F.first("company").alias("company"))
-        kinds = first.groupBy("line_hash", "company").agg(F.count(F.lit(1)).alias("n"))
-        counts = kinds.groupBy("line_hash").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
-        counts = counts.where((F.col("kinds") >= min_documents) & (2 * F.col("kinds") >= F.col("n")))
-    else:
-        first = sorted_lines.groupBy(*order[:3]).agg(F.min("position").alias("position"))
-        counts = first.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
-    repeated = sorted_lines.join(save(counts.select("line_hash"), "common-lines"), "line_hash")
-    return line_bitmaps(repeated)
+    first = sorted_lines.groupBy(*order[:3]).agg(F.min("position").alias("position"))
+    counts = first.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
+    common = save(counts.select("line_hash"), "common-lines")
+    if copies is not None:
+        holders = sorted_lines.join(common, "line_hash").select(F.col("line_hash").alias("line"), "doc_id", "text_hash")
+        common = save(held_by_groups(holders, copies, min_documents).toDF("line_hash"), "common-lines")
+    return line_bitmaps(sorted_lines.join(common, "line_hash"))
 
 
 def line_bitmaps(dropped: DataFrame) -> DataFrame:
@@ -85,7 +78,7 @@ def line_bitmaps(dropped: DataFrame) -> DataFrame:
 
 
 def remove_shared_lines(
-    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, spare_copies: bool = False
+    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, copies: DataFrame | None = None
 ) -> DataFrame:
     """Drop every line whose key at least ``min_documents`` documents hold.
 
@@ -96,10 +89,11 @@ def remove_shared_lines(
     repeats of a row count as one document; rows without an id are told apart
     by their text.  An empty table gives an empty table.
 
-    With ``spare_copies`` a line only counts where unrelated documents hold it:
-    groups of near-copies keep their text, for a later step that keeps one of them.
+    With ``copies``, the groups that ``near_duplicates`` finds, each group counts
+    as one document.  So lines that only near-copies share stay, for a later step
+    that keeps one of them.
     """
-    return drop_lines(documents, dropped_line_bitmaps(documents, min_documents, min_chars, spare_copies))
+    return drop_lines(documents, dropped_line_bitmaps(documents, min_documents, min_chars, copies))
 
 
 def drop_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.lines import drop_lines, line_bitmaps, line_key, split_lines
+from emporium.llm.lines import drop_lines, held_by_groups, line_bitmaps, line_key, split_lines
 from emporium.llm.native import let, save, split_words, strip_white, text_key
 
 SYMBOLS = "[#*$%&|<>]"
@@ -55,13 +55,15 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, max_documents: int = 20, copies: DataFrame | None = None) -> DataFrame:
     """Lines that too many documents of one host (``source``) hold.
 
     A normalised line is above the limit when more than ``max_documents``
     different texts of the host hold it, whatever else these have in common:
     a site's template counts in full however much of a document it is.  Exact
-    copies of one text count once.
+    copies of one text count once.  With ``copies``, the groups that
+    ``near_duplicates`` finds, each group counts once, so that a text with many
+    edited copies is not lost before a later step keeps one of them.
 
     Returns (doc_id, text_hash, position, n_words), one row per such line.
     Documents without a source form one host.
@@ -86,6 +88,8 @@ def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFram
         .select("line"),
         "boilerplate",
     )
+    if copies is not None:
+        above = save(held_by_groups(rows.join(above, "line"), copies, max_documents + 1), "boilerplate")
     return rows.join(above, "line").select("doc_id", "text_hash", "position", "n_words")
 
 
@@ -109,12 +113,15 @@ def judge_documents(documents: DataFrame, boilerplate: DataFrame, max_removed_pe
     )
 
 
-def apply_quality_rules(documents: DataFrame, max_documents: int = 20, max_removed_percent: int = 80) -> DataFrame:
+def apply_quality_rules(
+    documents: DataFrame, max_documents: int = 20, max_removed_percent: int = 80, copies: DataFrame | None = None
+) -> DataFrame:
     """Keep good documents, without their boilerplate lines.
 
-    Keeps the columns of ``documents``; a repeated row stays repeated.
+    Keeps the columns of ``documents``; a repeated row stays repeated.  For
+    ``copies`` see boilerplate_lines.
     """
-    boilerplate = save(boilerplate_lines(documents, max_documents), "boilerplate-places")
+    boilerplate = save(boilerplate_lines(documents, max_documents, copies), "boilerplate-places")
     verdicts = judge_documents(documents, boilerplate, max_removed_percent).where("kept").select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")
     ).distinct()

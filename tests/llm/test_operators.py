@@ -202,6 +202,24 @@ def test_shared_lines_go_everywhere(documents, rows):
         assert (got[i].text or "") == "\n".join(kept) and got[i].n_lines == (text or "").count("\n") + 1
 
 
+def test_near_copies_count_once_for_shared_lines(spark):
+    """A passage of several lines in unrelated documents goes, the lines of edited copies stay."""
+    draw = random.Random(9)
+
+    def text(n):
+        return "\n".join(" ".join(f"w{draw.randrange(10**6)}" for _ in range(12)) for _ in range(n))
+
+    passage, copied = text(4), text(20)
+    own = [text(8) for _ in range(12)]
+    texts = [f"{t}\n{passage}" for t in own] + [f"{copied}\nedit {i}" for i in range(30)]
+    frame = spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    copies = near_duplicates.near_duplicates(frame)
+    got = {r.doc_id: r.text for r in lines.remove_shared_lines(frame, min_documents=10, copies=copies).collect()}
+    assert got == dict(enumerate(own + texts[12:]))
+    kept = {r.doc_id: r.text for r in quality.apply_quality_rules(frame, copies=copies).collect()}
+    assert kept == dict(enumerate(texts))
+
+
 def test_empty_table(documents):
     none = documents.limit(0)
     for frame in (
