@@ -90,12 +90,13 @@ class Record(NamedTuple):
     size: int
     headers: dict[str, str]
     payload: bytes
+    proven: bool  # by its own digest
 
 
-def _digest_fits(claim: str, payload: bytes) -> bool:
+def _digest_fits(claim: str, payload: bytes) -> bool | None:
     name, _, value = claim.partition(":")
     if name.lower() not in hashlib.algorithms_guaranteed or name.lower().startswith("shake"):
-        return True  # an algorithm that can't be checked here
+        return None  # an algorithm that can't be checked here
     found = hashlib.new(name.lower(), payload)
     return value.lower() == found.hexdigest() or value.upper() == base64.b32encode(found.digest()).decode()
 
@@ -117,13 +118,16 @@ def parse_record(data: bytes, at: int = 0) -> Record | None:
     if headers.get("content-type", "").startswith("application/http"):
         payload = payload.partition(END)[2]
     claim = headers.get("warc-payload-digest", "")
-    if claim and headers.get("warc-type") != "revisit" and not _digest_fits(claim, payload):
-        return None
-    return Record(end + len(END) - at, headers, payload)
+    fits = _digest_fits(claim, payload) if claim and headers.get("warc-type") != "revisit" else None
+    return None if fits is False else Record(end + len(END) - at, headers, payload, bool(fits))
+
 
+def _unzip(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """Size, content and damage of the gzip member at a position.
 
-def _unzip(data: bytes, at: int) -> tuple[int, bytes] | None:
-    """Size and content of the gzip member at a position, if it is whole."""
+    A member that is "cut" or "broken" gives all that can be unpacked, and the
+    size of what was read for it.
+    """
     reader, parts, place = zlib.decompressobj(31), [], at
     view = memoryview(data)
     try:
@@ -131,31 +135,74 @@ def _unzip(data: bytes, at: int) -> tuple[int, bytes] | None:
             parts.append(reader.decompress(view[place : place + 65536]))
             place += 65536
     except zlib.error:
-        return None
-    return (min(place, len(data)) - len(reader.unused_data) - at, b"".join(parts)) if reader.eof else None
+        # The failed call returned nothing: read its bytes again one by one.
+        reader = zlib.decompressobj(31)
+        for first in range(at, place, 65536):
+            reader.decompress(view[first : first + 65536])
+        try:
+            while place < len(data):
+                parts.append(reader.decompress(view[place : place + 1]))
+                place += 1
+        except zlib.error:
+            pass
+        return place - at, b"".join(parts), "broken"
+    size = min(place, len(data)) - len(reader.unused_data) - at
+    return size, b"".join(parts), None if reader.eof else "cut"
+
+
+def _unpacked_records(content: bytes) -> Iterator[tuple[int, Record | None]]:
+    """(length, record) for a member's content; record is None for bytes that hold none."""
+    at, bad = 0, None
+    while at < len(content):
+        if record := parse_record(content, at):
+            if bad is not None:
+                yield at - bad, None
+                bad = None
+            yield record.size, record
+            at += record.size
+        elif bad is None and content[at] in b"\r\n\0":
+            at += 1
+        else:
+            bad = at if bad is None else bad
+            following = content.find(VERSION, at + 1)
+            at = following if following >= 0 else len(content)
+    if bad is not None:
+        yield len(content) - bad, None
+
+
+def _member_records(data: bytes, at: int) -> tuple[int, list[tuple[int, Record | None]]]:
+    """Size of the gzip member at a position and what it holds; nothing if no record is left.
+
+    Where a checksum fails but no bad bytes are found, the damage is in a record
+    without a digest of its own, so such records count as bad.
+    """
+    size, content, damage = _unzip(data, at)
+    found = list(_unpacked_records(content))
+    if damage == "broken" and all(record for _, record in found):
+        found = [(length, record if record.proven else None) for length, record in found]
+    if damage:  # what was read may reach into the next member
+        following = data.find(MEMBER, at + 1, at + size)
+        size = following - at if following >= 0 else size
+    return size, found if any(record for _, record in found) else []
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | None]]:
     """(start, length, record) for all that can be read; record is None for a gap.
 
     Where a check fails, the search goes on at the next gzip member or version
-    line that holds a valid record; all bytes in between are one gap.
+    line that holds a valid record; all bytes in between are one gap.  The same
+    search runs inside a gzip member, also in what is left of a damaged one.  Its
+    records have the member's start and length, and a gap between them has the
+    member's start and the number of bad bytes, unpacked.
     """
     at, bad = 0, None
     while at < len(data):
-        found: list[Record] = []
+        found: list[tuple[int, Record | None]] = []
         size = 0
         if data.startswith(MEMBER, at):
-            if member := _unzip(data, at):
-                size, content = member
-                place = 0
-                while record := parse_record(content, place):
-                    found.append(record)
-                    place += record.size
-                if place != len(content):
-                    found = []
+            size, found = _member_records(data, at)
         elif record := parse_record(data, at):
-            found, size = [record], record.size
+            found, size = [(record.size, record)], record.size
         elif bad is None and data[at] in b"\r\n\0":
             at += 1
             continue
@@ -163,8 +210,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, Record | None]]:
             if bad is not None:
                 yield bad, at - bad, None
                 bad = None
-            for record in found:
-                yield at, size, record
+            for length, record in found:
+                yield at, size if record else length, record
             at += size
         else:
             bad = at if bad is None else bad

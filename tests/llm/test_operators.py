@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import zlib
@@ -112,6 +113,32 @@ def test_warc_round_trip_and_salvage(spark, scratch_dir):
     assert sum(length for _, length, _ in found) == 4 + sum(map(len, records))
 
 
+def test_salvage_inside_one_gzip_member():
+    """Records are invented and damaged for the test."""
+    draw = random.Random(5)
+    pages = [f"page {i} " + "".join(draw.choices("abcdefgh", k=60_000)) for i in range(6)]
+    records = [warc._record(i, "u", p, None, hashlib.sha256(p.encode()).hexdigest(), "d") for i, p in enumerate(pages)]
+
+    def found(data):
+        return [r and r.payload[:6].decode() for _, _, r in warc.salvage(data)]
+
+    damaged = [*records[:2], records[2].replace(b"page 2", b"pXge 2"), *records[3:]]
+    whole = ["page 0", "page 1", None, "page 3", "page 4", "page 5"]
+    assert found(gzip.compress(b"".join(damaged))) == whole
+    gap = next(x for x in warc.salvage(gzip.compress(b"".join(damaged))) if x[2] is None)
+    assert gap[:2] == (0, len(records[2]))
+    packed = gzip.compress(b"".join(records))
+    assert found(packed[: len(packed) * 3 // 4]) == ["page 0", "page 1", "page 2", "page 3", None]
+    wrong_sum = packed[:-8] + bytes(4) + packed[-4:]
+    every = [f"page {i}" for i in range(6)]
+    assert found(wrong_sum + packed) == [*every, None, *every]  # the gap is the end of the first member
+    middle = len(packed) * 3 // 5  # in page 3
+    broken = packed[:middle] + b"\xff" * 300 + packed[middle + 300 :]
+    assert found(broken + packed)[:3] == ["page 0", "page 1", "page 2"] and found(broken + packed)[-6:] == every
+    bare = gzip.compress(records[0].replace(b"WARC-Payload-Digest", b"X-Other"))
+    assert found(bare) == ["page 0"] and found(bare[:-8] + bytes(4) + bare[-4:]) == [None]
+
+
 def test_shards_are_even_and_gapless(documents, rows):
     got = sharding.shuffle_into_shards(documents, shards=4, seed=5).collect()
     by = {s: sorted(r.slot for r in got if r.shard == s) for s in range(4)}
