@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -17,6 +18,14 @@ from emporium.llm.native import save
 from emporium.llm.numbering import number_within
 
 CACHED_WORDS = 1_000_000
+#: White space to Python's str.split, but not to tokenizers.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
+
+
+def split_text(text: str) -> list[str]:
+    """The runs between what a tokenizer takes as white space."""
+    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
 
 
 class WordTokenizer:
@@ -35,7 +44,7 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = [split_text(text) for text in texts]
         new = list({word for words in split for word in words if word not in self.known})
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()

@@ -159,6 +159,19 @@ def test_packing_places_every_piece_once(spark):
     assert max(filled.values()) <= 64 and sum(lengths) >= 0.97 * 64 * len(filled)
 
 
+def test_words_keep_separator_characters(scratch_dir):
+    """Ids of a text are those that the tokenizer gives to it as a whole."""
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+    spaces = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2003\u2028\u2029\u202f\u205f\u3000"
+    texts = [f"ab{c}cd" for c in f"{spaces}\x1c\x1d\x1e\x1f"] + ["a\x1c b", "\x1f", ""]
+    tokenizer = Tokenizer(models.BPE({c: i for i, c in enumerate("abcd\x1c\x1d\x1e\x1f")}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\s+"), "removed")
+    tokenizer.save(f"{scratch_dir}/letters.json")
+    got = packing.WordTokenizer(f"{scratch_dir}/letters.json", "<u2").encode(texts)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [tokenizer.encode(t).ids for t in texts]
+
+
 def test_language_model_counts_and_gain(documents, rows):
     got = {r.doc_id: r for r in language_model.score_documents(documents, documents["doc_id"] % 3 != 0).collect()}
     tokens = {i: [*(text or "").encode().lower().split(), 0] for i, text, *_ in rows}
