@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, language_model, lines, near_duplicates, packing, quality, repeats, sharding, toxicity, warc
+from emporium.llm import (
+    decontamination, language_model, lines, manifest, near_duplicates, packing, quality, repeats, sharding, toxicity,
+    urls, warc, whitening,
+)
 from emporium.session import checkpoint_dir
 
 
@@ -118,3 +121,45 @@ def toxic_documents(spark: SparkSession, source: str) -> DataFrame:
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     model = toxicity.fit_toxicity(*toxicity.labelled_sample(documents, read(spark, source, "labels").where(part != 2)))
     return toxicity.score_toxicity(documents, model).select("doc_id", (part == 2).alias("held_out"), "score", "predicted")
+
+
+URL_RULES = [
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Per embedding and component: its coordinate on the 32 leading components, scaled to variance 1.
+
+    ``deviation`` is null where the exact value is beyond 64 bits.
+    """
+    found = whitening.whiten(read(spark, source, "embeddings"), components=32)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def judged_urls(spark: SparkSession, source: str) -> DataFrame:
+    """Per page: whether its URL is allowed, by rule or by how it reads."""
+    return urls.judge_urls(read(spark, source, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "score"
+    )
+
+
+def document_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: its place in the hash tree of all, checked on a copy whose line feeds are lost in every other text."""
+    documents = read(spark, source, "documents")
+
+    def digest(text: Column) -> Column:
+        return manifest.row_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text])
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(altered, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    built = manifest.build_manifest(documents, "source", "doc_id", digest(F.col("text")), copy=digest(text))
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
+    return built.withColumn("folded_root", manifest.fold(F.col("copy"), F.col("path"))).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
