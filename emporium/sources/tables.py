@@ -22,6 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Table property that names the folder of a merge in progress.
+MERGE = "emporium.merge"
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -61,7 +64,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        """Scan a stored table by name."""
+        """Scan a stored table by name, after completing a merge that was stopped."""
+        pending = self._pending_merge(table)
+        if pending:
+            self._switch_partitions(table, pending)
         return self.spark.table(self.qualified(table))
 
     # -- writes ----------------------------------------------------------------
@@ -186,9 +192,11 @@ class Warehouse:
         On a partitioned table only the touched partitions are rewritten: those
         the batch rows fall in and those holding rows the batch replaces (so a
         row whose partition value changes moves partition).  Their new contents
-        are written once to a new folder and the catalog partitions are pointed
-        at it one by one; a partition left empty is dropped from the catalog.
-        Other partitions are not read or written.
+        are written once to a new folder.  One catalog statement then drops all
+        touched partitions and one adds those that still hold rows, however
+        many there are.  The table names the folder before, so a merge stopped
+        between the two is completed by the next ``read`` or ``upsert``.  Other
+        partitions are not read or written.
         """
         keys = list(key)
         parts = list(partition_by)
@@ -206,28 +214,44 @@ class Warehouse:
             self.publish({table: kept.unionByName(batch)})
             return self.read(table)
         replaced = target.join(batch_keys, on=keys, how="left_semi").select(*parts)
-        touched = [tuple(r) for r in replaced.unionByName(batch.select(*parts)).distinct().collect()]
+        touched = replaced.unionByName(batch.select(*parts)).distinct().collect()
         if not touched:
             return self.read(table)
-        kept = target.where(_any_partition(parts, touched)).join(batch_keys, on=keys, how="left_anti")
+        values = [tuple(r) for r in touched]
+        kept = target.where(_any_partition(parts, values)).join(batch_keys, on=keys, how="left_anti")
         path = self.location(table, new_run_id())
-        self._write(kept.unionByName(batch), path, parts)
-        files = self.spark.read.schema(target.schema).parquet(path).select(*parts, F.col("_metadata.file_path").alias("f"))
-        folders = {}
-        for r in files.groupBy(*parts).agg(F.min("f").alias("f")).collect():
-            # File paths come URL-encoded; the folder name itself is Spark's escaped form.
-            folders[tuple(r[c] for c in parts)] = unquote(r["f"].rsplit("/", 1)[0])
+        self._write(kept.unionByName(batch), f"{path}/rows", parts)
+        schema = StructType([target.schema[c] for c in parts])
+        self.spark.createDataFrame(touched, schema).write.parquet(f"{path}/touched")
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{MERGE}' = '{path}')")
+        self._switch_partitions(table, path)
+        return self.read(table)
+
+    def _pending_merge(self, table: str) -> str | None:
+        """The folder of a merge whose partitions the catalog may not show yet."""
+        for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect():
+            if row["key"] == MERGE and row["value"]:
+                return row["value"]
+        return None
+
+    def _switch_partitions(self, table: str, path: str) -> None:
+        """Point all partitions that a merge has rewritten at its folder; may be repeated."""
         name = self.qualified(table)
-        for values in touched:
-            spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(parts, values))
-            if values in folders:
-                where = folders[values].replace("'", "''")
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{where}'")
-                self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{where}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        schema = self.spark.table(name).schema
+        touched = self.spark.read.parquet(f"{path}/touched")
+        parts = touched.columns
+        rows = self.spark.read.schema(schema).parquet(f"{path}/rows").select(*parts, F.col("_metadata.file_path").alias("f"))
+        specs = {tuple(r): _partition_spec(parts, tuple(r)) for r in touched.collect()}
+        added = []
+        for r in rows.groupBy(*parts).agg(F.min("f").alias("f")).collect():
+            # File paths come URL-encoded; the folder name itself is Spark's escaped form.
+            folder = unquote(r["f"].rsplit("/", 1)[0]).replace("'", "\\'")
+            added.append(f"{specs[tuple(r)[:-1]]} LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs.values())}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{MERGE}')")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        return self.read(table)
 
 
 def _columns(schema: StructType) -> str:
@@ -250,6 +274,10 @@ def _any_partition(parts: list[str], values: list[tuple]) -> Column:
     return cond
 
 
+def _partition_spec(parts: list[str], values: tuple) -> str:
+    return f"PARTITION ({', '.join(f'`{c}` = {_sql_literal(v)}' for c, v in zip(parts, values))})"
+
+
 def _sql_literal(value) -> str:
     """A partition value written as a SQL literal for a partition spec."""
     if value is None:

@@ -39,5 +39,5 @@ def test_path_levels_are_split_and_trimmed(spark, paths):
     got = {r.i: r.p for r in df.select("i", category_path("t").alias("p")).collect()}
     for i, levels in enumerate(paths):
         first = " >> ".join(levels)
-        want = [part.strip(" ") for part in first.split(">>")]
+        want = [part.strip(" \t\n\x0b\x0c\r") for part in first.split(">>")]
         assert got[i] == want, first

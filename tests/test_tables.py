@@ -110,3 +110,42 @@ def test_written_csv_keeps_spaces_at_the_ends(spark, scratch_dir):
     write_csv(spark.createDataFrame(rows, "x string, y string"), f"{scratch_dir}/spaces")
     back = read_string_csv(spark, f"{scratch_dir}/spaces")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_merge_needs_as_many_catalog_statements_for_many_partitions(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, "many_parts", scratch_dir)
+    kind = "k int, p string, v int"
+    wh.upsert("t", spark.createDataFrame([(i, f"p{i % 40}", 0) for i in range(80)], kind), ["k"], ["p"])
+    counts = []
+    for size in (1, 40):
+        statements = []
+        plain = type(spark).sql
+        monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or plain(self, text, *a, **k))
+        batch = spark.createDataFrame([(i, f"p{i}", size) for i in range(size)], kind)
+        got = {r.k: r.v for r in wh.upsert("t", batch, ["k"], ["p"]).collect()}
+        monkeypatch.undo()
+        assert got == {i: size if i < size else 0 for i in range(80)}
+        counts.append(len(statements))
+    assert counts[0] == counts[1]
+
+
+@pytest.mark.parametrize("stop_at", ["DROP", "ADD", "UNSET"])
+def test_stopped_merge_is_completed_later(spark, scratch_dir, monkeypatch, stop_at):
+    """The batch empties one partition, moves a row and adds a partition; the stop is made for the test."""
+    wh = Warehouse(spark, f"stopped_{stop_at.lower()}", scratch_dir)
+    kind = "k string, p string, v int"
+    wh.upsert("t", spark.createDataFrame([("a", "x", 1), ("b", "y", 2), ("c", "y", 3), ("d", None, 4)], kind), ["k"], ["p"])
+    plain = type(spark).sql
+
+    def stopping(self, text, *args, **kwargs):
+        if f" {stop_at} " in text:
+            raise KeyboardInterrupt
+        return plain(self, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        wh.upsert("t", spark.createDataFrame([("a", "y", 10), ("e", "z", 5)], kind), ["k"], ["p"])
+    monkeypatch.undo()
+    got = Warehouse(spark, wh.database, scratch_dir).read("t").select("k", "p", "v").collect()
+    want = [("a", "y", 10), ("b", "y", 2), ("c", "y", 3), ("d", None, 4), ("e", "z", 5)]
+    assert sorted(tuple(r) for r in got) == want
