@@ -27,6 +27,16 @@ def money_sum(col: str | Column) -> Column:
     return F.sum(_c(col).cast(MONEY))
 
 
+def precise_sum(col: str | Column) -> Column:
+    """Exact sum aggregate of amounts with up to ten decimal places, not yet rounded."""
+    return F.sum(_c(col).cast("decimal(28,10)"))
+
+
+def to_money(total: Column) -> Column:
+    """An exact total rounded half up to cents, once; no amounts give 0."""
+    return F.coalesce(F.round(total, 2), F.lit(0)).cast(MONEY)
+
+
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` places, as double.
 

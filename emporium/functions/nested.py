@@ -25,9 +25,19 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _whole_value(text: Column, kind: str, empty: str) -> Column:
+    """Read JSON text of type ``kind``; text that holds anything beside one value gives NULL.
+
+    A parser stops after the first value it finds.  So the text is read as the
+    first of two elements of an array, which fails unless it is one whole value.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{empty}]")), f"array<{kind}>")
+    return F.when(F.size(pair) == 2, F.get(pair, 0))
+
+
 def json_string_array(col: str | Column) -> Column:
     """JSON array text -> array of strings; NULL or malformed text -> NULL."""
-    return F.from_json(_c(col), STRING_ARRAY)
+    return _whole_value(_c(col), STRING_ARRAY, "[]")
 
 
 def category_path(tree: str | Column, *, separator: str = ">>", trim: bool = True) -> Column:
@@ -56,7 +66,7 @@ def specification_member(text: str | Column) -> Column:
     The rewrite also touches ``=>`` inside values, as the feed's own reader does.
     """
     rewritten = F.replace(_c(text), F.lit("=>"), F.lit(":"))
-    return F.get_json_object(rewritten, "$.product_specification")
+    return _whole_value(rewritten, "struct<product_specification:string>", "{}")["product_specification"]
 
 
 def specification_pairs(text: str | Column, *, lone_object: bool = True) -> Column:

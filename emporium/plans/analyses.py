@@ -85,6 +85,13 @@ def orders_by_month_city(orders: DataFrame, customers: DataFrame, geolocations:
     return count_by(rows, keys, "total_orders")
 
 
+def cities_with_most_orders(orders: DataFrame, customers: DataFrame, geolocations: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` cities of the customers' zip points with the most orders; accents don't tell cities apart."""
+    city = fold_accents("geolocation_city").alias("geolocation_city")
+    counts = count_by(geo_orders(orders, customers, geolocations), [city], "total_orders")
+    return top_k(counts, "total_orders", k, highest=True, tie_key="geolocation_city")
+
+
 def orders_by_weekday_time_of_day(orders: DataFrame) -> DataFrame:
     """Orders per purchase weekday and time-of-day bucket."""
     keys = [

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from emporium.functions import temporal as T
 from emporium.operators.geo import locate, zip_points, zip_text_to_int
 from emporium.operators.keys import RankedValues, attach_rank, attach_ranks, dense_rank_values
+from emporium.session import checkpoint_dir
 
 ORDER_ROLES = (
     "order_purchase_timestamp",
@@ -260,11 +261,18 @@ class MarketplaceStar:
             "customer_id",
             "order_status_id",
             *[f"{r}_id" for r in ORDER_ROLES],
+            "order_status",
+            *ORDER_ROLES,
         )
 
+    def save_keyed_orders(self) -> None:
+        """Save the keyed orders once, for a load that builds several facts and reports from them."""
+        checkpoint_dir(self.orders.sparkSession)
+        self.keyed_orders = self.known_orders = self.keyed_orders.checkpoint(eager=True)
+
     def fact_orders(self) -> DataFrame:
         items = self.items.where(F.col("shipping_limit_date").isNotNull())
-        joined = items.join(self.keyed_orders, on="order_id", how="inner")
+        joined = items.join(self.keyed_orders.drop(*ORDER_ROLES), on="order_id", how="inner")
         keyed = attach_instant_ids(joined, ITEM_ROLES, self.instant_ranks)
         return keyed.select(
             "order_id",

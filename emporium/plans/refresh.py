@@ -37,6 +37,9 @@ MARKETPLACE_TABLES = (
     "order_payment_channel_report",
 )
 
+# Tables built from the orders with their keys.
+ORDER_TABLES = MARKETPLACE_TABLES[5:]
+
 CATALOG_TABLES = (
     "dim_main_category",
     "dim_category",
@@ -91,14 +94,19 @@ def marketplace_tables(raw: RawTables, names: Iterable[str] | None = None) -> di
         "fact_orders": star.fact_orders,
         "fact_payments": star.fact_payments,
         "fact_reviews": star.fact_reviews,
-        "order_performance_report": lambda: reports.order_performance_report(
-            raw.order_headers, raw.order_items, raw.customers
+        "order_performance_report": lambda: reports.performance_report(
+            reports.item_rows(orders, raw.order_items, raw.customers, saved=shared), reports.PERFORMANCE_PERIODS
         ),
-        "order_payment_channel_report": lambda: reports.order_payment_channel_report(
-            raw.order_headers, raw.order_payments, raw.customers
+        "order_payment_channel_report": lambda: reports.payment_report(
+            reports.payment_rows(orders, raw.order_payments, raw.customers, saved=shared), reports.PAYMENT_PERIODS
         ),
     }
-    return {n: builders[n]() for n in _requested(names, MARKETPLACE_TABLES)}
+    wanted = _requested(names, MARKETPLACE_TABLES)
+    shared = len(set(wanted) & set(ORDER_TABLES)) > 1
+    if shared:
+        star.save_keyed_orders()
+    orders = star.keyed_orders if shared else raw.order_headers
+    return {n: builders[n]() for n in wanted}
 
 
 def marketplace_refresh(

@@ -24,36 +24,32 @@ from emporium.plans.marketplace import distinct_customers, distinct_orders
 DELIVERED = "order_delivered_customer_date"
 
 
-def _orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def _lines_with_places(lines: DataFrame, orders: DataFrame, instants: tuple[str, ...], customers: DataFrame, saved: bool) -> DataFrame:
+    """Fact lines with their order's status and instants and their customer's place.
+
+    Orders are partitioned by ``order_id`` from de-duplication, so the lines
+    join them first; customers come last.
+    """
     # Repeated order rows are copies, so the status filter can run before de-duplication.
-    known = distinct_orders(orders.where(F.col("order_status").isNotNull()))
+    known = orders if saved else distinct_orders(orders.where(F.col("order_status").isNotNull()))
     located = distinct_customers(customers).select("customer_id", "customer_state", "customer_city")
-    return known.join(located, on="customer_id", how="inner")
-
-
-def item_rows(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Item-fact rows with their order's instants, status and customer place."""
-    order_side = _orders_with_customers(orders, customers).select(
-        "order_id",
-        "order_status",
-        "customer_state",
-        "customer_city",
-        "order_purchase_timestamp",
-        DELIVERED,
-        "order_estimated_delivery_date",
-    )
-    fact_items = items.where(F.col("shipping_limit_date").isNotNull()).select(
-        "order_id", "price", "freight_value"
-    )
-    return fact_items.join(order_side, on="order_id", how="inner")
+    joined = lines.join(known.select("order_id", "customer_id", "order_status", *instants), on="order_id")
+    return joined.join(located, on="customer_id").drop("customer_id")
+
 
+def item_rows(orders: DataFrame, items: DataFrame, customers: DataFrame, *, saved: bool = False) -> DataFrame:
+    """Item-fact rows with their order's instants, status and customer place.
 
-def payment_rows(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    ``saved`` says that ``orders`` holds each order with a status once.
+    """
+    fact_items = items.where(F.col("shipping_limit_date").isNotNull()).select("order_id", "price", "freight_value")
+    instants = ("order_purchase_timestamp", DELIVERED, "order_estimated_delivery_date")
+    return _lines_with_places(fact_items, orders, instants, customers, saved)
+
+
+def payment_rows(orders: DataFrame, payments: DataFrame, customers: DataFrame, *, saved: bool = False) -> DataFrame:
     """Payment-fact rows with their order's delivery instant, status and customer place."""
-    order_side = _orders_with_customers(orders, customers).select(
-        "order_id", "order_status", "customer_state", "customer_city", DELIVERED
-    )
-    return payments.select("order_id", "payment_value").join(order_side, on="order_id", how="inner")
+    return _lines_with_places(payments.select("order_id", "payment_value"), orders, (DELIVERED,), customers, saved)
 
 
 def _period_keys(names: tuple[str, ...]) -> list[Column]:

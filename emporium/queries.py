@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import profiling as prof
 from emporium.plans import analyses as an
+from emporium.plans import baskets, buyers, marketing
 from emporium.plans import catalog as cat
 from emporium.plans import reports as rep
 from emporium.plans.marketplace import MarketplaceStar, iso_week_dimension, rank_instants
 from emporium.plans.refresh import catalog_refresh, marketplace_refresh
+from emporium.plans.rejects import store_rejects
 from emporium.session import pin_utc
 from emporium.sources.raw import RawTables
-from emporium.sources.schemas import MARKETPLACE_SCHEMAS, RAW_SCHEMAS
+from emporium.sources.schemas import MARKETING_SCHEMAS, MARKETPLACE_SCHEMAS, RAW_SCHEMAS
+from emporium.sources.tables import Warehouse
 
 
 def _raw(spark: SparkSession, source: str) -> RawTables:
@@ -161,6 +164,12 @@ def orders_by_month_city(spark: SparkSession, source: str) -> DataFrame:
     return an.orders_by_month_city(raw.order_headers, raw.customers, raw.geolocations)
 
 
+def cities_with_most_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The ten cities from which most orders come."""
+    raw = _raw(spark, source)
+    return an.cities_with_most_orders(raw.order_headers, raw.customers, raw.geolocations)
+
+
 def orders_by_weekday_time_of_day(spark: SparkSession, source: str) -> DataFrame:
     """Orders per purchase weekday (name and Sunday-first number) and time-of-day bucket."""
     return an.orders_by_weekday_time_of_day(_raw(spark, source).order_headers)
@@ -306,6 +315,51 @@ def order_lookup(spark: SparkSession, source: str, order_id: str) -> DataFrame:
     return an.order_lookup(raw.order_headers, raw.order_items, raw.order_payments, order_id)
 
 
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Products that share orders, and how much more often than by chance, for recommendations."""
+    return baskets.products_bought_together(_raw(spark, source).order_items)
+
+
+# -- buyers ----------------------------------------------------------------------------
+def repeat_buyers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Per purchase month, the buyers who order for the first time and those who order again."""
+    raw = _raw(spark, source)
+    return buyers.repeat_buyers_by_month(raw.order_headers, raw.customers)
+
+
+def customer_address_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every address a buyer has ordered from, with the time span in which it was valid."""
+    raw = _raw(spark, source)
+    return buyers.customer_address_history(raw.order_headers, raw.customers)
+
+
+# -- marketing -------------------------------------------------------------------------
+def lead_to_deal_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Store all leads with their deals, and compare the channels from first contact to revenue."""
+    raw = _raw(spark, source)
+    warehouse = Warehouse(spark, "marketing")
+    warehouse.overwrite("leads", marketing.leads_with_deals(raw.marketing_leads, raw.closed_deals))
+    return marketing.lead_to_deal_funnel(warehouse.read("leads"), raw.order_items)
+
+
+def deal_funnel_by_business(spark: SparkSession, source: str) -> DataFrame:
+    """Per business type and per segment, signed deals, sellers who went on to sell, their orders and revenue."""
+    raw = _raw(spark, source)
+    return marketing.deal_funnel_by_business(raw.closed_deals, raw.order_items)
+
+
+def marketing_files_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Missing values, repeated rows and repeated values of the marketing files, before their use."""
+    raw = _raw(spark, source)
+    return prof.repeats_profile({name: raw.table(name) for name in MARKETING_SCHEMAS})
+
+
+# -- rejected rows ---------------------------------------------------------------------
+def fact_load_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Store every raw item, payment and review that the facts leave out, and list them with the reason."""
+    return store_rejects(_raw(spark, source), Warehouse(spark, "rejects"))
+
+
 # -- catalog star --------------------------------------------------------------------
 def _catalog(spark: SparkSession, source: str, trim: bool = True) -> cat.CatalogStar:
     return cat.CatalogStar(_raw(spark, source).postings, trim_levels=trim)

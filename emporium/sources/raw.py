@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.sources.schemas import RAW_SCHEMAS
+from emporium.sources.schemas import MARKETING_SCHEMAS, RAW_SCHEMAS
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -27,7 +27,8 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     footer reads of schema inference; ``timestamp_ntz`` files read as
     ``timestamp``.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    schema = (RAW_SCHEMAS | MARKETING_SCHEMAS)[name]
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class RawTables:
@@ -83,3 +84,11 @@ class RawTables:
     @cached_property
     def postings(self) -> DataFrame:
         return self.table("postings")
+
+    @cached_property
+    def marketing_leads(self) -> DataFrame:
+        return self.table("marketing_leads")
+
+    @cached_property
+    def closed_deals(self) -> DataFrame:
+        return self.table("closed_deals")

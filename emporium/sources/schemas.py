@@ -120,6 +120,20 @@ POSTINGS = _schema(
     ("product_specifications", S),
 )
 
+MARKETING_LEADS = _schema(
+    ("mql_id", S),
+    ("first_contact_date", T),
+    ("origin", S),
+)
+
+CLOSED_DEALS = _schema(
+    ("mql_id", S),
+    ("seller_id", S),
+    ("business_segment", S),
+    ("business_type", S),
+    ("won_date", T),
+)
+
 MARKETPLACE_SCHEMAS: dict[str, StructType] = {
     "order_headers": ORDER_HEADERS,
     "order_items": ORDER_ITEMS,
@@ -136,6 +150,9 @@ CATALOG_SCHEMAS: dict[str, StructType] = {"postings": POSTINGS}
 
 RAW_SCHEMAS: dict[str, StructType] = {**MARKETPLACE_SCHEMAS, **CATALOG_SCHEMAS}
 
+# Files of the marketing team; they are not part of the warehouse loads.
+MARKETING_SCHEMAS: dict[str, StructType] = {"marketing_leads": MARKETING_LEADS, "closed_deals": CLOSED_DEALS}
+
 # Inputs whose free text may hold quoted line breaks; their CSV files are read
 # in multi-line mode.
 MULTILINE_INPUTS = frozenset({"order_reviews", "postings"})

@@ -5,18 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Iterable
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
 
-from emporium.sources.schemas import RAW_SCHEMAS
+from emporium.sources.schemas import MARKETING_SCHEMAS, RAW_SCHEMAS
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per raw input under ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_SCHEMAS:
+    for name in RAW_SCHEMAS | MARKETING_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
@@ -24,6 +25,8 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, Decimal):
+        return float(value)
     if isinstance(value, float):
         return None if math.isnan(value) else value
     if isinstance(value, pd.Timestamp):

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporium.functions import temporal as T
@@ -145,3 +146,12 @@ def test_stop_words_with_apostrophes_leave_no_pieces(spark):
 
     df = spark.createDataFrame([("It doesn't fit, isn't blue; we'll see",)], "t string")
     assert df.select(remove_stop_words(ascii_tokens("t"))).first()[0] == ["fit", "blue", "see"]
+
+
+@pytest.mark.parametrize("rest", [" junk", "]", "}", ', ["B"]', "],[[]", "}, {}", " 1"])
+def test_text_beside_one_json_value_gives_null(spark, rest):
+    path, pairs = '["A >> B"]', '{"product_specification"=>[{"key"=>"K", "value"=>"V"}]}'
+    rows = spark.createDataFrame([(path, pairs), (path + rest, pairs + rest)], "path string, pairs string")
+    got = rows.select(category_path("path").alias("path"), specification_pairs("pairs").alias("pairs")).collect()
+    assert got[0].path == ["A", "B"] and len(got[0].pairs) == 1
+    assert tuple(got[1]) == (None, None)
