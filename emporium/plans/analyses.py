@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import temporal as T
 from emporium.functions.geo import state_region
-from emporium.functions.money import cents, rounded_ratio, round_cents
+from emporium.functions.money import UNITS, round_units, rounded_ratio, units
 from emporium.functions.text import fold_accents
 from emporium.operators.geo import ZIP, zip_points
 from emporium.operators.measures import count_by, top_k
@@ -133,13 +133,13 @@ def _sold(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def sales_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
     return _sold(orders, items).groupBy(T.year_month_text(PURCHASE).alias("year_month")).agg(
-        round_cents(F.sum(cents("price"))).alias("total_amount_sold")
+        round_units(F.sum(units("price"))).alias("total_amount_sold")
     )
 
 
 def sales_by_year(orders: DataFrame, items: DataFrame) -> DataFrame:
     return _sold(orders, items).groupBy(T.year_text(PURCHASE).alias("year")).agg(
-        round_cents(F.sum(cents("price"))).alias("total_amount_sold")
+        round_units(F.sum(units("price"))).alias("total_amount_sold")
     )
 
 
@@ -171,15 +171,15 @@ def sales_by_state(orders, items, customers, geolocations, *, fan_out: bool = Fa
     """
     if fan_out:
         rows = _fanned_items(orders, items, customers, geolocations)
-        total = F.sum(cents("price") * F.col("weight"))
+        total = F.sum(units("price") * F.col("weight"))
         n = F.sum("weight")
     else:
         rows = _geo_items(orders, items, customers, geolocations)
-        total = F.sum(cents("price"))
+        total = F.sum(units("price"))
         n = F.count("price")
     return rows.groupBy(F.col("geolocation_state").alias("state")).agg(
-        round_cents(total).alias("total_price"),
-        rounded_ratio(total, n * 100).alias("average_price"),
+        round_units(total).alias("total_price"),
+        rounded_ratio(total, n * UNITS).alias("average_price"),
     )
 
 
@@ -190,7 +190,7 @@ def freight_average(items: DataFrame) -> DataFrame:
 def _freight_by_state(orders, items, customers, geolocations) -> DataFrame:
     rows = _geo_items(orders, items, customers, geolocations)
     # Exact cent total over one division, so the ranking does not depend on summation order.
-    mean = F.sum(cents("freight_value")).cast("double") / (F.count("freight_value") * 100).cast("double")
+    mean = F.sum(units("freight_value")).cast("double") / (F.count("freight_value") * UNITS).cast("double")
     return rows.groupBy("geolocation_state").agg(mean.alias("average_freight_paid"))
 
 
@@ -273,7 +273,7 @@ def payments_by_month(orders: DataFrame, payments: DataFrame) -> DataFrame:
         payments.select("order_id", "payment_value"), on="order_id", how="inner"
     )
     return rows.groupBy(T.year_month_text(PURCHASE).alias("year_month")).agg(
-        round_cents(F.sum(cents("payment_value"))).alias("total_payment")
+        round_units(F.sum(units("payment_value"))).alias("total_payment")
     ).orderBy(F.col("year_month").desc())
 
 
@@ -284,7 +284,7 @@ def payments_by_type_and_month(orders: DataFrame, payments: DataFrame) -> DataFr
     )
     return rows.groupBy(T.year_month_text(PURCHASE).alias("year_month"), "payment_type").agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        round_cents(F.sum(cents("payment_value"))).alias("total_payment"),
+        round_units(F.sum(units("payment_value"))).alias("total_payment"),
     )
 
 
@@ -302,7 +302,7 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
     late = F.when(F.col(DELIVERED).isNotNull(), (_delay() > 0).cast("long"))
     grouped = rows.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("items"),
-        F.sum(cents("price")).alias("_cents"),
+        F.sum(units("price")).alias("_price"),
         F.sum(days).alias("_days"),
         F.count(days).alias("_delivered"),
         F.sum(late).alias("_late"),
@@ -310,7 +310,7 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
     return grouped.select(
         "seller_id",
         "items",
-        round_cents(F.col("_cents")).alias("total_price"),
+        round_units(F.col("_price")).alias("total_price"),
         rounded_ratio(F.col("_days"), F.col("_delivered")).alias("avg_days_to_deliver"),
         rounded_ratio(F.col("_late") * 100, F.col("_delivered")).alias("late_share_pct"),
     )
@@ -338,7 +338,7 @@ def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     return rows.groupBy(bucket.alias("delay_bucket")).agg(
         F.count(F.lit(1)).alias("reviews"),
-        rounded_ratio(F.sum(cents("review_score")), F.count("review_score") * 100).alias("avg_review_score"),
+        rounded_ratio(F.sum(units("review_score")), F.count("review_score") * UNITS).alias("avg_review_score"),
     )
 
 

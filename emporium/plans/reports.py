@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import temporal as T
-from emporium.functions.money import cents, clamp_negative, rounded_ratio, round_cents
+from emporium.functions.money import UNITS, clamp_negative, round_units, rounded_ratio, units
 from emporium.plans.marketplace import distinct_customers, distinct_orders
 
 DELIVERED = "order_delivered_customer_date"
@@ -75,8 +75,8 @@ def performance_report(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
     to_deliver = T.day_difference(DELIVERED, "order_purchase_timestamp")
     grouped = rows.groupBy(*_period_keys(periods), *PLACE_KEYS).agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum(cents("price")).alias("_price_cents"),
-        F.sum(cents("freight_value")).alias("_freight_cents"),
+        F.sum(units("price")).alias("_price"),
+        F.sum(units("freight_value")).alias("_freight"),
         F.count("freight_value").alias("_freight_n"),
         F.sum(delay).alias("_delay_days"),
         F.count(delay).alias("_delay_n"),
@@ -88,8 +88,8 @@ def performance_report(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
         *periods,
         *PLACE_KEYS,
         "total_orders",
-        round_cents(F.col("_price_cents")).alias("total_amount"),
-        rounded_ratio(F.col("_freight_cents"), F.col("_freight_n") * 100).alias("avg_freight"),
+        round_units(F.col("_price")).alias("total_amount"),
+        rounded_ratio(F.col("_freight"), F.col("_freight_n") * UNITS).alias("avg_freight"),
         F.when(F.col("_delay_days") < 0, F.lit(0.0))
         .otherwise(clamp_negative(delay_mean))
         .alias("avg_days_delivery_delay"),
@@ -101,13 +101,13 @@ def payment_report(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
     """Payment rows and their total per delivery period and place."""
     grouped = rows.groupBy(*_period_keys(periods), *PLACE_KEYS).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(cents("payment_value")).alias("_payment_cents"),
+        F.sum(units("payment_value")).alias("_payment"),
     )
     return grouped.select(
         *periods,
         *PLACE_KEYS,
         "total_transactions",
-        round_cents(F.col("_payment_cents")).alias("total_payment"),
+        round_units(F.col("_payment")).alias("total_payment"),
     )
 
 

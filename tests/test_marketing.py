@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from emporium.functions.money import round_units, units
 from emporium.operators.profiling import repeats_profile
 from emporium.plans.marketing import deal_funnel_by_business, lead_to_deal_funnel, leads_with_deals
 from emporium.sources.schemas import CLOSED_DEALS, MARKETING_LEADS
@@ -59,3 +62,9 @@ def test_repeats_profile(spark):
         ("full", "a"): (5, 1, 2, 2, 1), ("full", "b"): (5, 1, 2, 2, 1),
         ("none", "a"): (0, 0, 0, 0, 0), ("none", "b"): (0, 0, 0, 0, 0),
     }
+
+
+def test_sums_are_rounded_once(spark):
+    """Four items at an eighth cost a half, not four rounded eighths."""
+    items = spark.createDataFrame([("o", 0.125)] * 4, "order_id string, price double")
+    assert items.agg(round_units(F.sum(units("price"))).alias("total")).first().total == 0.5
