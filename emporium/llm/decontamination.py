@@ -102,7 +102,10 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
         .agg(F.max("n_words").cast("long").alias("n_words"), F.bool_or("found").alias("suspect")),
         "benchmark-scan",
     )
-    suspects = scanned.where("suspect").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    # A table of its own, whose size Spark knows: texts are not shuffled to meet a few suspects.
+    suspects = save(
+        scanned.where("suspect").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), "suspects"
+    )
     occurrences = F.concat(
         F.array().cast("array<struct<start:int,length:int>>"),
         *[_occurrences(F.col("words"), n) for n, _, _ in shapes],
@@ -145,6 +148,7 @@ def remove_benchmark_text(
     hits = find_benchmark_words(documents, benchmark, window).where(F.size("hits") > 0).select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("hits").alias("__hits")
     )
+    hits = save(hits.drop("__hits") if whole_documents else hits, "benchmark-hits")
     same = documents["doc_id"].eqNullSafe(hits["__id"]) & (text_key("text") == hits["__hash"])
     if whole_documents:
         return documents.join(hits, same, "left_anti")

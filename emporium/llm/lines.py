@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.native import ascii_lower, save, strip_white, text_key
+from emporium.llm.native import ascii_lower, release, save, strip_white, text_key
 
 BITS = 64
 
@@ -23,12 +23,15 @@ def line_key(line: Column) -> Column:
 def held_by_groups(holders: DataFrame, copies: DataFrame, least: int) -> DataFrame:
     """Lines that documents of at least ``least`` groups of near-copies hold.
 
-    ``holders`` has (line, doc_id, text_hash), ``copies`` (doc_id, component_id).
-    A document that is in no group counts by its text.  Returns (line).
+    ``holders`` has (line, doc_id, text_hash); ``copies`` gives the group of texts,
+    (text_hash, group), or of documents, (doc_id, component_id).  A document that
+    is in no group counts by its text.  Returns (line).
     """
-    groups = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("group"))
+    key = "text_hash" if "text_hash" in copies.columns else "doc_id"
+    group = "group" if key == "text_hash" else "component_id"
+    groups = copies.groupBy(F.col(key).alias("_key")).agg(F.min(group).alias("group"))
     return (
-        holders.join(groups, F.col("doc_id") == F.col("_id"), "left")
+        holders.join(groups, F.col(key) == F.col("_key"), "left")
         .select("line", F.coalesce("group", "text_hash").alias("group")).distinct()
         .groupBy("line").agg(F.count(F.lit(1)).alias("groups"))
         .where(F.col("groups") >= least)
@@ -56,8 +59,11 @@ def dropped_line_bitmaps(
     lines = hashed.select("doc_id", "text_hash", F.posexplode("lines").alias("position", "line")).where(
         "line.counts"
     ).select(F.col("line.hash").alias("line_hash"), "doc_id", "text_hash", "position")
+    # Range partitioning reads its input twice, so texts are hashed into a table first.
+    lines = save(lines, "line-hashes")
     order = ["line_hash", "doc_id", "text_hash", "position"]
     sorted_lines = save(lines.repartitionByRange(*order[:3]).sortWithinPartitions(*order), "lines")
+    release(lines)
     first = sorted_lines.groupBy(*order[:3]).agg(F.min("position").alias("position"))
     counts = first.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
     common = save(counts.select("line_hash"), "common-lines")
@@ -89,8 +95,8 @@ def remove_shared_lines(
     repeats of a row count as one document; rows without an id are told apart
     by their text.  An empty table gives an empty table.
 
-    With ``copies``, the groups that ``near_duplicates`` finds, each group counts
-    as one document.  So lines that only near-copies share stay, for a later step
+    With ``copies``, the groups that ``near_duplicates`` or ``near_copy_groups``
+    finds, each group counts as one document.  So lines that only near-copies share stay, for a later step
     that keeps one of them.
     """
     return drop_lines(documents, dropped_line_bitmaps(documents, min_documents, min_chars, copies))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,19 @@ def text_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+_open_jobs: list[list[DataFrame]] = []
+
+
+@contextmanager
+def collect_saved(tables: list[DataFrame]) -> Iterator[None]:
+    """Note all tables that are saved meanwhile in ``tables``, for their later release."""
+    _open_jobs.append(tables)
+    try:
+        yield
+    finally:
+        _open_jobs.remove(tables)
+
+
 def save(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame once below the session's checkpoint folder and read it back.
 
@@ -58,6 +72,8 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     frame.write.parquet(path)
     saved = spark.read.schema(frame.schema).parquet(path)
     saved.saved_path = path
+    for tables in _open_jobs:
+        tables.append(saved)
     return saved
 
 

@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +47,26 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [split_text(text) for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
+        words = set().union(*split)
+        new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list({word for words in split for word in words})
+            new = list(words)
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, self.id_type).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ids = np.array(list(chain.from_iterable(found)), self.id_type)
+            data, ends = ids.tobytes(), accumulate(len(f) * ids.itemsize for f in found)
+            start = 0
+            for word, end in zip(part, ends, strict=True):
+                self.known[word] = data[start:end]
+                start = end
+        return [self._joined(words) for words in split]
+
+    def _joined(self, words: list[str]) -> bytes:
+        if len(words) < 2:
+            return b"".join(self.known[word] for word in words)
+        return b"".join(itemgetter(*words)(self.known))  # one call for all lookups
 
 
 @cache

@@ -62,7 +62,7 @@ def boilerplate_lines(documents: DataFrame, max_documents: int = 20, copies: Dat
     different texts of the host hold it, whatever else these have in common:
     a site's template counts in full however much of a document it is.  Exact
     copies of one text count once.  With ``copies``, the groups that
-    ``near_duplicates`` finds, each group counts once, so that a text with many
+    ``near_duplicates`` or ``near_copy_groups`` finds, each group counts once, so that a text with many
     edited copies is not lost before a later step keeps one of them.
 
     Returns (doc_id, text_hash, position, n_words), one row per such line.

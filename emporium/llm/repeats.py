@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.hashing import BASE, BYTE_VALUES, INVERSE, mix, powers
-from emporium.llm.native import save, text_key
+from emporium.llm.native import release, save, text_key
 
 INDEX_BITS = np.uint64(32)
 BATCH_ROWS = 50_000
@@ -148,9 +148,11 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     texts have none; a repeated row repeats its whole text.
     """
     texts = documents.select("doc_id", text_key("text").alias("text_hash"), "text")
-    runs = save(_runs(texts, length), "runs")
-    common = save(runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit"), "digits")
-    runs = save(runs.join(common, "digit"), "runs")
+    all_runs = save(_runs(texts, length), "runs")
+    common = save(all_runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit"), "digits")
+    runs = save(all_runs.join(common, "digit"), "runs")
+    release(all_runs)
+    release(common)
     kinds = save(
         runs.groupBy("digit", "rest").agg(
             F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "last")).alias("one")
@@ -176,6 +178,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         ),
         "windows",
     )
+    release(listed)
     twice = windows.groupBy("whole").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("whole")
     single = windows.where("alone").join(twice, "whole").select(
         "doc_id", "text_hash", "start", (F.col("start") + length).alias("end")

@@ -12,9 +12,10 @@ import numpy as np
 import pytest
 
 from emporium.llm import (
-    decontamination, language_model, lines, near_duplicates, packing, quality, repeats, sharding, toxicity, warc,
+    copies, decontamination, language_model, lines, near_duplicates, packing, quality, repeats, sharding, toxicity, warc,
 )
 from emporium.llm.components import connected_components
+from emporium.llm.native import text_key
 
 SCHEMA = "doc_id long, text string, source string, n_lines string"
 
@@ -242,7 +243,8 @@ def test_shared_lines_go_everywhere(documents, rows):
         assert (got[i].text or "") == "\n".join(kept) and got[i].n_lines == (text or "").count("\n") + 1
 
 
-def test_near_copies_count_once_for_shared_lines(spark):
+@pytest.mark.parametrize("find_copies", [near_duplicates.near_duplicates, copies.near_copy_groups])
+def test_near_copies_count_once_for_shared_lines(spark, find_copies):
     """A passage of several lines in unrelated documents goes, the lines of edited copies stay."""
     draw = random.Random(9)
 
@@ -253,13 +255,30 @@ def test_near_copies_count_once_for_shared_lines(spark):
     own = [text(8) for _ in range(12)]
     texts = [f"{t}\n{passage}" for t in own] + [f"{copied}\nedit {i}" for i in range(30)]
     frame = spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts)], "doc_id long, text string, source string")
-    copies = near_duplicates.near_duplicates(frame)
-    got = {r.doc_id: r.text for r in lines.remove_shared_lines(frame, min_documents=10, copies=copies).collect()}
+    groups = find_copies(frame)
+    got = {r.doc_id: r.text for r in lines.remove_shared_lines(frame, min_documents=10, copies=groups).collect()}
     assert got == dict(enumerate(own + texts[12:]))
-    kept = {r.doc_id: r.text for r in quality.apply_quality_rules(frame, copies=copies).collect()}
+    kept = {r.doc_id: r.text for r in quality.apply_quality_rules(frame, copies=groups).collect()}
     assert kept == dict(enumerate(texts))
 
 
+def test_near_copy_groups(spark, documents, rows):
+    """Edited copies meet, unrelated and short texts stay alone, repeated rows and odd texts do no harm."""
+    draw = random.Random(12)
+    bases = [[f"w{draw.randrange(10**5)}" for _ in range(n)] for n in (30, 300, 4000)]
+    texts = [(k, " ".join(w if draw.random() < 0.995 else "edit" for w in base)) for k, base in enumerate(bases) for _ in range(12)]
+    texts += [(None, " ".join(f"x{draw.randrange(10**5)}" for _ in range(60))) for _ in range(20)] + [(None, "a b"), (None, "")] * 2
+    frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)] + [(99, None)], "doc_id long, text string")
+    groups = {r.text_hash: r.group for r in copies.near_copy_groups(frame).collect()}
+    keys = {r.doc_id: r.key for r in frame.select("doc_id", text_key("text").alias("key")).collect()}
+    found = [groups.get(keys[i], keys[i]) for i in range(len(texts))]
+    for k in (1, 2):
+        assert len({g for g, (base, _) in zip(found, texts) if base == k}) == 1
+    assert not {g for g, (base, _) in zip(found, texts) if base is None} & {g for g, (base, _) in zip(found, texts) if base is not None}
+    assert len({g for g, (base, _) in zip(found[36:56], texts[36:56])}) == 20
+    assert copies.near_copy_groups(documents.limit(0)).count() == 0
+
+
 def test_empty_table(documents):
     none = documents.limit(0)
     for frame in (
