@@ -9,31 +9,63 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.llm import decontamination, lines, near_duplicates, packing, quality
+from emporium.llm import copies, decontamination, lines, near_duplicates, packing, quality
+from emporium.llm.native import collect_saved, release
 from emporium.session import checkpoint_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_saved: list[DataFrame] = []
+
+
+def tidy(stage: Stage) -> Stage:
+    """Delete the working tables of the stage before: its result is written once the next one starts."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        while _saved:
+            release(_saved.pop())
+        with collect_saved(_saved):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@tidy
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Near-copies count as one document here and in the next stage; the third keeps one of each group."""
-    return quality.apply_quality_rules(docs, copies=near_duplicates.near_duplicates(docs, words=5, percent=80))
+    """Reject poor documents and cut boilerplate.
+
+    Near-copies count as one document here and in the next stage; the third
+    keeps one of each group.
+    """
+    return quality.apply_quality_rules(docs, copies=copies.near_copy_groups(docs))
 
 
+@tidy
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    copies = near_duplicates.near_duplicates(docs, words=5, percent=80)
-    return lines.remove_shared_lines(docs, min_documents=10, copies=copies).select(*docs.columns)
+    """Drop lines that ten or more different documents hold."""
+    found = lines.remove_shared_lines(docs, min_documents=10, copies=copies.near_copy_groups(docs))
+    return found.select(*docs.columns)
 
 
+@tidy
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80 % of its five-word shingles."""
     return near_duplicates.drop_near_duplicates(docs, words=5, percent=80)
 
 
+@tidy
 def benchmark_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove documents that hold a passage of a benchmark."""
     return decontamination.remove_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+@tidy
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of at most 4,096 token ids, two bytes each, with their place in a sequence."""
     vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
