@@ -25,7 +25,8 @@ def least_shingles(text: Column, words: int, size: int) -> Column:
         )
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(words)]))
 
-    return F.slice(F.sort_array(F.array_distinct(let(split_words(ascii_lower(text)), hashes))), 1, size)
+    each = F.transform(split_words(ascii_lower(text)), lambda word: F.xxhash64(word))
+    return F.slice(F.sort_array(F.array_distinct(let(each, hashes))), 1, size)
 
 
 def sketch_similarity(a: Column, b: Column) -> Column:

@@ -6,7 +6,6 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate, chain
 from operator import itemgetter
 
@@ -69,11 +68,19 @@ class WordTokenizer:
         return b"".join(itemgetter(*words)(self.known))  # one call for all lookups
 
 
-@cache
 def word_tokenizer(path: str, id_type: str) -> WordTokenizer:
-    """One tokenizer per Python worker, which remembers its words from task to task."""
+    """One tokenizer per Python worker, which remembers its words from task to task.
+
+    Every task gets its own copy of this module, so the tokenizers are kept with
+    the package that all tasks of a worker import.
+    """
+    import tokenizers
+
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(path, id_type)
+    kept = vars(tokenizers).setdefault("word_tokenizers", {})
+    if (path, id_type) not in kept:
+        kept[path, id_type] = WordTokenizer(path, id_type)
+    return kept[path, id_type]
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2, id_bytes: int = 4) -> DataFrame:
