@@ -169,6 +169,9 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         .agg(F.collect_list(F.struct("one.first", "one.last", (F.col("n") == 1).alias("alone"))).alias("runs")),
         "differing-runs",
     )
+    whole = save(whole, "whole-runs")
+    release(runs)
+    release(kinds)
     windows = save(
         _windows(
             texts.dropDuplicates(["doc_id", "text_hash"]).join(
