@@ -56,3 +56,14 @@ def locate(df: DataFrame, zip_col: Column, points: DataFrame, lat: str, lng: str
         how="left",
     )
     return located.drop(key)
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Great-circle distance of two points given in degrees; NULL if a coordinate is missing."""
+    lat, lng = F.radians(F.col(lat_b) - F.col(lat_a)), F.radians(F.col(lng_b) - F.col(lng_a))
+    chord = F.sin(lat / 2) ** 2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.sin(lng / 2) ** 2
+    # Rounding may lift the square for opposite points just above 1; least() alone would skip a NULL.
+    return F.when(chord.isNotNull(), F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM))

@@ -5,9 +5,11 @@ A buyer is a ``customer_unique_id``; every order has a ``customer_id`` of its ow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.money import precise_sum, to_money
+from emporium.functions.temporal import day_difference
 from emporium.plans.marketplace import distinct_customers, distinct_orders
 from emporium.session import checkpoint_dir
 from emporium.sources.tables import Warehouse
@@ -43,6 +45,63 @@ def repeat_buyers_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
+# -- value segments --------------------------------------------------------------------
+SCORES = 5
+BLOCK = 1000  # neighbouring values that are ranked together
+
+
+def score_bounds(buyers: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Per measure, the greatest value of each score but the best; one row with one struct ``bounds``.
+
+    A score is 1 + the whole part of ``SCORES`` x the share of buyers with a
+    smaller value.  Measures are whole numbers.  Buyers are counted per value,
+    and values are ranked within blocks of ``BLOCK`` and blocks among each
+    other, so no task sorts all of them.
+    """
+    rows = F.array(*[F.struct(F.lit(n).alias("measure"), m.cast("long").alias("value")) for n, m in measures.items()])
+    block = F.floor(F.col("value") / BLOCK).alias("block")
+    values = buyers.select(F.inline(rows)).groupBy("measure", block, "value").agg(F.count(F.lit(1)).alias("n"))
+    blocks = values.groupBy("measure", "block").agg(F.sum("n").alias("in_block"))
+    earlier = Window.partitionBy("measure").orderBy("block")
+    blocks = blocks.select(
+        "measure", "block", (F.sum("in_block").over(earlier) - F.col("in_block")).alias("before"),
+        F.sum("in_block").over(Window.partitionBy("measure")).alias("all"),
+    )
+    smaller = F.sum("n").over(Window.partitionBy("measure", "block").orderBy("value")) - F.col("n")
+    ranked = values.withColumn("smaller", smaller).join(blocks, ["measure", "block"])
+    worse = (F.col("smaller") + F.col("before")) * SCORES
+    bounds = [
+        F.array(*[F.max(F.when((F.col("measure") == n) & (worse < F.col("all") * k), F.col("value"))) for k in range(1, SCORES)]).alias(n)
+        for n in measures
+    ]
+    return ranked.agg(F.struct(*bounds).alias("bounds"))
+
+
+def buyer_value_segments(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Score every buyer from 1 to 5 by how recently, how often and for how much they bought.
+
+    Equal buyers score equally; see ``score_bounds``.
+    """
+    spent = items.groupBy("order_id").agg(precise_sum("price").alias("spent"))
+    known = distinct_orders(orders).select("order_id", "customer_id", PURCHASE).join(spent, "order_id", "left")
+    buyers = known.join(distinct_customers(customers).select("customer_id", BUYER), "customer_id").groupBy(BUYER).agg(
+        F.max(PURCHASE).alias("latest"), F.count(F.lit(1)).alias("orders"), to_money(F.sum("spent")).alias("spending")
+    )
+    newest = buyers.agg(F.max("latest")).scalar()
+    buyers = buyers.withColumn("days_since_last_order", day_difference(newest, "latest"))
+    measures = {
+        "recency_score": F.unix_date(F.to_date("latest")),
+        "frequency_score": F.col("orders"),
+        "spending_score": F.col("spending") * 100,
+    }
+    scored = buyers.withColumn("bounds", score_bounds(buyers, measures).scalar())
+
+    def score(name: str, value: Column) -> Column:
+        return (F.size(F.filter(F.col("bounds")[name], lambda bound: value > bound)) + 1).alias(name)
+
+    return scored.select(BUYER, "days_since_last_order", "orders", "spending", *[score(n, m) for n, m in measures.items()])
+
+
 # -- addresses -------------------------------------------------------------------------
 def _address_changes(seen: DataFrame, *within: str) -> DataFrame:
     """Rows whose address differs from the one before, in purchase order."""

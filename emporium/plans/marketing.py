@@ -6,11 +6,12 @@ a deal's seller in the order items, whatever their date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.money import precise_sum, to_money
-from emporium.functions.temporal import day_difference
+from emporium.functions.temporal import day_difference, month_start
+from emporium.plans.marketplace import distinct_orders
 
 UNKNOWN = "Unknown"
 PARTS = 16  # a large seller's orders are dealt into this many parts
@@ -97,3 +98,47 @@ def deal_funnel_by_business(deals: DataFrame, items: DataFrame) -> DataFrame:
         to_money(F.col("sales")).alias("revenue"),
     )
 
+
+def signed_seller_revenue_by_month(leads: DataFrame, deals: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Month by month, leads, deals, closing time, conversion and what all signed sellers have earned so far.
+
+    Every calendar month between the first and the last event has a row.  Leads
+    count in the month of first contact, deals in that of signing and sales in
+    that of purchase; a seller's sales count before the deal too.  Only monthly
+    totals are put in order, so the running totals stay small.
+    """
+    contacts = distinct_leads(leads).select("mql_id", "first_contact_date")
+    won = distinct_leads(deals).join(contacts.withColumn("known", F.lit(True)), "mql_id", "left")
+    sold = items.join(deals.select("seller_id").distinct(), "seller_id", "left_semi").select("order_id", "price")
+    sold = sold.join(distinct_orders(orders).select("order_id", "order_purchase_timestamp"), "order_id")
+    one = F.lit(1)
+    parts = [
+        contacts.groupBy(month_start("first_contact_date").alias("month")).agg(F.count(one).alias("leads")),
+        won.groupBy(month_start("won_date").alias("month")).agg(
+            F.count(one).alias("deals"),
+            F.count("known").alias("led"),
+            F.sum(day_difference("won_date", "first_contact_date")).alias("days"),
+        ),
+        sold.groupBy(month_start("order_purchase_timestamp").alias("month")).agg(
+            F.count(one).alias("sales"), precise_sum("price").alias("revenue")
+        ),
+    ]
+    events = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    events = events.where("month IS NOT NULL")
+    span = events.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    totals = ("leads", "deals", "led", "days", "sales", "revenue")
+    monthly = events.unionByName(calendar, allowMissingColumns=True).groupBy("month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals]
+    )
+    so_far = Window.orderBy("month")
+    return monthly.select(
+        F.date_format("month", "yyyyMM").alias("year_month"),
+        "leads",
+        "deals",
+        F.try_divide("days", "led").alias("avg_days_to_close"),
+        F.try_divide(F.sum("led").over(so_far), F.sum("leads").over(so_far)).alias("conversion_rate"),
+        "sales",
+        to_money(F.col("revenue")).alias("revenue"),
+        to_money(F.sum("revenue").over(so_far)).alias("accumulated_revenue"),
+    )

@@ -52,7 +52,7 @@ def payment_rows(orders: DataFrame, payments: DataFrame, customers: DataFrame, *
     return _lines_with_places(payments.select("order_id", "payment_value"), orders, (DELIVERED,), customers, saved)
 
 
-def _period_keys(names: tuple[str, ...]) -> list[Column]:
+def period_keys(names: tuple[str, ...]) -> list[Column]:
     d = F.col(DELIVERED)
     exprs = {
         "year": F.year(d),
@@ -73,7 +73,7 @@ def performance_report(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
     """Orders, sales, freight and delivery days per delivery period and place."""
     delay = T.day_difference(DELIVERED, "order_estimated_delivery_date")
     to_deliver = T.day_difference(DELIVERED, "order_purchase_timestamp")
-    grouped = rows.groupBy(*_period_keys(periods), *PLACE_KEYS).agg(
+    grouped = rows.groupBy(*period_keys(periods), *PLACE_KEYS).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum(units("price")).alias("_price"),
         F.sum(units("freight_value")).alias("_freight"),
@@ -83,6 +83,33 @@ def performance_report(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
         F.sum(to_deliver).alias("_deliver_days"),
         F.count(to_deliver).alias("_deliver_n"),
     )
+    return _performance(grouped, periods)
+
+
+def performance_of_orders(orders: DataFrame, periods: tuple[str, ...]) -> DataFrame:
+    """The same report from whole orders with their period keys and item totals.
+
+    ``lines`` counts an order's items and ``freight_lines`` those with freight;
+    ``price`` and ``freight`` are sums in ``units``.  An order lies in one group only.
+    """
+    lines = F.col("lines")
+    delay = T.day_difference(DELIVERED, "order_estimated_delivery_date")
+    to_deliver = T.day_difference(DELIVERED, "order_purchase_timestamp")
+    grouped = orders.groupBy(*periods, *PLACE_KEYS).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("price").alias("_price"),
+        F.sum("freight").alias("_freight"),
+        F.sum("freight_lines").alias("_freight_n"),
+        F.sum(delay * lines).alias("_delay_days"),
+        F.sum(F.when(delay.isNotNull(), lines)).alias("_delay_n"),
+        F.sum(to_deliver * lines).alias("_deliver_days"),
+        F.sum(F.when(to_deliver.isNotNull(), lines)).alias("_deliver_n"),
+    )
+    return _performance(grouped, periods)
+
+
+def _performance(grouped: DataFrame, periods: tuple[str, ...]) -> DataFrame:
+    """Report columns from the exact totals of each group."""
     delay_mean = rounded_ratio(F.col("_delay_days"), F.col("_delay_n"))
     return grouped.select(
         *periods,
@@ -99,7 +126,7 @@ def performance_report(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
 
 def payment_report(rows: DataFrame, periods: tuple[str, ...]) -> DataFrame:
     """Payment rows and their total per delivery period and place."""
-    grouped = rows.groupBy(*_period_keys(periods), *PLACE_KEYS).agg(
+    grouped = rows.groupBy(*period_keys(periods), *PLACE_KEYS).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum(units("payment_value")).alias("_payment"),
     )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import profiling as prof
 from emporium.plans import analyses as an
-from emporium.plans import baskets, buyers, marketing
+from emporium.plans import baskets, buyers, lanes, marketing, payments, prices
 from emporium.plans import catalog as cat
 from emporium.plans import reports as rep
+from emporium.plans.masking import store_masked_copies
 from emporium.plans.marketplace import MarketplaceStar, iso_week_dimension, rank_instants
 from emporium.plans.refresh import catalog_refresh, marketplace_refresh
 from emporium.plans.rejects import store_rejects
@@ -333,6 +334,30 @@ def customer_address_history(spark: SparkSession, source: str) -> DataFrame:
     return buyers.customer_address_history(raw.order_headers, raw.customers)
 
 
+def buyer_value_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Score every buyer by how recently, how often and for how much they bought, to choose whom to reward or win back."""
+    raw = _raw(spark, source)
+    return buyers.buyer_value_segments(raw.order_headers, raw.customers, raw.order_items)
+
+
+def masked_customer_copy(spark: SparkSession, source: str, secret: bytes) -> DataFrame:
+    """Store copies of customers, orders and reviews that join and count alike, but in which no buyer can be recognised."""
+    return store_masked_copies(_raw(spark, source), Warehouse(spark, "masked"), secret)
+
+
+# -- payments and freight --------------------------------------------------------------
+def order_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """What each order cost against what was paid for it, to find missing, short and surplus payments."""
+    raw = _raw(spark, source)
+    return payments.order_payment_reconciliation(raw.order_headers, raw.order_items, raw.order_payments)
+
+
+def shipping_lanes(spark: SparkSession, source: str) -> DataFrame:
+    """Distance, freight and delivery time from seller states to customer states, for freight pricing."""
+    raw = _raw(spark, source)
+    return lanes.shipping_lanes(raw.order_headers, raw.order_items, raw.customers, raw.sellers, raw.geolocations)
+
+
 # -- marketing -------------------------------------------------------------------------
 def lead_to_deal_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Store all leads with their deals, and compare the channels from first contact to revenue."""
@@ -354,6 +379,12 @@ def marketing_files_profile(spark: SparkSession, source: str) -> DataFrame:
     return prof.repeats_profile({name: raw.table(name) for name in MARKETING_SCHEMAS})
 
 
+def signed_seller_revenue_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Month by month, leads, deals, closing time, conversion and the accumulated revenue of signed sellers."""
+    raw = _raw(spark, source)
+    return marketing.signed_seller_revenue_by_month(raw.marketing_leads, raw.closed_deals, raw.order_headers, raw.order_items)
+
+
 # -- rejected rows ---------------------------------------------------------------------
 def fact_load_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Store every raw item, payment and review that the facts leave out, and list them with the reason."""
@@ -445,6 +476,11 @@ def seeded_sample(spark: SparkSession, source: str) -> DataFrame:
     return cat.seeded_sample(_raw(spark, source).postings)
 
 
+def catalog_price_report(spark: SparkSession, source: str) -> DataFrame:
+    """Postings, products, prices, discounts and ratings for every branch of the category tree."""
+    return prices.catalog_price_report(_raw(spark, source).postings)
+
+
 def hierarchy_depth(spark: SparkSession, source: str) -> DataFrame:
     """Mean number of levels in the postings' category paths."""
     return cat.hierarchy_depth(_raw(spark, source).postings)

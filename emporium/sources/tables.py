@@ -219,13 +219,22 @@ class Warehouse:
             return self.read(table)
         values = [tuple(r) for r in touched]
         kept = target.where(_any_partition(parts, values)).join(batch_keys, on=keys, how="left_anti")
+        self.replace_partitions(table, kept.unionByName(batch), parts, values)
+        return self.read(table)
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Iterable[str], touched: Iterable[tuple]) -> None:
+        """Replace the contents of the ``touched`` partitions by ``rows``, which lie in these; other partitions stay.
+
+        A touched partition without rows vanishes.
+        """
+        parts = list(partition_by)
+        stored = self.read(table).schema
         path = self.location(table, new_run_id())
-        self._write(kept.unionByName(batch), f"{path}/rows", parts)
-        schema = StructType([target.schema[c] for c in parts])
-        self.spark.createDataFrame(touched, schema).write.parquet(f"{path}/touched")
+        self._write(rows, f"{path}/rows", parts)
+        schema = StructType([stored[c] for c in parts])
+        self.spark.createDataFrame(list(touched), schema).write.parquet(f"{path}/touched")
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{MERGE}' = '{path}')")
         self._switch_partitions(table, path)
-        return self.read(table)
 
     def _pending_merge(self, table: str) -> str | None:
         """The folder of a merge whose partitions the catalog may not show yet."""
