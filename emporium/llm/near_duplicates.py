@@ -246,6 +246,15 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group."""
-    kept = near_duplicates(documents, words, percent).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """Keep one document, that with the smallest id, of each group.
+
+    Documents without an id take part under a key made from their text, above
+    all ids, and equal ones among them count once.  NULL, empty and blank texts
+    are alike to nothing and stay.
+    """
+    # Keys are below 2**62 apart from each other and above the ids of documents.
+    key = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    nameless = documents.where("doc_id IS NULL").dropDuplicates(["text"]).withColumn("__key", key)
+    named = documents.where("doc_id IS NOT NULL").withColumn("__key", F.col("doc_id").cast("long")).unionByName(nameless)
+    kept = near_duplicates(named.select(F.col("__key").alias("doc_id"), "text"), words, percent).where("kept")
+    return named.join(kept.select(F.col("doc_id").alias("__key")), "__key", "left_semi").select(*documents.columns)

@@ -31,19 +31,34 @@ def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> n
 
 
 def _large_draw(random: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
-    """The same draw for totals of 10**9 or more, numpy's limit.
+    """The same draw for totals of 10**9 or more, numpy's limit: one shard after the other."""
+    drawn, others = np.zeros_like(room), int(room.sum())
+    for shard, places in enumerate(room.tolist()):
+        others -= places
+        drawn[shard] = hypergeometric(random, places, others, rows)
+        rows -= int(drawn[shard])
+    return drawn
+
 
-    Takes at most a million rows at a time, a thousandth of what is left or
-    less: so few that draws with and without replacement hardly differ.  Sizes
-    stay exact, as no shard takes more than its room.
+def hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` rows fall on ``good`` of ``good + bad`` places; for totals of any size.
+
+    Inverts the distribution around its mode.  Probabilities come from the exact
+    ratio of neighbours, and the window leaves out less than doubles can tell.
     """
-    drawn = np.zeros_like(room)
-    while rows:
-        left = room - drawn
-        piece = np.minimum(random.multinomial(min(rows, 10**6), left / left.sum()), left)
-        drawn += piece
-        rows -= int(piece.sum())
-    return drawn
+    total = good + bad
+    least, most = max(0, draws - bad), min(draws, good)
+    if least == most:
+        return least
+    mode = (draws + 1) * (good + 1) // (total + 2)
+    spread = (draws * (good / total) * (bad / total) * ((total - draws) / max(total - 1, 1))) ** 0.5
+    reach = int(12 * spread) + 50
+    first, last = max(least, mode - reach), min(most, mode + reach)
+    k = np.arange(first, last, dtype=np.float64)
+    steps = np.log((good - k) / (k + 1) * ((draws - k) / (bad - draws + k + 1)))
+    heights = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(heights - heights.max()))
+    return first + int(np.searchsorted(sums, random.random() * sums[-1], side="right"))
 
 
 def shuffle_into_shards(documents: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:

@@ -19,7 +19,9 @@ REACH = 5  # steps from the first to the last letter of a subsequence, at most
 #: Steps to the second, third and fourth letter of a subsequence, and its weight.
 GAPS = [(a, b, c, DECAY ** (c - 3)) for c in range(3, REACH + 1) for b in range(2, c) for a in range(1, b)]
 CODES = 32**4
-SPELLED = re.compile(rb"(?<![^\s])(?:[A-Za-z] ){2,}[A-Za-z](?![^\s])")
+#: Single letters with one other character, but no digit or line end, between each two.
+SPELLED = re.compile(rb"(?<![A-Za-z])(?:[A-Za-z][\t -/:-@\[-`{-~]){2,}[A-Za-z](?![A-Za-z])")
+NO_LETTERS = re.compile(rb"[^A-Za-z]")
 
 #: 32 kinds of bytes: white space 0, a-z 1 to 26, other ASCII 27, bytes of other letters 28 to 31.
 LETTER = np.full(256, 27, np.uint32)
@@ -52,8 +54,8 @@ def subsequences(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, flo
 
 
 def normal_text(text: bytes) -> bytes:
-    """Join words that are spelled letter by letter, such as ``a b c``."""
-    return SPELLED.sub(lambda found: found[0].replace(b" ", b""), text)
+    """Join words that are spelled letter by letter, such as ``a b c`` or ``a.b.c``."""
+    return SPELLED.sub(lambda found: NO_LETTERS.sub(b"", found[0]), text)
 
 
 class Landmarks:
@@ -186,12 +188,32 @@ def _fit_words(
         margins = np.concatenate([model.word_margins([b" ".join(pool[i : i + 50_000])])[0] for i in range(0, len(pool), 50_000)])
         hard = list({*hard, *(pool[i] for i in np.argsort(-margins)[:8_000])})
     x = np.concatenate([model.evidence(data[i : i + 200]) for i in range(0, len(data), 200)])
-    scale = np.zeros(5)
-    for _ in range(60):  # logistic regression of the label on the evidence
+    return model._replace(scale=_fit_scale(x, labels.astype(float)))
+
+
+def _fit_scale(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression of the label on the evidence.
+
+    Newton steps, halved until the penalised loss falls, so they settle also
+    where the evidence tells all texts apart.
+    """
+
+    def loss(scale: np.ndarray) -> float:
+        z = x @ scale
+        return float(np.sum(np.logaddexp(0, z) - labels * z) + 0.5e-2 * scale @ scale)
+
+    scale = np.zeros(x.shape[1])
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ scale, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(5), x.T @ (labels - p) - 1e-2 * scale)
-        scale = scale + np.clip(step, -2, 2)
-    return model._replace(scale=scale)
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(scale))
+        step = np.linalg.solve(curve, x.T @ (labels - p) - 1e-2 * scale)
+        now = loss(scale)
+        while loss(scale + step) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        scale = scale + step
+    return scale
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = 6_000) -> tuple[list[str | None], list[int]]:
@@ -211,7 +233,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = 6_000)
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, 0 to 1, and ``predicted``, 1 from ``threshold`` on, to doc_id.
 
-    Whole texts are read; NULL, empty and blank ones get the lowest score.
+    Whole texts are read; NULL, empty and blank ones get the lowest score.  One
+    row per row of ``documents``, repeated ones too; other columns are ignored.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,8 +55,10 @@ def write_pages(pages: DataFrame, path: str, date: str, min_bytes: int = 100) ->
     Spark's text writer stores the files, so a lost task leaves nothing behind.
     It ends each row with a separator, here a zero byte: the last byte of every
     gzip member whose record is below 16 MiB, so the row leaves that byte out.
-    After a larger record the zero is padding, which readers skip.
+    After a larger record the zero is padding, which readers skip.  Repeated rows
+    are written each; columns other than page_id, url and html are ignored.
     """
+    pages = pages.select("page_id", "url", "html")
     html = F.coalesce("html", F.lit(""))
     digests = pages.where(F.octet_length(html) >= min_bytes).select("page_id", F.sha2(html, 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
@@ -103,7 +105,7 @@ def _digest_fits(claim: str, payload: bytes) -> bool | None:
 
 def parse_record(data: bytes, at: int = 0) -> Record | None:
     """The record at a version line, or None unless its length and digest hold."""
-    head_end = data.find(END, at, at + (1 << 20))
+    head_end = data.find(END, at)
     if not data.startswith(VERSION, at) or head_end < 0:
         return None
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import random
 import zlib
 from collections import Counter
@@ -114,6 +115,20 @@ def test_warc_round_trip_and_salvage(spark, scratch_dir):
     assert sum(length for _, length, _ in found) == 4 + sum(map(len, records))
 
 
+def test_warc_keeps_pages_with_very_long_urls_and_other_columns(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "u" * (2 << 20), "x", 7)], "page_id long, url string, html string, original int")
+    warc.write_pages(pages, f"{scratch_dir}/w", "2024-01-01T00:00:00Z")
+    assert [(r.problem, len(r.target_uri)) for r in warc.read_archives(spark, f"{scratch_dir}/w").collect()] == [(None, 2 << 20)]
+
+
+def test_documents_without_an_id_are_kept_once(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(None, text), (5, text + " end"), (None, other), (None, other), (None, None), (6, None), (None, "")]
+    got = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(5, text + " end"), (None, other), (None, None), (6, None), (None, "")], key=repr)
+
+
 def test_salvage_inside_one_gzip_member():
     """Records are invented and damaged for the test."""
     draw = random.Random(5)
@@ -148,6 +163,22 @@ def test_shards_are_even_and_gapless(documents, rows):
     assert max(map(len, by.values())) - min(map(len, by.values())) <= 1
 
 
+@pytest.mark.parametrize("good, bad, draws", [(7, 5, 6), (3, 40, 20), (60, 2, 61), (0, 5, 3), (5, 0, 5), (400, 600, 300)])
+def test_large_draws_follow_the_exact_distribution(good, bad, draws):
+    random_ = np.random.default_rng(4)
+    got = np.bincount([sharding.hypergeometric(random_, good, bad, draws) for _ in range(20_000)], minlength=draws + 1) / 20_000
+    exact = np.array([math.comb(good, k) * math.comb(bad, draws - k) / math.comb(good + bad, draws) for k in range(draws + 1)])
+    assert np.abs(got - exact).max() < 0.02 and (got[exact == 0] == 0).all()
+
+
+def test_matrix_beyond_a_billion_rows():
+    sizes = [10**6 + i for i in range(2_000)]
+    matrix = sharding.communication_matrix(sizes, shards=8, seed=1)
+    assert matrix.sum(axis=1).tolist() == sizes and np.ptp(matrix.sum(axis=0)) <= 1
+    # The spread of a draw of a million rows, with 8 equal shards.
+    assert 300 < (matrix[:1_000] - 10**6 / 8).std() < 360
+
+
 def test_packing_places_every_piece_once(spark):
     draw = random.Random(1)
     lengths = [draw.randint(1, 64) for _ in range(500)] + [64] * 5
@@ -199,8 +230,15 @@ def test_toxicity_finds_altered_insults():
     clean = [" ".join(draw.choices(words, k=40)) for _ in range(300)]
     bad = [f"{t} {draw.choice(['zogwump', 'krixbag'])} {t[:50]}" for t in clean[:100]]  # invented insults
     model = toxicity.fit_toxicity(clean[100:] + bad, [0] * 200 + [1] * 100)
-    scores = model.scores([t.encode() for t in (f"{clean[3]} zogxwump", f"{clean[4]} k r i x b a g", clean[5], "")])
-    assert scores[0] > 0.3 and scores[1] > 0.3 and scores[2] < 0.3 and scores[3] < 0.3
+    altered = ("zogxwump", "k r i x b a g", "z.o.g.w.u.m.p", "z-o-g-w-u-m-p", "k*r*i*x*b*a*g!")
+    assert min(model.scores([f"{clean[i]} {word}".encode() for i, word in enumerate(altered)])) > 0.3
+    assert max(model.scores([t.encode() for t in (clean[5], "", f"{clean[6]} e.g. a-b-c")])) < 0.3
+
+
+def test_scores_settle_where_evidence_tells_all_texts_apart():
+    x = np.array([[3.0, 1.0], [2.5, 1.0], [-3.0, 1.0], [-2.0, 1.0]])
+    p = 1 / (1 + np.exp(-x @ toxicity._fit_scale(x, np.array([1.0, 1.0, 0.0, 0.0]))))
+    assert p[:2].min() > 0.9 and p[2:].max() < 0.1
 
 
 def test_quality_measures(documents):
