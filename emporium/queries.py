@@ -8,10 +8,11 @@ returns a lazy DataFrame (rankings inside are materialised on the way).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators import profiling as prof
 from emporium.plans import analyses as an
-from emporium.plans import baskets, buyers, lanes, marketing, payments, prices
+from emporium.plans import baskets, buyers, demand, lanes, marketing, payments, prices, risk
 from emporium.plans import catalog as cat
 from emporium.plans import reports as rep
 from emporium.plans.masking import store_masked_copies
@@ -21,7 +22,7 @@ from emporium.plans.rejects import store_rejects
 from emporium.session import pin_utc
 from emporium.sources.raw import RawTables
 from emporium.sources.schemas import MARKETING_SCHEMAS, MARKETPLACE_SCHEMAS, RAW_SCHEMAS
-from emporium.sources.tables import Warehouse
+from emporium.sources.tables import Warehouse, new_run_id
 
 
 def _raw(spark: SparkSession, source: str) -> RawTables:
@@ -355,7 +356,28 @@ def order_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def shipping_lanes(spark: SparkSession, source: str) -> DataFrame:
     """Distance, freight and delivery time from seller states to customer states, for freight pricing."""
     raw = _raw(spark, source)
-    return lanes.shipping_lanes(raw.order_headers, raw.order_items, raw.customers, raw.sellers, raw.geolocations)
+    return lanes.shipping_lanes(_shipped_items(raw))
+
+
+def _shipped_items(raw: RawTables) -> DataFrame:
+    return lanes.shipped_items(raw.order_headers, raw.order_items, raw.customers, raw.sellers, raw.geolocations)
+
+
+# -- predictions -----------------------------------------------------------------------
+def late_delivery_risk(spark: SparkSession, source: str, cutoff: str = "2018-07-01 00:00:00") -> DataFrame:
+    """How likely each order bought from ``cutoff`` (UTC) on is to arrive late, learnt from what was known by then."""
+    raw = _raw(spark, source)
+    orders = risk.order_features(raw.order_headers, _shipped_items(raw))
+    model = risk.LateDeliveryModel.learn(risk.known_outcomes(orders, cutoff))
+    path = Warehouse(spark, "models").location("late_delivery", new_run_id())
+    model.save(path)
+    return risk.LateDeliveryModel.load(path).score(orders.where(F.col("order_purchase_timestamp") >= F.lit(cutoff).cast("timestamp")))
+
+
+def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly item sales to expect in every product category, with a test on the last four full weeks."""
+    raw = _raw(spark, source)
+    return demand.category_demand_forecast(raw.order_headers, raw.order_items, raw.products)
 
 
 # -- marketing -------------------------------------------------------------------------
