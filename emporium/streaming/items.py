@@ -25,6 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporium.functions.money import MONEY
 from emporium.sources.schemas import ORDER_ITEMS
+from emporium.sources.tables import new_run_id
+
+# The last batch that a snapshot covers, and its folder; marks without one name ``upto=<batch>``.
+MARKS = "upto long, folder string"
 
 
 def item_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
@@ -118,13 +122,13 @@ def _snapshot_batch(spark: SparkSession, snapshots: str | None) -> tuple[DataFra
     if not snapshots:
         return None, -1
     try:
-        marks = spark.read.parquet(f"{snapshots}/_marks")
+        marks = spark.read.schema(MARKS).parquet(f"{snapshots}/_marks")
     except AnalysisException:
         return None, -1
-    newest = marks.agg(F.max("upto")).first()[0]
+    newest = marks.agg(F.max(F.struct("upto", "folder")).alias("mark")).first()["mark"]
     if newest is None:
         return None, -1
-    return spark.read.parquet(f"{snapshots}/upto={newest}"), newest
+    return spark.read.parquet(f"{snapshots}/{newest['folder'] or 'upto=%d' % newest['upto']}"), newest["upto"]
 
 
 def current_seller_totals(spark: SparkSession, changelog: str, snapshots: str | None = None) -> DataFrame:
@@ -138,10 +142,10 @@ def current_seller_totals(spark: SparkSession, changelog: str, snapshots: str |
 def compact_seller_totals(spark: SparkSession, changelog: str, snapshots: str) -> int:
     """Fold the changelog into a new snapshot of the latest totals per seller.
 
-    Each snapshot goes to its own folder ``upto=<last batch>``; a small mark
-    written after it makes it visible, so a reader never picks a partial
-    snapshot.  Later readers skip changelog entries up to that batch.
-    Returns the last batch covered.
+    Each run writes a folder of its own; a small mark written after it names the
+    folder and makes it visible, so a reader never picks a partial snapshot and
+    a stopped run can be repeated.  Later readers skip changelog entries up to
+    that batch.  Returns the last batch covered.
     """
     snapshot, upto = _snapshot_batch(spark, snapshots)
     log = spark.read.parquet(changelog).where(F.col("batch_id") > upto)
@@ -150,6 +154,7 @@ def compact_seller_totals(spark: SparkSession, changelog: str, snapshots: str) -
         return upto
     rows = log.where(F.col("batch_id") <= newest)
     rows = rows if snapshot is None else snapshot.unionByName(rows)
-    _latest(rows).write.mode("errorifexists").parquet(f"{snapshots}/upto={newest}")
-    spark.createDataFrame([(int(newest),)], "upto long").write.mode("append").parquet(f"{snapshots}/_marks")
+    folder = new_run_id()
+    _latest(rows).write.mode("errorifexists").parquet(f"{snapshots}/{folder}")
+    spark.createDataFrame([(int(newest), folder)], MARKS).write.mode("append").parquet(f"{snapshots}/_marks")
     return newest

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium import queries
 from emporium.functions.nested import SPEC_ATTRIBUTES
 from emporium.operators import profiling
-from emporium.plans.catalog import CatalogStar, all_pairs, seeded_sample
+from emporium.plans.catalog import NOT_AVAILABLE, CatalogStar, all_pairs, seeded_sample
 from emporium.sources.raw import read_raw
 
 
@@ -27,6 +27,37 @@ def postings(spark, folder):
     return read_raw(spark, folder, "postings")
 
 
+def test_attribute_keys_are_counted_and_ordered(spark, folder, feed):
+    keys = Counter(k for t in feed.product_specifications for k, _ in (_pairs(t, lone_object=False) or []))
+    want = [(k, n if k is not None else 0) for k, n in keys.items()]
+    want.sort(key=lambda r: (-r[1], r[0] is None, (r[0] or "").encode()))
+    assert [tuple(r) for r in queries.attribute_key_frequency(spark, folder).collect()] == want
+
+
+def test_attribute_columns_hold_the_pair_of_their_key(spark, folder, feed):
+    want = Counter()
+    for row in feed.itertuples():
+        for place, (key, value) in enumerate(_pairs(row.product_specifications, lone_object=False) or [], 1):
+            want[row.unique_id, place, *[value if key == k else NOT_AVAILABLE for k in SPEC_ATTRIBUTES.values()]] += 1
+    assert Counter(map(tuple, queries.attribute_columns(spark, folder).collect())) == want
+
+
+def test_product_dimension_holds_each_product_once(spark, folder, feed):
+    def images(text):
+        try:
+            found = json.loads(text or "")
+        except ValueError:
+            return None
+        return tuple(found) if isinstance(found, list) else None
+
+    columns = ["product_id", "product_url", "product_name", "description"]
+    rows = feed[columns].astype(object).where(feed[columns].notna(), None)
+    want = {(*values, images(text)) for values, text in zip(rows.itertuples(index=False, name=None), feed.image)}
+    got = queries.dim_product(spark, folder).collect()
+    assert sorted(r.id for r in got) == list(range(len(want)))
+    assert {(*r[1:5], None if r.image is None else tuple(r.image)) for r in got} == want
+
+
 @pytest.fixture(scope="module")
 def feed(postings) -> pd.DataFrame:
     return postings.toPandas()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+
+import pytest
 from decimal import Decimal
 
 from emporium.sources.schemas import ORDER_ITEMS
@@ -64,4 +66,20 @@ def test_compaction_keeps_current_totals(spark, scratch_dir):
     compact_seller_totals(spark, log, snaps)
     after_second = {tuple(r) for r in current_seller_totals(spark, log, snaps).collect()}
     assert plain == with_snapshot == after_second
-    assert len(plain) == 3
+
+
+def test_stopped_compaction_can_be_repeated(spark, scratch_dir, monkeypatch):
+    source, log, ckpt, snaps = (f"{scratch_dir}/{n}" for n in ("in", "log", "ckpt", "snap"))
+    _items(spark, ROWS).write.parquet(f"{source}/a")
+    seller_totals_stream(spark, f"{source}/*", log, ckpt).awaitTermination()
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:  # the snapshot is written, its mark is not
+        broken.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(KeyboardInterrupt):
+            compact_seller_totals(spark, log, snaps)
+    plain = {tuple(r) for r in current_seller_totals(spark, log).collect()}
+    assert compact_seller_totals(spark, log, snaps) == 0
+    assert {tuple(r) for r in current_seller_totals(spark, log, snaps).collect()} == plain and len(plain) == 3
