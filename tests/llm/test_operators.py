@@ -224,6 +224,28 @@ def test_repeated_strings_match_brute_force(documents, rows):
         assert bytes(r.kept) == bytes(b for p, b in enumerate(d) if p not in gone), r.doc_id
 
 
+def test_few_single_windows_are_compared(spark, monkeypatch):
+    """Only those near the ends of a repeated passage, not all that share a part of one."""
+    draw, size, listed = random.Random(5), 400, []
+    made_up = ["".join(draw.choices("abcdefgh ", k=3_000)) for _ in range(40)]
+    passage = "".join(draw.choices("abcdefgh ", k=900))
+    texts = [t[:999] + chr(65 + i) + passage + chr(65 + i) + t[999:] for i, t in enumerate(made_up[:20])]
+    texts += [t + chr(65 + i) + passage[:390] for i, t in enumerate(made_up[20:])]
+    windows = repeats._windows
+
+    def counted(*args):
+        found = windows(*args).localCheckpoint()
+        listed.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeats, "_windows", counted)
+    got = repeats.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), size).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in got} == {
+        i: [(1_000, 1_900)] if i < 20 else [] for i in range(40)
+    }
+    assert sum(listed) < 2_500, listed
+
+
 def test_toxicity_finds_altered_insults():
     draw = random.Random(2)
     words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(800)]
