@@ -10,6 +10,7 @@ from emporium import queries
 
 # Entry points that write tables or need an extra argument are checked elsewhere.
 SKIP = {"marketplace_warehouse_refresh", "catalog_warehouse_refresh", "order_lookup"}
+MORE = {"masked_customer_copy": [b"a secret made up for this test"]}
 NAMES = sorted(
     n for n, f in inspect.getmembers(queries, inspect.isfunction)
     if f.__module__ == queries.__name__ and not n.startswith("_") and n not in SKIP
@@ -18,7 +19,7 @@ NAMES = sorted(
 
 def test_no_query_evaluates_python(spark, sf001):
     for name in NAMES:
-        plan = getattr(queries, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        plan = getattr(queries, name)(spark, sf001, *MORE.get(name, ()))._jdf.queryExecution().executedPlan().toString()
         for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
             assert node not in plan, (name, node)
 
