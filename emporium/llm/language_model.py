@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from emporium.llm.hashing import find_words, hash_words, mix, slices
 from emporium.llm.native import save
 
-CLASSES = 512  # of words, by their last letters; number CLASSES is the end of a text
+CLASS_LEVELS = 9
+CLASSES = 2**CLASS_LEVELS - 1  # of words, by their last letters; number CLASSES is the end of a text
+PART_LEVELS = 3  # each class has 2**PART_LEVELS parts, by the words' hashes
+LEVELS = CLASS_LEVELS + PART_LEVELS
 GROUPS = 8  # of classes that stand in similar company; number GROUPS is the start of a text
 HISTORY = 3
 CONTEXTS = (GROUPS + 1) ** HISTORY
@@ -21,6 +24,10 @@ TEMPLATES = ((), (0,), (1,), (2,), (0, 1), (0, 2), (0, 1, 2))
 FEATURES = 1024
 END = np.uint64(0)
 SMOOTHING = 0.1
+MOST_WEIGHTS = 2**21  # of word histories; they share weights by hash
+CAUTION = 100  # variance added to that of a weight, so that rare histories say little
+BLOCK = 2**16  # weights in one row of a shuffle
+RUN = 2**12  # tokens handled at once, for the processor's cache
 KEPT_ENTRIES = 2_000_000
 COMMON_WORDS = 250_000
 
@@ -51,6 +58,69 @@ def contexts(groups: np.ndarray, first: np.ndarray) -> np.ndarray:
     return code
 
 
+def word_histories(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of the words before each token, one row per template but the empty one."""
+    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
+    before = []
+    for back in range(1, HISTORY + 1):
+        shifted = np.concatenate([np.zeros(min(back, len(hashes)), np.uint64), hashes[:-back]])
+        before.append(np.where(place >= back, shifted, END))
+    rows = []
+    for number, template in enumerate(TEMPLATES[1:]):
+        key = np.full(len(hashes), number + 1, np.uint64)
+        for back in template:
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + before[back])
+        rows.append(key.view(np.int64))
+    return np.stack(rows)
+
+
+def parts(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Number of each token's part of its class, among those of all classes."""
+    return classes << PART_LEVELS | (hashes >> np.uint64(64 - PART_LEVELS)).astype(np.int64)
+
+
+def branch_odds(shares: np.ndarray) -> np.ndarray:
+    """Log odds of the upper half at every node of a binary tree over the last axis.
+
+    The root is node 1, and the halves of node i are nodes 2 * i and 2 * i + 1.
+    """
+    odds, nodes = np.zeros(shares.shape, np.float32), 1
+    while nodes < shares.shape[-1]:
+        halves = shares.reshape(*shares.shape[:-1], nodes, 2, -1).sum(axis=-1)
+        odds[..., nodes : 2 * nodes] = np.log(halves[..., 1] / halves[..., 0])
+        nodes *= 2
+    return odds
+
+
+def node_keys() -> np.ndarray:
+    """What a tree node adds to a feature's hash; four levels share a line of 16 weights."""
+    node = np.arange(2**LEVELS)
+    level = np.frexp(np.maximum(node, 1))[1] - 1
+    top = node >> level % 4
+    return (mix(top.astype(np.uint64)).view(np.int64) & ~15) | (node - (top << level % 4) + (1 << level % 4))
+
+
+def branches(
+    found: tuple[np.ndarray, np.ndarray, np.ndarray], context: np.ndarray, odds: tuple[np.ndarray, np.ndarray], weights: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every branch on the way to the parts of the ``tokens`` found.
+
+    Yields (which tokens, numbers of their weights, 1 for the upper half, its log odds).
+    """
+    hashes, classes, first = found
+    by_context, by_part = odds
+    features = word_histories(hashes, first) & len(weights) - 1
+    part, keys, fitted = parts(hashes, classes), node_keys() & len(weights) - 1, weights.any()
+    for start in range(0, len(part), RUN):
+        here = slice(start, start + RUN)
+        for level in range(LEVELS):
+            node = 1 << level | part[here] >> LEVELS - level
+            upper = (part[here] >> LEVELS - level - 1 & 1).astype(np.float32)
+            places = features[:, here] ^ keys[node]
+            known = by_context[context[here], node] if level < CLASS_LEVELS else by_part[node]
+            yield here, places, upper, known + weights[places].sum(axis=0) if fitted else known
+
+
 def _count(documents: DataFrame) -> DataFrame:
     """(word, class, n) over all texts; with class -1, ``word`` stands for two classes in a row."""
 
@@ -182,6 +252,57 @@ def _train(cells: DataFrame, class_share: np.ndarray, rounds: int) -> np.ndarray
     return class_probabilities(weights, features)
 
 
+def _learn_words(
+    documents: DataFrame, groups: np.ndarray, odds: tuple[np.ndarray, np.ndarray], train_tokens: int, rounds: int
+) -> np.ndarray:
+    """Weights of the hashed word histories at the branches of the word tree.
+
+    In each round every task adds up, per weight, how far the turns taken are
+    from those expected, and the variance of the latter.  Blocks of these sums
+    are shuffled and added, and each weight takes a damped Newton step.  The
+    number of weights grows with the training tokens up to MOST_WEIGHTS.
+    """
+    size = min(max(1 << (train_tokens // 32).bit_length(), BLOCK), MOST_WEIGHTS)
+
+    def change_of(weights: np.ndarray) -> pa.Table:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(size, np.complex64)  # gaps and variances, so that both are added at once
+            for batch in batches:
+                for _, run in slices(batch.column(0).to_pylist()):
+                    found = tokens(run)
+                    context = contexts(groups[found[1]], found[2])
+                    for _, places, upper, score in branches(found, context, odds, weights):
+                        chance = 1 / (1 + np.exp(-score))
+                        turn = np.empty(len(chance), np.complex64)
+                        turn.real, turn.imag = upper - chance, chance * (1 - chance)
+                        for place in places:
+                            np.add.at(sums, place, turn)
+            for block in range(size // BLOCK):
+                part = sums[block * BLOCK : (block + 1) * BLOCK].tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part])], names=["block", "sums"])
+
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    total.setdefault(block, np.zeros(BLOCK, np.complex128))
+                    total[block] += np.frombuffer(part, np.complex64)
+            for block, sums in total.items():
+                change = np.clip(sums.real / (sums.imag + CAUTION) / 2, -1, 1).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([change.tobytes()])], names=["block", "change"])
+
+        added = documents.select("text").mapInArrow(add_up, "block bigint, sums binary").repartition("block")
+        return added.mapInArrow(step, "block bigint, change binary").toArrow()
+
+    weights = np.zeros(size, np.float32)
+    for _ in range(rounds):
+        changed = weights.copy()
+        for block, change in zip(*(column.to_pylist() for column in change_of(weights).columns), strict=True):
+            changed[block * BLOCK : (block + 1) * BLOCK] += np.frombuffer(change, np.float32)
+        weights = changed
+    return weights
+
+
 def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, sorted, and counts of the commonest words, COMMON_WORDS at most."""
     step = F.floor(8 * F.log2("n")).alias("step")
@@ -200,14 +321,15 @@ def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partial_scores(
-    documents: DataFrame, common: tuple[np.ndarray, np.ndarray], groups: np.ndarray, log_class: np.ndarray
+    documents: DataFrame, common: tuple[np.ndarray, np.ndarray], groups: np.ndarray,
+    odds: tuple[np.ndarray, np.ndarray], weights: np.ndarray, in_part: np.ndarray,
 ) -> DataFrame:
     """One row per document, ``word`` NULL, and one per rare word in it for the lookup that follows."""
     words, counts = common
     logs = np.log10(counts + SMOOTHING)
     schema = pa.schema([
         ("row", pa.int64()), ("doc_id", pa.int64()), ("learned", pa.bool_()), ("word", pa.int64()),
-        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("by_word", pa.float64()), ("by_class", pa.float64()),
+        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("by_word", pa.float64()), ("by_part", pa.float64()),
     ])
 
     def batch_of(size: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -217,19 +339,22 @@ def _partial_scores(
             schema=schema,
         )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, run in slices(batch.column(3).to_pylist()):
-                hashes, classes, first = tokens(run)
+                hashes, classes, first = found = tokens(run)
                 row, doc_id, learned = (batch.column(i).slice(start, len(run)) for i in range(3))
                 place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
                 known = (words[place] == hashes) & (counts[place] > 0)
-                by_class = log_class[contexts(groups[classes], first), classes]
+                unlikely = np.ones(len(hashes))
+                for here, _, upper, score in branches(found, contexts(groups[classes], first), odds, weights):
+                    unlikely[here] *= 1 + np.exp(score * (1 - 2 * upper))
+                by_part = -np.log10(unlikely) - in_part[parts(hashes, classes)]
                 yield batch_of(
                     len(run), row=row, doc_id=doc_id, learned=learned, n_tokens=np.diff(first),
                     n_known=np.add.reduceat(known.astype(np.int64), first[:-1]),
                     by_word=np.add.reduceat(np.where(known, logs[place], 0.0), first[:-1]),
-                    by_class=np.add.reduceat(by_class, first[:-1]),
+                    by_part=np.add.reduceat(by_part, first[:-1]),
                 )
                 rare = np.flatnonzero(~known)
                 rows = np.repeat(row.to_numpy(), np.diff(first))[rare]
@@ -237,18 +362,21 @@ def _partial_scores(
 
     kind = (
         "row bigint, doc_id bigint, learned boolean, word bigint, n_tokens bigint, n_known bigint, "
-        "by_word double, by_class double"
+        "by_word double, by_part double"
     )
-    return documents.select("row", "doc_id", "learned", "text").mapInArrow(score, kind)
+    return documents.select("row", "doc_id", "learned", "text").mapInArrow(score_texts, kind)
 
 
-def score_documents(documents: DataFrame, learn: Column, rounds: int = 10) -> DataFrame:
+def score_documents(documents: DataFrame, learn: Column, rounds: int = 10, word_rounds: int = 1) -> DataFrame:
     """Log10 probability of every text, from a model of the rows where ``learn`` is true.
 
-    P(word | before) = P(class | before) * P(word | class).  The first factor is
-    a maximum-entropy model with hashed n-gram and skip features of the last
-    three words' groups.  The second, with no feature but the word itself, is its
-    smoothed share of the class; each class keeps a share for unseen words.
+    P(word | before) = P(part | before) * P(word | part).  Words belong to classes
+    by their last letters, and each class has parts.  The first factor is a
+    maximum-entropy model with hashed n-gram and skip features of the last three
+    words and of their groups: the groups' features are fitted first, then those
+    of the words themselves, at every branch of a binary tree over the parts.
+    The second is the word's smoothed share of its part; each part keeps a share
+    for unseen words.
 
     Word counts stay distributed.  The commonest words, at most COMMON_WORDS,
     travel to the tasks; rarer ones are looked up by a join.
@@ -265,16 +393,20 @@ def score_documents(documents: DataFrame, learn: Column, rounds: int = 10) -> Da
     pairs[found.column(0).to_numpy()] = found.column(1).to_numpy()
     groups = np.append(group_classes(pairs.reshape(CLASSES + 1, -1)[:CLASSES, :CLASSES]), GROUPS)
 
-    sizes = np.zeros((2, CLASSES + 1))
-    for kind, tokens_in, words_in in counts.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
-        sizes[:, kind] = tokens_in, words_in
+    sizes = np.zeros((2, 2**LEVELS))
+    part = F.col("class") * 2**PART_LEVELS + F.shiftrightunsigned("word", 64 - PART_LEVELS)
+    for number, tokens_in, words_in in counts.groupBy(part).agg(F.sum("n"), F.count(F.lit(1))).collect():
+        sizes[:, number] = tokens_in, words_in
     train_tokens, train_words = (int(x) for x in sizes.sum(axis=1))
-    in_class = np.log10(sizes[0] + SMOOTHING * (sizes[1] + 1))
-    share = (sizes[0] + SMOOTHING) / (sizes[0] + SMOOTHING).sum()
-    likely = _train(_context_counts(documents.where("learned"), groups), share, rounds)
+    in_part = sizes[0] + SMOOTHING * (sizes[1] + 1)
+    share = sizes[0].reshape(CLASSES + 1, -1).sum(axis=1) + SMOOTHING
+    learned = documents.where("learned")
+    likely = _train(_context_counts(learned, groups), share / share.sum(), rounds)
+    odds = branch_odds(likely), branch_odds(in_part)
+    weights = _learn_words(learned, groups, odds, train_tokens, word_rounds)
 
     rows = documents.withColumn("row", F.monotonically_increasing_id())
-    partial = save(_partial_scores(rows, _common_words(counts), groups, np.log10(likely) - in_class), "partial-scores")
+    partial = save(_partial_scores(rows, _common_words(counts), groups, odds, weights, np.log10(in_part)), "partial-scores")
     rare = (
         partial.where("word IS NOT NULL").select("row", "word").join(counts.select("word", "n"), "word", "left")
         .groupBy("row").agg(
@@ -287,5 +419,5 @@ def score_documents(documents: DataFrame, learn: Column, rounds: int = 10) -> Da
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (by_word - F.col("n_tokens") * float(np.log10(train_tokens + SMOOTHING * (train_words + 1)))).alias("base_score"),
-        (by_word + F.col("by_class")).alias("score"),
+        (by_word + F.col("by_part")).alias("score"),
     )

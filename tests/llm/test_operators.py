@@ -214,6 +214,29 @@ def test_language_model_counts_and_gain(documents, rows):
         assert found.base_score == pytest.approx(base) and found.n_known == sum(counts[t] > 0 for t in tokens[i])
 
 
+def test_language_model_learns_which_word_follows_which(spark):
+    """All these made-up words end alike, so only the words themselves tell the usual order."""
+    words = [f"{letter * 3}ing" for letter in "bcdfghjklm"]
+    texts = [" ".join((words[i % 10 :] + words[: i % 10]) * 6) for i in range(200)]
+    texts += [" ".join(words * 6), " ".join(words[::-1] * 6)]
+    documents = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_documents(documents, documents["doc_id"] < 200).collect()}
+    assert scores[200] > scores[201] + 10
+
+
+def test_word_probabilities_add_up_to_one():
+    """Over all parts of all classes, whatever the weights of the words before."""
+    draw = np.random.default_rng(3)
+    leaves = np.arange(2**language_model.LEVELS)
+    hashes = (leaves % 2**language_model.PART_LEVELS).astype(np.uint64) << np.uint64(64 - language_model.PART_LEVELS)
+    odds = tuple(language_model.branch_odds(draw.random(shape)) for shape in ((1, language_model.CLASSES + 1), len(leaves)))
+    weights, total = draw.normal(size=2**16).astype(np.float32), np.ones(len(leaves))
+    found = hashes, leaves >> language_model.PART_LEVELS, np.arange(len(leaves) + 1)  # each a text by itself
+    for here, _, upper, score in language_model.branches(found, np.zeros(len(leaves), int), odds, weights):
+        total[here] /= 1 + np.exp(score * (1 - 2 * upper))
+    assert total.sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_repeated_strings_match_brute_force(documents, rows):
     size = 120
     data = {i: (text or "").encode() for i, text, *_ in rows}
