@@ -6,7 +6,6 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain
 from operator import itemgetter
 
 import numpy as np
@@ -19,6 +18,7 @@ from emporium.llm.native import save
 from emporium.llm.numbering import number_within
 
 CACHED_WORDS = 1_000_000
+MARK = " \0 "  # between new words that are encoded together
 #: White space to Python's str.split, but not to tokenizers.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD = re.compile(rf"[\S{SEPARATORS}]+")
@@ -41,8 +41,11 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.id_type = id_type
         self.known: dict[str, bytes] = {}
+        self.mark = self._ids(MARK)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [split_text(text) for text in texts]
@@ -51,17 +54,25 @@ class WordTokenizer:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = list(words)
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            ids = np.array(list(chain.from_iterable(found)), self.id_type)
-            data, ends = ids.tobytes(), accumulate(len(f) * ids.itemsize for f in found)
-            start = 0
-            for word, end in zip(part, ends, strict=True):
-                self.known[word] = data[start:end]
-                start = end
+        for i in range(0, len(new), 200):
+            part = new[i : i + 200]
+            self.known.update(zip(part, self._encode_words(part), strict=True))
         return [self._joined(words) for words in split]
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """All words as one text, which takes less time; one by one where the marks can't be told from words."""
+        if len(self.mark) == 1:
+            ids = self._ids(MARK.join(words))
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(words) - 1:
+                data, size = ids.tobytes(), ids.itemsize
+                starts, ends = [0, *((marks + 1) * size).tolist()], [*(marks * size).tolist(), len(data)]
+                return [data[start:end] for start, end in zip(starts, ends, strict=True)]
+        return [self._ids(word).tobytes() for word in words]
+
     def _joined(self, words: list[str]) -> bytes:
         if len(words) < 2:
             return b"".join(self.known[word] for word in words)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import itertools
 import math
 import random
 import zlib
@@ -204,6 +205,23 @@ def test_words_keep_separator_characters(scratch_dir):
     assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [tokenizer.encode(t).ids for t in texts]
 
 
+def test_new_words_are_encoded_together(scratch_dir):
+    """Also beside a word that holds the mark between them, and with the same ids as whole texts."""
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.BPE({c: i for i, c in enumerate("abcd\0")}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\s+"), "removed")
+    tokenizer.save(f"{scratch_dir}/letters.json")
+    words = ["".join(letters) for letters in itertools.product("abcd", repeat=4)]
+    encoder, calls = packing.WordTokenizer(f"{scratch_dir}/letters.json", "<u4"), []
+    ids_of = encoder._ids
+    encoder._ids = lambda text: calls.append(text) or ids_of(text)
+    for text, most in ((" ".join(words), 2), ("ab\0 \0 x ba", 5)):
+        calls.clear()
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text).ids
+        assert len(calls) <= most
+
+
 def test_language_model_counts_and_gain(documents, rows):
     got = {r.doc_id: r for r in language_model.score_documents(documents, documents["doc_id"] % 3 != 0).collect()}
     tokens = {i: [*(text or "").encode().lower().split(), 0] for i, text, *_ in rows}
